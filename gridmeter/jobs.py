@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmeter.operators import entities, measurements, reconcile, registers, reports
+from gridmeter.operators import entities, ingest, measurements, quality, reconcile, registers, reports, test_uploads
+from gridmeter.sources.uploads import measurement_file_check
 from gridmeter.sources.tables import Tables
 from gridmeter.functions.timerange import DEFAULT_FROM, DEFAULT_TO
 
@@ -246,3 +247,143 @@ def loss_ratio_reconciliation(spark, data_dir, from_ts=DEFAULT_FROM, to_ts=DEFAU
         monthly_plant_loss_ratios(spark, data_dir, from_ts, to_ts),
         monthly_plant_loss_ratios_normalized(spark, data_dir, from_ts, to_ts),
     )
+
+
+# ------------------------------------------------------------ data quality
+
+
+def violations_unique(spark, data_dir) -> DataFrame:
+    """Customer names and registration numbers held by several legacy rows."""
+    return quality.violations_unique(_tables(spark, data_dir).users)
+
+
+def violations_not_null(spark, data_dir) -> DataFrame:
+    """Legacy nulls where the normalised store requires a value."""
+    t = _tables(spark, data_dir)
+    return quality.violations_not_null(t.units, t.users, t.readings)
+
+
+def violations_fk(spark, data_dir) -> DataFrame:
+    """Legacy name references to nothing of the right kind."""
+    t = _tables(spark, data_dir)
+    return quality.violations_fk(t.units, t.users, t.readings, _directory_bound(t))
+
+
+def violations_check(spark, data_dir) -> DataFrame:
+    """Legacy units linked to themselves."""
+    t = _tables(spark, data_dir)
+    return quality.violations_check(t.units, t.row_bound("plant_units"))
+
+
+def violations_length(spark, data_dir) -> DataFrame:
+    """Legacy text values over the normalised column limits."""
+    t = _tables(spark, data_dir)
+    return quality.violations_length(t.units, t.users, t.readings)
+
+
+def duplicate_station_names(spark, data_dir) -> DataFrame:
+    """Unit names used by more than one legacy unit."""
+    return quality.duplicate_station_names(_tables(spark, data_dir).units)
+
+
+def repeated_readings(spark, data_dir) -> DataFrame:
+    """Legacy readings delivered more than once."""
+    return quality.repeated_readings(_tables(spark, data_dir).readings)
+
+
+def quality_summary(spark, data_dir) -> DataFrame:
+    """Finding counts of every quality check over the legacy tables."""
+    return quality.quality_summary(
+        violations_unique(spark, data_dir),
+        violations_not_null(spark, data_dir),
+        violations_fk(spark, data_dir),
+        violations_check(spark, data_dir),
+        violations_length(spark, data_dir),
+        duplicate_station_names(spark, data_dir),
+        repeated_readings(spark, data_dir),
+    )
+
+
+# ----------------------------------------------------------------- uploads
+
+
+def _checked(t: Tables) -> DataFrame:
+    return measurement_file_check(t.upload_files, t.upload_lines, file_bound=t.row_bound("upload_files"))
+
+
+def _resolved(t: Tables) -> DataFrame:
+    bound = t.row_bound("upload_files")
+    records = ingest.csv_records(_checked(t), t.upload_lines, bound)
+    return ingest.resolve_records(records, t.units, t.users, _directory_bound(t))
+
+
+def upload_file_check(spark, data_dir) -> DataFrame:
+    """Verdict of every measurement upload by mode, file name and header."""
+    return _checked(_tables(spark, data_dir)).select("file_id", "verdict", "records")
+
+
+def csv_measurements(spark, data_dir) -> DataFrame:
+    """Typed records of the accepted measurement uploads."""
+    t = _tables(spark, data_dir)
+    return ingest.csv_records(_checked(t), t.upload_lines, t.row_bound("upload_files")).drop("line")
+
+
+def ingest_resolved(spark, data_dir) -> DataFrame:
+    """Ingest status of every parsed upload record."""
+    return _resolved(_tables(spark, data_dir)).select("file_id", "line_no", "status", "writes_base")
+
+
+def _summary(spark, data_dir, mode) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return ingest.mode_summary(_checked(t), _resolved(t), mode, t.row_bound("upload_files"))
+
+
+def ingest_summary_single(spark, data_dir) -> DataFrame:
+    """Per accepted upload, the response in single mode."""
+    return _summary(spark, data_dir, "single")
+
+
+def ingest_summary_bulk(spark, data_dir) -> DataFrame:
+    """Per accepted upload, the response in bulk mode."""
+    return _summary(spark, data_dir, "bulk")
+
+
+def ingest_summary_fallback(spark, data_dir) -> DataFrame:
+    """Per accepted upload, the response in fallback mode."""
+    return _summary(spark, data_dir, "fallback")
+
+
+def upload_responses(spark, data_dir) -> DataFrame:
+    """Response of every measurement upload under its requested mode (no writes)."""
+    t = _tables(spark, data_dir)
+    return ingest.upload_responses(_checked(t), _resolved(t), t.row_bound("upload_files"))
+
+
+def ingest_quarantine(spark, data_dir) -> DataFrame:
+    """Upload records not fully loaded, with the raw line and status."""
+    t = _tables(spark, data_dir)
+    bound = t.row_bound("upload_files")
+    resolved = _resolved(t)
+    return ingest.ingest_quarantine(resolved, ingest.upload_responses(_checked(t), resolved, bound), bound)
+
+
+def csv_test_measurements(spark, data_dir) -> DataFrame:
+    """Rows the legacy parser reads from the test-measurement uploads."""
+    t = _tables(spark, data_dir)
+    return test_uploads.test_rows(t.upload_files, t.upload_lines, t.row_bound("upload_files"))
+
+
+def test_measurement_responses(spark, data_dir) -> DataFrame:
+    """Response of every test-measurement upload (no writes)."""
+    t = _tables(spark, data_dir)
+    bound = t.row_bound("upload_files")
+    rows = test_uploads.test_rows(t.upload_files, t.upload_lines, bound)
+    return test_uploads.test_upload_responses(t.upload_files, rows, bound)
+
+
+def test_measurement_load(spark, data_dir) -> DataFrame:
+    """The test-measurement table after every test upload is applied."""
+    t = _tables(spark, data_dir)
+    bound = t.row_bound("upload_files")
+    rows = test_uploads.test_rows(t.upload_files, t.upload_lines, bound)
+    return test_uploads.stored_test_rows(rows, test_uploads.test_upload_responses(t.upload_files, rows, bound), bound)
