@@ -14,8 +14,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmeter.operators import entities, ingest, measurements, quality, reconcile, registers, reports, test_uploads
+from gridmeter.operators import (
+    analytics,
+    entities,
+    graph,
+    ingest,
+    measurements,
+    quality,
+    reconcile,
+    registers,
+    reports,
+    test_uploads,
+)
 from gridmeter.sources.uploads import measurement_file_check
+from gridmeter.plans import migration
+from gridmeter.plans import owners as owner_plans
+from gridmeter.plans import uploads as upload_plans
+from gridmeter.plans.store import default_root
+from pyspark.sql import functions as F
 from gridmeter.sources.tables import Tables
 from gridmeter.functions.timerange import DEFAULT_FROM, DEFAULT_TO
 
@@ -381,9 +397,95 @@ def test_measurement_responses(spark, data_dir) -> DataFrame:
     return test_uploads.test_upload_responses(t.upload_files, rows, bound)
 
 
-def test_measurement_load(spark, data_dir) -> DataFrame:
-    """The test-measurement table after every test upload is applied."""
+def test_measurement_load(spark, data_dir, store_dir=None) -> DataFrame:
+    """The test-measurement table after every test upload is applied to an empty table."""
+    root = store_dir or default_root(spark, "test-uploads")
+    upload_plans.replay_test_uploads(spark, _tables(spark, data_dir), root)
+    return upload_plans.test_table(spark, root)
+
+
+# --------------------------------------------------------------- analytics
+
+
+def late_readings(spark, data_dir, max_delay_seconds=24 * 3600) -> DataFrame:
+    """Readings that arrive later than ``max_delay_seconds`` behind newer ones."""
+    return analytics.late_readings(_tables(spark, data_dir).readings, max_delay_seconds)
+
+
+def approx_customers_per_plant_month(spark, data_dir) -> DataFrame:
+    """Approximate distinct withdrawal customers per plant and month."""
+    return analytics.approx_customers_per_plant_month(_tables(spark, data_dir).readings)
+
+
+def approx_reading_quantiles(spark, data_dir) -> DataFrame:
+    """Approximate median and 95th percentile of kWh per plant and type."""
+    return analytics.approx_reading_quantiles(_tables(spark, data_dir).readings)
+
+
+def reading_anomaly_scores(spark, data_dir) -> DataFrame:
+    """Robust anomaly score of every reading against its plant and type."""
+    return analytics.reading_anomaly_scores(_tables(spark, data_dir).readings)
+
+
+def station_link_chains(spark, data_dir) -> DataFrame:
+    """Top station, hop count and loop flag of every accepted station."""
     t = _tables(spark, data_dir)
-    bound = t.row_bound("upload_files")
-    rows = test_uploads.test_rows(t.upload_files, t.upload_lines, bound)
-    return test_uploads.stored_test_rows(rows, test_uploads.test_upload_responses(t.upload_files, rows, bound), bound)
+    bound = t.row_bound("plant_units")
+    return graph.link_chains(entities.stations(t.units), entities.station_links(t.units, bound), bound)
+
+
+def stations_wide(spark, data_dir) -> DataFrame:
+    """Accepted stations with owner, subtype and linked station."""
+    t = _tables(spark, data_dir)
+    return entities.stations_wide(t.units, t.row_bound("plant_units"))
+
+
+def owner_relations(spark, data_dir) -> DataFrame:
+    """Per owner: its stations, power plants, substations and customers."""
+    t = _tables(spark, data_dir)
+    return entities.owner_relations(t.units, t.users, t.row_bound("registered_users"))
+
+
+# ------------------------------------------------------------ writing jobs
+
+
+def legacy_to_normalized_migration(spark, data_dir, strict=False, store_dir=None) -> DataFrame:
+    """Run and publish the whole migration; row count per target table."""
+    root = store_dir or default_root(spark, "migration")
+    return migration.run_migration(spark, _tables(spark, data_dir), root, strict=strict)
+
+
+def measurement_migration_incremental(spark, data_dir, store_dir=None) -> DataFrame:
+    """Incremental measurement migration: publish entities, then load unpublished readings.
+
+    The second run finds nothing new and changes nothing; the result is the
+    row count per target after both runs.
+    """
+    root = store_dir or default_root(spark, "incremental")
+    t = _tables(spark, data_dir)
+    version = migration.run_entity_phase(spark, t, root)
+    migration.run_incremental_measurements(spark, t, root, version)
+    return migration.run_incremental_measurements(spark, t, root, version)
+
+
+def owner_upsert(spark, data_dir, store_dir=None) -> DataFrame:
+    """Owner table from the unit register, then merged with the customer register's owners (twice)."""
+    t = _tables(spark, data_dir)
+    path = f"{store_dir or default_root(spark, 'owners')}/owners"
+    entities.owners(t.units, t.units.limit(0)).write.parquet(path)
+    incoming = t.users.select(F.col("eigandi").alias("heiti"))
+    owner_plans.upsert_owners(spark, path, incoming)
+    owner_plans.upsert_owners(spark, path, incoming)
+    return spark.read.parquet(path)
+
+
+def measurement_upload_ingest(spark, data_dir, store_dir=None) -> DataFrame:
+    """Replay every measurement upload with its mode; the response of each request."""
+    root = store_dir or default_root(spark, "uploads")
+    return upload_plans.replay_measurement_uploads(spark, _tables(spark, data_dir), root)
+
+
+def test_measurement_upload_ingest(spark, data_dir, store_dir=None) -> DataFrame:
+    """Replay every test-measurement upload with its mode; the response of each request."""
+    root = store_dir or default_root(spark, "test-uploads")
+    return upload_plans.replay_test_uploads(spark, _tables(spark, data_dir), root)

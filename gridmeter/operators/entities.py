@@ -289,3 +289,39 @@ def entity_quarantine(
         .select(F.lit("registered_users").alias("source"), F.col("id").alias("source_id"), F.col("heiti").alias("value"), "reason")
     )
     return long_owners.unionByName(refused_units).unionByName(self_links).unionByName(refused_users)
+
+
+# ------------------------------------------------------------- relations
+
+
+def stations_wide(units: DataFrame, unit_bound: int | None = None) -> DataFrame:
+    """Accepted stations with owner, subtype and resolved link, one row each."""
+    s = accepted_units(units).select(
+        F.col("id").alias("unit_id"),
+        "heiti",
+        "tegund_stod",
+        F.col("eigandi").alias("owner_name"),
+        "uppsetning",
+        F.when(F.col("tegund") == F.lit(KIND_PLANT), F.lit("power_plant"))
+        .when(F.col("tegund") == F.lit(KIND_SUBSTATION), F.lit("substation"))
+        .alias("subtype"),
+    )
+    return lookup_join(s, station_links(units, unit_bound), "unit_id", "left", unit_bound)
+
+
+def owner_relations(units: DataFrame, users: DataFrame, user_bound: int | None = None) -> DataFrame:
+    """Per owner of the owner table: counts of its stations, plants, substations and customers."""
+    per_station = accepted_units(units).groupBy(F.col("eigandi").alias("heiti")).agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.count_if(F.col("tegund") == F.lit(KIND_PLANT)).alias("power_plants"),
+        F.count_if(F.col("tegund") == F.lit(KIND_SUBSTATION)).alias("substations"),
+    )
+    per_customer = customers(users, user_bound).groupBy(F.col("owner_name").alias("heiti")).agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+    names = owners(units, users).select("heiti")
+    joined = names.join(per_station, "heiti", "left").join(per_customer, "heiti", "left")
+    return joined.select(
+        F.col("heiti").alias("owner_name"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("stations", "power_plants", "substations", "customers")],
+    )
