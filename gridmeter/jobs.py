@@ -31,6 +31,8 @@ from gridmeter.plans import migration
 from gridmeter.plans import owners as owner_plans
 from gridmeter.plans import uploads as upload_plans
 from gridmeter.plans.store import default_root
+from gridmeter.streaming import flow as flow_stream
+from gridmeter.streaming import uploads as upload_stream
 from pyspark.sql import functions as F
 from gridmeter.sources.tables import Tables
 from gridmeter.functions.timerange import DEFAULT_FROM, DEFAULT_TO
@@ -489,3 +491,28 @@ def test_measurement_upload_ingest(spark, data_dir, store_dir=None) -> DataFrame
     """Replay every test-measurement upload with its mode; the response of each request."""
     root = store_dir or default_root(spark, "test-uploads")
     return upload_plans.replay_test_uploads(spark, _tables(spark, data_dir), root)
+
+
+# --------------------------------------------------------------- streaming
+
+
+def streaming_monthly_energy_flow(spark, data_dir, store_dir=None) -> DataFrame:
+    """Run the streaming flow over the readings in ``data_dir`` and return the current flow.
+
+    The table folder is the landing folder: reading files that match
+    ``meter_readings*.parquet`` are picked up as they appear.
+    """
+    root = store_dir or default_root(spark, "stream-flow")
+    stream = flow_stream.readings_stream(spark, data_dir, "meter_readings*.parquet")
+    flow_stream.start_flow_stream(stream, f"{root}/result", f"{root}/checkpoint").awaitTermination()
+    return flow_stream.flow_result(spark, f"{root}/result")
+
+
+def incremental_upload_ingest(spark, data_dir, store_dir=None) -> DataFrame:
+    """Run the incremental upload ingest over the upload requests in ``data_dir``; the responses."""
+    root = store_dir or default_root(spark, "stream-uploads")
+    stream = upload_stream.uploads_stream(spark, data_dir, "upload_files*.parquet")
+    upload_stream.start_upload_stream(
+        stream, _tables(spark, data_dir), f"{root}/store", f"{root}/checkpoint"
+    ).awaitTermination()
+    return upload_stream.ingest_responses(spark, f"{root}/store")
