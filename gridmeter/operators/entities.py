@@ -61,7 +61,9 @@ def owners(units: DataFrame, users: DataFrame) -> DataFrame:
     written table.
     """
     names = owner_names(units, users).where(char_length("heiti") <= NAME_MAX)
-    return names.select(F.monotonically_increasing_id().alias("id"), "heiti")
+    # Sorting within each hash partition of the distinct names makes the
+    # ids repeatable for the same input and partition count.
+    return names.sortWithinPartitions("heiti").select(F.monotonically_increasing_id().alias("id"), "heiti")
 
 
 def merge_owner_names(existing: DataFrame, incoming_names: DataFrame) -> DataFrame:
@@ -325,3 +327,126 @@ def owner_relations(units: DataFrame, users: DataFrame, user_bound: int | None =
         F.col("heiti").alias("owner_name"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("stations", "power_plants", "substations", "customers")],
     )
+
+
+# DuckDB SQL stating what the entity jobs return, over views named after the
+# tables; tests compare the jobs with it.  Owner ids are arbitrary, so the
+# owner queries are checked on names only.
+_OWNERS_CTE = """
+owner_names AS (
+  SELECT DISTINCT eigandi AS heiti
+  FROM (SELECT eigandi FROM plant_units UNION ALL SELECT eigandi FROM registered_users)
+  WHERE eigandi IS NOT NULL AND length(eigandi) <= 100
+)"""
+
+_UNITS_CTE = """
+units_dated AS (
+  SELECT *,
+         CASE WHEN ar_uppsett BETWEEN 1 AND 9999
+              THEN try(make_date(ar_uppsett, coalesce(nullif(manudir_uppsett, 0), 1), coalesce(nullif(dagur_uppsett, 0), 1)))
+         END AS install_day
+  FROM plant_units
+),
+units_checked AS (
+  SELECT *,
+         CASE WHEN length(heiti) > 100 THEN 'name_length'
+              WHEN tegund_stod IS NULL THEN 'kind_null'
+              WHEN length(tegund_stod) > 100 THEN 'kind_length'
+              WHEN eigandi IS NULL OR eigandi NOT IN (SELECT heiti FROM owner_names) THEN 'owner_unknown'
+              WHEN install_day IS NULL THEN 'install_date'
+              WHEN x_hnit IS NULL OR y_hnit IS NULL THEN 'coordinates'
+         END AS reason
+  FROM units_dated
+),
+accepted AS (SELECT * FROM units_checked WHERE reason IS NULL),
+link_targets AS (SELECT heiti, min(id) AS target_id FROM accepted GROUP BY heiti),
+resolved_links AS (
+  SELECT a.id AS unit_id, a.heiti, t.target_id AS linked_unit_id, a.tengd_stod AS linked_name
+  FROM accepted a JOIN link_targets t ON t.heiti = a.tengd_stod
+)"""
+
+_CUSTOMERS_CTE = """
+customers_checked AS (
+  SELECT *,
+         CASE WHEN length(heiti) > 100 THEN 'name_length'
+              WHEN min(id) OVER (PARTITION BY heiti) < id THEN 'name_repeated'
+              WHEN length(kennitala) > 10 THEN 'id_number_length'
+              WHEN min(id) OVER (PARTITION BY kennitala) < id THEN 'id_number_repeated'
+              WHEN eigandi IS NULL OR eigandi NOT IN (SELECT heiti FROM owner_names) THEN 'owner_unknown'
+              WHEN ar_stofnad IS NULL THEN 'year_null'
+              WHEN x_hnit IS NULL OR y_hnit IS NULL THEN 'coordinates'
+         END AS reason
+  FROM registered_users
+)"""
+
+OWNER_NAMES_SQL = "WITH" + _OWNERS_CTE + "\nSELECT heiti FROM owner_names"
+
+STATION_INSTALL_DATE_SQL = (
+    "WITH" + _OWNERS_CTE + "," + _UNITS_CTE
+    + "\nSELECT id AS unit_id, install_day AS uppsetning, install_day IS NOT NULL AS valid FROM units_dated"
+)
+
+STATIONS_SQL = (
+    "WITH" + _OWNERS_CTE + "," + _UNITS_CTE
+    + """
+SELECT id AS unit_id, heiti, tegund_stod, eigandi AS owner_name, install_day AS uppsetning, x_hnit, y_hnit,
+       CASE WHEN tegund IN ('virkjun', 'stod') THEN tegund END AS kind
+FROM accepted"""
+)
+
+POWER_PLANTS_SQL = (
+    "WITH" + _OWNERS_CTE + "," + _UNITS_CTE
+    + "\nSELECT id AS unit_id, heiti FROM accepted WHERE tegund = 'virkjun'"
+)
+
+SUBSTATIONS_SQL = (
+    "WITH" + _OWNERS_CTE + "," + _UNITS_CTE
+    + "\nSELECT id AS unit_id, heiti FROM accepted WHERE tegund = 'stod'"
+)
+
+STATION_LINKS_SQL = (
+    "WITH" + _OWNERS_CTE + "," + _UNITS_CTE
+    + "\nSELECT unit_id, linked_unit_id, linked_name FROM resolved_links WHERE linked_unit_id <> unit_id"
+)
+
+CUSTOMERS_SQL = (
+    "WITH" + _OWNERS_CTE + "," + _CUSTOMERS_CTE
+    + """
+SELECT id AS user_id, heiti, kennitala, eigandi AS owner_name, ar_stofnad, x_hnit, y_hnit
+FROM customers_checked WHERE reason IS NULL"""
+)
+
+ENTITY_MIGRATION_QUARANTINE_SQL = (
+    "WITH" + _OWNERS_CTE + "," + _UNITS_CTE + "," + _CUSTOMERS_CTE
+    + """
+SELECT 'owner' AS source, CAST(NULL AS BIGINT) AS source_id, heiti AS value, 'name_length' AS reason
+FROM (SELECT DISTINCT eigandi AS heiti FROM (SELECT eigandi FROM plant_units UNION ALL SELECT eigandi FROM registered_users))
+WHERE heiti IS NOT NULL AND length(heiti) > 100
+UNION ALL
+SELECT 'plant_units', id, heiti, reason FROM units_checked WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'plant_units', unit_id, heiti, 'self_link' FROM resolved_links WHERE linked_unit_id = unit_id
+UNION ALL
+SELECT 'registered_users', id, heiti, reason FROM customers_checked WHERE reason IS NOT NULL"""
+)
+
+STATIONS_WIDE_SQL = (
+    "WITH" + _OWNERS_CTE + "," + _UNITS_CTE
+    + """
+SELECT a.id AS unit_id, a.heiti, a.tegund_stod, a.eigandi AS owner_name, a.install_day AS uppsetning,
+       CASE a.tegund WHEN 'virkjun' THEN 'power_plant' WHEN 'stod' THEN 'substation' END AS subtype,
+       l.linked_unit_id, l.linked_name
+FROM accepted a
+LEFT JOIN (SELECT * FROM resolved_links WHERE linked_unit_id <> unit_id) l ON l.unit_id = a.id"""
+)
+
+OWNER_RELATIONS_SQL = (
+    "WITH" + _OWNERS_CTE + "," + _UNITS_CTE + "," + _CUSTOMERS_CTE
+    + """
+SELECT o.heiti AS owner_name,
+       CAST((SELECT count(*) FROM accepted a WHERE a.eigandi = o.heiti) AS BIGINT) AS stations,
+       CAST((SELECT count(*) FROM accepted a WHERE a.eigandi = o.heiti AND a.tegund = 'virkjun') AS BIGINT) AS power_plants,
+       CAST((SELECT count(*) FROM accepted a WHERE a.eigandi = o.heiti AND a.tegund = 'stod') AS BIGINT) AS substations,
+       CAST((SELECT count(*) FROM customers_checked c WHERE c.reason IS NULL AND c.eigandi = o.heiti) AS BIGINT) AS customers
+FROM owner_names o"""
+)

@@ -309,3 +309,175 @@ def substation_monthly_flow(classified: DataFrame) -> DataFrame:
             "readings",
         )
     )
+
+
+# DuckDB SQL stating what the measurement-phase jobs return, over views
+# named after the tables; tests compare the jobs with it.
+_CLASSIFIED_CTE = """
+owner_names AS (
+  SELECT DISTINCT eigandi AS heiti
+  FROM (SELECT eigandi FROM plant_units UNION ALL SELECT eigandi FROM registered_users)
+  WHERE eigandi IS NOT NULL AND length(eigandi) <= 100
+),
+accepted AS (
+  SELECT * FROM plant_units
+  WHERE length(heiti) <= 100 AND tegund_stod IS NOT NULL AND length(tegund_stod) <= 100
+    AND eigandi IN (SELECT heiti FROM owner_names)
+    AND ar_uppsett BETWEEN 1 AND 9999
+    AND try(make_date(ar_uppsett, coalesce(nullif(manudir_uppsett, 0), 1), coalesce(nullif(dagur_uppsett, 0), 1))) IS NOT NULL
+    AND x_hnit IS NOT NULL AND y_hnit IS NOT NULL
+),
+station_names AS (SELECT heiti, min(id) AS sid, arg_min(tegund, id) AS skind FROM accepted GROUP BY heiti),
+typed AS (
+  SELECT r.*, coalesce(trim(r.tegund_maelingar, E' \\t\\r\\n'), '') AS kind,
+         p.sid AS plant_id, p.skind AS plant_kind, s.sid AS sender_id, s.skind AS sender_kind,
+         r.sendandi_maelingar IN (SELECT heiti FROM owner_names) AS sender_owner,
+         r.notandi_heiti IN (SELECT heiti FROM owner_names) AS customer_owner
+  FROM meter_readings r
+  LEFT JOIN station_names p ON p.heiti = r.eining_heiti
+  LEFT JOIN station_names s ON s.heiti = r.sendandi_maelingar
+),
+classified AS (
+  SELECT *,
+    CASE WHEN plant_id IS NULL THEN 'unknown_plant'
+         WHEN plant_kind <> 'virkjun' THEN 'not_a_plant'
+         WHEN timi IS NULL THEN 'time_null'
+         WHEN gildi_kwh IS NULL THEN 'kwh_null'
+         WHEN length(kind) > 50 THEN 'type_length'
+         WHEN kind IN ('Úttekt', 'Innmötun') AND sender_id IS NOT NULL AND sender_kind <> 'stod' THEN 'sender_not_substation'
+         WHEN kind = 'Úttekt' AND sender_id IS NOT NULL AND coalesce(customer_owner, false) = false THEN 'customer_unknown'
+    END AS reason,
+    CASE WHEN kind = 'Úttekt' AND sender_id IS NOT NULL THEN 'withdrawal'
+         WHEN kind = 'Innmötun' AND sender_id IS NOT NULL THEN 'feed_in'
+         WHEN kind = 'Framleiðsla' AND sender_owner THEN 'production'
+    END AS sub
+  FROM typed
+),
+statused AS (
+  SELECT *, CASE WHEN reason IS NOT NULL THEN 'refused' WHEN sub IS NOT NULL THEN 'ok' ELSE 'base_only' END AS status
+  FROM classified
+)"""
+
+MEASUREMENT_MIGRATION_STATUS_SQL = "WITH" + _CLASSIFIED_CTE + "\nSELECT id, kind, status, reason FROM statused"
+
+MEASUREMENTS_BASE_SQL = (
+    "WITH" + _CLASSIFIED_CTE
+    + """
+SELECT id, plant_id AS plant_unit_id, eining_heiti AS plant_name, timi, gildi_kwh, kind AS maeling_type
+FROM statused WHERE status <> 'refused'"""
+)
+
+WITHDRAWALS_SQL = (
+    "WITH" + _CLASSIFIED_CTE
+    + """
+SELECT id, sender_id AS sender_unit_id, sendandi_maelingar AS sender_name, notandi_heiti AS customer_name
+FROM statused WHERE status = 'ok' AND kind = 'Úttekt'"""
+)
+
+FEED_INS_SQL = (
+    "WITH" + _CLASSIFIED_CTE
+    + """
+SELECT id, sender_id AS sender_unit_id, sendandi_maelingar AS sender_name
+FROM statused WHERE status = 'ok' AND kind = 'Innmötun'"""
+)
+
+PRODUCTIONS_SQL = (
+    "WITH" + _CLASSIFIED_CTE
+    + "\nSELECT id, sendandi_maelingar AS owner_name FROM statused WHERE status = 'ok' AND kind = 'Framleiðsla'"
+)
+
+MEASUREMENTS_WIDE_SQL = (
+    "WITH" + _CLASSIFIED_CTE
+    + """
+SELECT id, eining_heiti AS plant_name, timi, gildi_kwh, kind AS maeling_type,
+       CASE WHEN status = 'ok' THEN sub END AS subtype,
+       CASE WHEN status = 'ok' THEN sendandi_maelingar END AS sender_name,
+       CASE WHEN status = 'ok' AND sub = 'withdrawal' THEN notandi_heiti END AS customer_name
+FROM statused WHERE status <> 'refused'"""
+)
+
+ALL_MEASUREMENTS_SQL = (
+    "WITH" + _CLASSIFIED_CTE
+    + "\nSELECT eining_heiti AS heiti, timi, gildi_kwh, kind AS maeling_type FROM statused WHERE status <> 'refused'"
+)
+
+ORPHAN_MEASUREMENTS_SQL = (
+    "WITH" + _CLASSIFIED_CTE
+    + """
+SELECT id, kind,
+       CASE WHEN kind IN ('Framleiðsla', 'Innmötun', 'Úttekt') THEN 'unknown_sender' ELSE 'unknown_type' END AS cause
+FROM statused WHERE status = 'base_only'"""
+)
+
+MONTHLY_ENERGY_FLOW_NORMALIZED_SQL = (
+    "WITH" + _CLASSIFIED_CTE
+    + """
+SELECT eining_heiti AS power_plant_source,
+       CAST(EXTRACT(year FROM timi) AS INTEGER) AS year,
+       CAST(EXTRACT(month FROM timi) AS INTEGER) AS month,
+       kind AS measurement_type,
+       CAST(SUM(gildi_kwh) AS DOUBLE) AS total_kwh
+FROM statused
+WHERE status <> 'refused'
+  AND timi BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2026-01-01 00:00:00'
+GROUP BY 1, 2, 3, 4"""
+)
+
+MONTHLY_COMPANY_USAGE_NORMALIZED_SQL = (
+    "WITH" + _CLASSIFIED_CTE
+    + """
+SELECT eining_heiti AS power_plant_source,
+       CAST(EXTRACT(year FROM timi) AS INTEGER) AS year,
+       CAST(EXTRACT(month FROM timi) AS INTEGER) AS month,
+       notandi_heiti AS customer_name,
+       CAST(SUM(gildi_kwh) AS DOUBLE) AS total_kwh
+FROM statused
+WHERE status = 'ok' AND kind = 'Úttekt'
+  AND timi BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2026-01-01 00:00:00'
+GROUP BY 1, 2, 3, 4"""
+)
+
+MONTHLY_PLANT_LOSSES_NORMALIZED_SQL = (
+    "WITH" + _CLASSIFIED_CTE
+    + """
+SELECT eining_heiti AS power_plant_source,
+       CAST(EXTRACT(year FROM timi) AS INTEGER) AS year,
+       CAST(EXTRACT(month FROM timi) AS INTEGER) AS month,
+       CAST(SUM(CASE WHEN kind = 'Framleiðsla' THEN gildi_kwh ELSE 0 END) AS DOUBLE) AS total_production,
+       CAST(SUM(CASE WHEN kind = 'Innmötun' THEN gildi_kwh ELSE 0 END) AS DOUBLE) AS total_substation_input,
+       CAST(SUM(CASE WHEN kind = 'Úttekt' THEN gildi_kwh ELSE 0 END) AS DOUBLE) AS total_withdrawal
+FROM statused WHERE status <> 'refused'
+GROUP BY 1, 2, 3"""
+)
+
+MONTHLY_PLANT_LOSS_RATIOS_NORMALIZED_SQL = (
+    "WITH" + _CLASSIFIED_CTE
+    + """,
+losses AS (
+  SELECT eining_heiti AS plant, EXTRACT(year FROM timi) AS y,
+         SUM(CASE WHEN kind = 'Framleiðsla' THEN gildi_kwh ELSE 0 END) AS p,
+         SUM(CASE WHEN kind = 'Innmötun' THEN gildi_kwh ELSE 0 END) AS f,
+         SUM(CASE WHEN kind = 'Úttekt' THEN gildi_kwh ELSE 0 END) AS w
+  FROM statused WHERE status <> 'refused'
+  GROUP BY 1, 2, EXTRACT(month FROM timi)
+)
+SELECT plant AS power_plant_source,
+       AVG((p - f) / NULLIF(p, 0)) AS plant_to_substation_loss_ratio,
+       AVG((p - w) / NULLIF(p, 0)) AS total_system_loss_ratio
+FROM losses WHERE y BETWEEN 2025 AND 2026
+GROUP BY 1"""
+)
+
+SUBSTATION_MONTHLY_FLOW_SQL = (
+    "WITH" + _CLASSIFIED_CTE
+    + """
+SELECT sender_id AS substation_unit_id, min(sendandi_maelingar) AS substation_name,
+       CAST(EXTRACT(year FROM timi) AS INTEGER) AS year,
+       CAST(EXTRACT(month FROM timi) AS INTEGER) AS month,
+       CAST(SUM(CASE WHEN kind = 'Innmötun' THEN gildi_kwh ELSE 0 END) AS DOUBLE) AS feed_in_kwh,
+       CAST(SUM(CASE WHEN kind = 'Úttekt' THEN gildi_kwh ELSE 0 END) AS DOUBLE) AS withdrawal_kwh,
+       CAST(SUM(CASE WHEN kind = 'Innmötun' THEN gildi_kwh ELSE -gildi_kwh END) AS DOUBLE) AS net_kwh,
+       count(*) AS readings
+FROM statused WHERE status = 'ok' AND kind IN ('Innmötun', 'Úttekt')
+GROUP BY 1, 3, 4"""
+)
