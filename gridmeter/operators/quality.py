@@ -316,3 +316,100 @@ def quality_summary(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB SQL stating what the quality checks return, over views named after
+# the tables; tests compare the jobs with it.
+VIOLATIONS_UNIQUE_SQL = """
+SELECT 'customer_name' AS rule, heiti AS value, count(*) AS row_count, list_sort(list(id)) AS ids
+FROM registered_users GROUP BY heiti HAVING count(*) >= 2
+UNION ALL
+SELECT 'customer_id_number', kennitala, count(*), list_sort(list(id))
+FROM registered_users GROUP BY kennitala HAVING count(*) >= 2
+"""
+
+VIOLATIONS_NOT_NULL_SQL = """
+SELECT 'plant_units' AS source, c AS column_name, id FROM (
+  SELECT id, 'tegund_stod' AS c FROM plant_units WHERE tegund_stod IS NULL
+  UNION ALL SELECT id, 'eigandi' FROM plant_units WHERE eigandi IS NULL
+  UNION ALL SELECT id, 'ar_uppsett' FROM plant_units WHERE ar_uppsett IS NULL
+  UNION ALL SELECT id, 'x_hnit' FROM plant_units WHERE x_hnit IS NULL
+  UNION ALL SELECT id, 'y_hnit' FROM plant_units WHERE y_hnit IS NULL)
+UNION ALL
+SELECT 'registered_users', c, id FROM (
+  SELECT id, 'ar_stofnad' AS c FROM registered_users WHERE ar_stofnad IS NULL
+  UNION ALL SELECT id, 'x_hnit' FROM registered_users WHERE x_hnit IS NULL
+  UNION ALL SELECT id, 'y_hnit' FROM registered_users WHERE y_hnit IS NULL)
+UNION ALL
+SELECT 'meter_readings', c, id FROM (
+  SELECT id, 'timi' AS c FROM meter_readings WHERE timi IS NULL
+  UNION ALL SELECT id, 'gildi_kwh' FROM meter_readings WHERE gildi_kwh IS NULL)
+"""
+
+VIOLATIONS_FK_SQL = """
+WITH owner_names AS (
+  SELECT eigandi AS heiti FROM plant_units WHERE eigandi IS NOT NULL
+  UNION SELECT eigandi FROM registered_users WHERE eigandi IS NOT NULL
+),
+r AS (SELECT *, trim(tegund_maelingar, E' \\t\\r\\n') AS kind FROM meter_readings)
+SELECT 'reading_plant' AS rule, id, 'meter_readings' AS source, eining_heiti AS value FROM r
+WHERE eining_heiti NOT IN (SELECT heiti FROM plant_units WHERE tegund = 'virkjun')
+UNION ALL
+SELECT 'reading_sender_station', id, 'meter_readings', sendandi_maelingar FROM r
+WHERE kind IN ('Úttekt', 'Innmötun') AND sendandi_maelingar NOT IN (SELECT heiti FROM plant_units WHERE tegund = 'stod')
+UNION ALL
+SELECT 'reading_sender_owner', id, 'meter_readings', sendandi_maelingar FROM r
+WHERE kind = 'Framleiðsla' AND sendandi_maelingar NOT IN (SELECT heiti FROM owner_names)
+UNION ALL
+SELECT 'reading_customer', id, 'meter_readings', notandi_heiti FROM r
+WHERE kind = 'Úttekt' AND (notandi_heiti IS NULL OR notandi_heiti NOT IN (SELECT heiti FROM owner_names))
+UNION ALL
+SELECT 'unit_link', id, 'plant_units', tengd_stod FROM plant_units
+WHERE tengd_stod IS NOT NULL AND tengd_stod NOT IN (SELECT heiti FROM plant_units)
+"""
+
+VIOLATIONS_CHECK_SQL = """
+SELECT u.id, u.heiti, u.tengd_stod
+FROM plant_units u
+JOIN (SELECT heiti, min(id) AS first_id FROM plant_units GROUP BY heiti) t ON t.heiti = u.tengd_stod
+WHERE t.first_id = u.id
+"""
+
+VIOLATIONS_LENGTH_SQL = """
+SELECT 'plant_units' AS source, 'heiti' AS column_name, id, CAST(length(heiti) AS INTEGER) AS length FROM plant_units WHERE length(heiti) > 100
+UNION ALL SELECT 'plant_units', 'tegund_stod', id, length(tegund_stod) FROM plant_units WHERE length(tegund_stod) > 100
+UNION ALL SELECT 'plant_units', 'eigandi', id, length(eigandi) FROM plant_units WHERE length(eigandi) > 100
+UNION ALL SELECT 'registered_users', 'heiti', id, length(heiti) FROM registered_users WHERE length(heiti) > 100
+UNION ALL SELECT 'registered_users', 'eigandi', id, length(eigandi) FROM registered_users WHERE length(eigandi) > 100
+UNION ALL SELECT 'registered_users', 'kennitala', id, length(kennitala) FROM registered_users WHERE length(kennitala) > 10
+UNION ALL SELECT 'meter_readings', 'tegund_maelingar', id, length(trim(tegund_maelingar, E' \\t\\r\\n'))
+  FROM meter_readings WHERE length(trim(tegund_maelingar, E' \\t\\r\\n')) > 50
+"""
+
+DUPLICATE_STATION_NAMES_SQL = """
+SELECT heiti, count(*) AS units, list_sort(list(id)) AS unit_ids, list_sort(list(DISTINCT tegund)) AS kinds, min(id) AS resolved_id
+FROM plant_units GROUP BY heiti HAVING count(*) >= 2
+"""
+
+REPEATED_READINGS_SQL = """
+SELECT min(id) AS first_id, eining_heiti, tegund_maelingar, sendandi_maelingar, timi, gildi_kwh, notandi_heiti,
+       count(*) AS copies, list_sort(list(id))[2:] AS later_ids
+FROM meter_readings
+GROUP BY eining_heiti, tegund_maelingar, sendandi_maelingar, timi, gildi_kwh, notandi_heiti
+HAVING count(*) >= 2
+"""
+
+QUALITY_SUMMARY_SQL = (
+    "WITH unique_v AS (" + VIOLATIONS_UNIQUE_SQL + "), not_null_v AS (" + VIOLATIONS_NOT_NULL_SQL
+    + "), fk_v AS (" + VIOLATIONS_FK_SQL + "), check_v AS (" + VIOLATIONS_CHECK_SQL
+    + "), length_v AS (" + VIOLATIONS_LENGTH_SQL + "), dup_v AS (" + DUPLICATE_STATION_NAMES_SQL
+    + "), rep_v AS (" + REPEATED_READINGS_SQL + """)
+SELECT 'violations_unique' AS check_name, rule AS detail, count(*) AS findings FROM unique_v GROUP BY rule
+UNION ALL SELECT 'violations_not_null', source || '.' || column_name, count(*) FROM not_null_v GROUP BY 2
+UNION ALL SELECT 'violations_fk', rule, count(*) FROM fk_v GROUP BY rule
+UNION ALL SELECT 'violations_check', '', count(*) FROM check_v HAVING count(*) > 0
+UNION ALL SELECT 'violations_length', source || '.' || column_name, count(*) FROM length_v GROUP BY 2
+UNION ALL SELECT 'duplicate_station_names', '', count(*) FROM dup_v HAVING count(*) > 0
+UNION ALL SELECT 'repeated_readings', '', count(*) FROM rep_v HAVING count(*) > 0
+"""
+)
