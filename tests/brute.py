@@ -152,3 +152,76 @@ def parse_tests(files, lines):
             if ts is not None and fv is not None:
                 out[(fid, i)] = (ts, fv)
     return out
+
+
+def directory(units, users):
+    """Accepted station per name (smallest id, its kind) and owner names, by the migration rules."""
+    owners = {o for o in [u[4] for u in units] + [c[3] for c in users] if o is not None and len(o) <= 100}
+    stations = {}
+    for uid, name, kind, skind, owner, y, m, d, x, yy, link in units:
+        if len(name) > 100 or skind is None or len(skind) > 100 or owner not in owners:
+            continue
+        if y is None or not 1 <= y <= 9999 or x is None or yy is None:
+            continue
+        try:
+            dt.date(y, m or 1, d or 1)
+        except ValueError:
+            continue
+        if name not in stations or uid < stations[name][0]:
+            stations[name] = (uid, kind)
+    return stations, owners
+
+
+def resolve(parsed, stations, owners):
+    out = {}
+    for key, (parse, plant, kind, sender, ts, kwh, customer) in parsed.items():
+        p = stations.get(plant) if plant is not None else None
+        s = stations.get(sender) if sender is not None else None
+        if parse == "bad_fields":
+            st = "malformed"
+        elif p is None:
+            st = "no_plant"
+        elif parse == "bad_cell":
+            st = "malformed"
+        elif p[1] != "virkjun":
+            st = "constraint"
+        elif kind == "Úttekt":
+            if customer is None:
+                st = "no_customer_name"
+            elif customer not in owners:
+                st = "unknown_customer"
+            elif s is None:
+                st = "unknown_sender"
+            elif s[1] != "stod":
+                st = "constraint"
+            else:
+                st = "ok"
+        elif kind == "Innmötun":
+            st = "unknown_sender" if s is None else ("constraint" if s[1] != "stod" else "ok")
+        elif kind == "Framleiðsla":
+            st = "ok" if sender in owners else "unknown_sender"
+        else:
+            st = "unknown_type"
+        out[key] = st
+    return out
+
+
+def responses(files, checks, statuses):
+    per = {}
+    for (fid, _), st in statuses.items():
+        n, ok, bad = per.get(fid, (0, 0, 0))
+        per[fid] = (n + 1, ok + (st == "ok"), bad + (st in ("malformed", "constraint")))
+    out = {}
+    modes = {f[0]: f[3] for f in files}
+    for fid, (verdict, _) in checks.items():
+        mode = modes[fid]
+        n, ok, bad = per.get(fid, (0, 0, 0))
+        if verdict == "bad_mode":
+            out[fid] = (mode, 422, None)
+        elif verdict == "bad_extension":
+            out[fid] = (mode, 400, None)
+        elif mode == "single" and bad:
+            out[fid] = (mode, 500, None)
+        else:
+            out[fid] = (mode, 200, n - bad if mode == "fallback" else ok)
+    return out
