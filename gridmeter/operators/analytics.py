@@ -126,3 +126,18 @@ def reading_anomaly_scores(readings: DataFrame, accuracy: int = QUANTILE_ACCURAC
         ratio.alias("log10_ratio"),
         flag.alias("flag"),
     )
+
+
+# DuckDB SQL stating what late_readings returns at its default delay, over
+# a view named after the table; tests compare the job with it.
+LATE_READINGS_SQL = """
+WITH r AS (
+  SELECT id, eining_heiti, timi,
+         max(timi) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+  FROM meter_readings WHERE timi IS NOT NULL
+)
+SELECT id, eining_heiti, timi, newest_before,
+       CAST(floor((epoch_us(newest_before) - epoch_us(timi)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM r
+WHERE epoch_us(newest_before) - epoch_us(timi) > 86400000000
+"""

@@ -36,11 +36,13 @@ UPDATES = T.StructType(
 )
 
 
-def readings_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet", files_per_trigger: int | None = None) -> DataFrame:
+def readings_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet", files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """Readings arriving as Parquet files in ``landing_dir`` (declared schema)."""
     reader = spark.readStream.schema(METER_READINGS).option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(landing_dir)
 
 

@@ -30,11 +30,13 @@ RESPONSES = T.StructType(
 )
 
 
-def uploads_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet", files_per_trigger: int | None = None) -> DataFrame:
+def uploads_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet", files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """Upload requests arriving as Parquet files in ``landing_dir``."""
     reader = spark.readStream.schema(UPLOAD_FILES).option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(landing_dir)
 
 
