@@ -1,10 +1,10 @@
 """CSV text handling inside Spark: splitting quoted lines and parsing cells.
 
-Upload files arrive as one row per raw line.  A line is split on commas
-that lie outside double quotes; a quoted field loses its enclosing quotes
-and a doubled quote inside it becomes one quote.  All of it is a
-JVM-side regular-expression expression, so parsing stays inside whole-stage
-code generation.
+Upload files arrive as one row per raw line.  A line is cut into fields by
+one tokenising regular expression (a quoted field may hold commas); only
+the cells a job reads are unquoted (enclosing quotes removed, a doubled
+quote made one).  All of it is built-in expressions, so parsing stays
+JVM-side with no per-row Python.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-_SPLIT_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED = r'^"(.*)"$'
+# One CSV field and its closing comma: a double-quoted field (doubled quotes
+# inside) or a run of non-commas.  The line gets a trailing comma appended,
+# so every field, empty ones included, is one non-empty match.
+_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
 
 
 def strip_cr(column) -> Column:
@@ -24,23 +24,29 @@ def strip_cr(column) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
+def raw_fields(line: Column) -> Column:
+    """Array of the line's fields, still quoted as written."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+
+
+def unquote(cell: Column) -> Column:
+    """A field's value: enclosing double quotes removed and doubled quotes undone."""
+    return F.when(
+        cell.rlike(r'(?s)^".*"$') & (F.length(cell) >= 2),
+        F.regexp_replace(F.regexp_extract(cell, r'(?s)^"(.*)"$', 1), '""', '"'),
+    ).otherwise(cell)
+
+
 def split_csv(line: Column) -> Column:
-    """Array of the line's fields with CSV quoting undone."""
-    raw = F.split(line, _SPLIT_COMMA, -1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.rlike(r'(?s)^".*"$') & (F.length(f) >= 2),
-            F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"'),
-        ).otherwise(f),
-    )
+    """Array of the line's field values (for short lines such as headers)."""
+    return F.transform(raw_fields(line), unquote)
 
 
 def field(fields: Column, position: Column) -> Column:
-    """1-based field at ``position``; null when the position is 0 or past the end."""
+    """Value of the 1-based raw field at ``position``; null when 0 or past the end."""
     return F.when(
         (position > 0) & (position <= F.size(fields)),
-        F.try_element_at(fields, position.cast("int")),
+        unquote(F.try_element_at(fields, position.cast("int"))),
     )
 
 

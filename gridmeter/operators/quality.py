@@ -265,12 +265,20 @@ READING_VALUE_COLUMNS = (
 def repeated_readings(readings: DataFrame) -> DataFrame:
     """Groups of readings equal in every column but the id (null equals null).
 
-    Grouping keys treat nulls as equal, which is the rule here.  One
-    aggregate (one shuffle of the readings) counts each value group and
-    gathers its ids; groups of one row are dropped right after it.  The id
-    list of a group is part of the result, so its size is that of the output.
+    Two passes keep the big shuffle narrow: first a 64-bit hash of the six
+    value columns (nulls hash distinctly from any value) is counted, which
+    shuffles one long per partial group; then only rows whose hash repeats
+    are grouped exactly on the six columns, so a hash collision can never
+    merge different readings.  Grouping keys treat nulls as equal, which is
+    the rule here.  The id list of a group is part of the result.
     """
-    counted = readings.groupBy(*READING_VALUE_COLUMNS).agg(
+    h = F.xxhash64(*[F.col(c) for c in READING_VALUE_COLUMNS]).alias("value_hash")
+    hashed = readings.select("id", *READING_VALUE_COLUMNS, h)
+    repeated_hashes = (
+        hashed.groupBy("value_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("value_hash")
+    )
+    candidates = hashed.join(repeated_hashes, "value_hash", "left_semi")
+    counted = candidates.groupBy(*READING_VALUE_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("id").alias("first_id"),
         F.array_sort(F.collect_list("id")).alias("ids"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmeter.functions.csvtext import field, iso_time, last_position, py_float, split_csv
+from gridmeter.functions.csvtext import field, iso_time, last_position, py_float, raw_fields, split_csv
 from gridmeter.functions.joins import lookup_join
 from gridmeter.functions.prefix import running_count
 from gridmeter.schemas import ENDPOINT_TEST, WRITE_MODES
@@ -33,15 +33,24 @@ def test_records(files: DataFrame, lines: DataFrame, file_bound: int | None = No
     recs = lookup_join(content, headers, "file_id", "inner", file_bound).where(
         F.col("line_no") > F.col("header_line_no")
     )
-    recs = running_count(recs.select("file_id", "line_no", "text", "header_names"), ["file_id"], "line_no", "record_no")
-    fields = split_csv(F.col("text"))
-    t_cell = field(fields, last_position(F.col("header_names"), "timi"))
-    v_cell = field(fields, last_position(F.col("header_names"), "value"))
-    return recs.select(
+    fields = recs.select(
+        "file_id",
+        "line_no",
+        "header_names",
+        raw_fields(F.col("text")).alias("fields"),
+    )
+    cells = fields.select(
+        "file_id",
+        "line_no",
+        field(F.col("fields"), last_position(F.col("header_names"), "timi")).alias("timi_cell"),
+        field(F.col("fields"), last_position(F.col("header_names"), "value")).alias("value_cell"),
+    )
+    numbered = running_count(cells, ["file_id"], "line_no", "record_no")
+    return numbered.select(
         "file_id",
         "record_no",
-        iso_time(t_cell).alias("timi"),
-        py_float(v_cell).alias("value"),
+        iso_time(F.col("timi_cell")).alias("timi"),
+        py_float(F.col("value_cell")).alias("value"),
     )
 
 

@@ -2,8 +2,8 @@
 
 A file's lines are read in ``line_no`` order with a trailing carriage return
 removed; empty lines are not content.  The first non-empty line is the
-header, every later non-empty line a record.  Lines delivered twice (equal
-file id and line number) count once.
+header, every later non-empty line a record.  The line table holds each
+(file id, line number) once, so no de-duplication shuffle is needed.
 
 Per-file facts (header, record count) are partial aggregates keyed by
 file id, so a file holding a large share of all lines is combined map-side
@@ -23,10 +23,8 @@ from gridmeter.schemas import MEASUREMENT_CSV_COLUMNS, WRITE_MODES
 
 def content_lines(lines: DataFrame) -> DataFrame:
     """Non-empty lines without trailing CR: ``file_id, line_no, line, text``."""
-    return (
-        lines.dropDuplicates(["file_id", "line_no"])
-        .select("file_id", "line_no", "line", strip_cr("line").alias("text"))
-        .where(F.col("text") != F.lit(""))
+    return lines.select("file_id", "line_no", "line", strip_cr("line").alias("text")).where(
+        F.col("text") != F.lit("")
     )
 
 
