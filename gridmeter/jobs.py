@@ -12,6 +12,8 @@ given as ``store_dir``, by default a fresh folder under the session's
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmeter.operators import (
@@ -409,9 +411,9 @@ def test_measurement_load(spark, data_dir, store_dir=None) -> DataFrame:
 # --------------------------------------------------------------- analytics
 
 
-def late_readings(spark, data_dir, max_delay_seconds=24 * 3600) -> DataFrame:
-    """Readings that arrive later than ``max_delay_seconds`` behind newer ones."""
-    return analytics.late_readings(_tables(spark, data_dir).readings, max_delay_seconds)
+def late_readings(spark, data_dir, max_delay=datetime.timedelta(hours=24)) -> DataFrame:
+    """Readings that arrive more than ``max_delay`` behind newer ones (timedelta or seconds)."""
+    return analytics.late_readings(_tables(spark, data_dir).readings, max_delay)
 
 
 def approx_customers_per_plant_month(spark, data_dir) -> DataFrame:

@@ -7,6 +7,8 @@ large share of the readings is combined before any shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,14 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def late_readings(readings: DataFrame, max_delay_seconds: int = 24 * 3600) -> DataFrame:
-    """Readings older by more than ``max_delay_seconds`` than the newest earlier-arrived reading.
+def _seconds(delay) -> float:
+    return delay.total_seconds() if isinstance(delay, dt.timedelta) else float(delay)
+
+
+def late_readings(readings: DataFrame, max_delay=dt.timedelta(hours=24)) -> DataFrame:
+    """Readings older by more than ``max_delay`` than the newest earlier-arrived reading.
 
+    ``max_delay`` is a ``timedelta`` or a number of seconds.
     Arrival order is id order.  ``newest_before`` is the largest time among
     readings with a smaller id, found with a bucketed prefix maximum.
     """
@@ -33,7 +40,8 @@ def late_readings(readings: DataFrame, max_delay_seconds: int = 24 * 3600) -> Da
         F.col("timi").cast("timestamp")
     )
     seconds = F.floor(lateness / F.lit(1_000_000)).cast("bigint")
-    return with_prior.where(lateness > F.lit(int(max_delay_seconds) * 1_000_000)).select(
+    limit_us = int(round(_seconds(max_delay) * 1_000_000))
+    return with_prior.where(lateness > F.lit(limit_us)).select(
         "id", "eining_heiti", "timi", "newest_before", seconds.alias("lateness_seconds")
     )
 
