@@ -35,3 +35,16 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``fact`` to a dimension with one row per key."""
     return fact.join(maybe_broadcast(dim, row_bound), on=on, how=how)
+
+
+def shared_dimension(dim: DataFrame) -> DataFrame:
+    """Materialise a dimension used by several lookups of one job.
+
+    Column pruning gives each lookup a different plan, so Spark would build
+    the same dimension once per lookup.  A reliable checkpoint to the
+    session's checkpoint folder computes it once and cuts its lineage; when
+    no checkpoint folder is configured the lazy frame is returned.
+    """
+    if dim.sparkSession.sparkContext.getCheckpointDir():
+        return dim.checkpoint(eager=True)
+    return dim

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmeter.functions.joins import lookup_join
+from gridmeter.functions.joins import lookup_join, shared_dimension
 from gridmeter.functions.text import char_length, strip_ws
 from gridmeter.operators.entities import owner_names, station_directory
 from gridmeter.schemas import (
@@ -68,7 +68,7 @@ def classify_readings(
     directory_bound: int | None = None,
 ) -> DataFrame:
     """Every legacy reading with its resolved ids, trimmed kind, status and reason."""
-    directory = name_directory(units, users)
+    directory = shared_dimension(name_directory(units, users))
     plants = directory.where(F.col("station_id").isNotNull()).select(
         F.col("heiti").alias("eining_heiti"),
         F.col("station_id").alias("plant_unit_id"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmeter.functions.joins import lookup_join
+from gridmeter.functions.joins import lookup_join, shared_dimension
 from gridmeter.functions.text import char_length, strip_ws
 from gridmeter.schemas import (
     FEED_IN,
@@ -152,7 +152,7 @@ def violations_fk(
     directory_bound: int | None = None,
 ) -> DataFrame:
     """Name references that point to nothing of the right kind."""
-    names = legacy_name_directory(units, users)
+    names = shared_dimension(legacy_name_directory(units, users))
     plant = names.select(F.col("heiti").alias("eining_heiti"), F.col("is_plant").alias("p_plant"))
     sender = names.select(
         F.col("heiti").alias("sendandi_maelingar"),

@@ -23,6 +23,26 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+# Tables whose rows carry CPU-heavy work (CSV tokenising and parsing).  The
+# readings are not spread: their jobs are cheap per row and aggregate
+# map-side, so an extra shuffle would cost more than it saves.
+CPU_HEAVY_TABLES = ("upload_lines",)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session has cores.
+
+    A small file with one row group is read by one task, and everything up to
+    the first shuffle would then run on one core.  Large inputs already have
+    more splits than cores and are returned unchanged, so this never adds a
+    shuffle at scale.  Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """The tables of one data folder, read lazily and once per name.
 
@@ -40,7 +60,8 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = load_table(self.spark, self.data_dir, name)
+            df = load_table(self.spark, self.data_dir, name)
+            self._frames[name] = spread(df) if name in CPU_HEAVY_TABLES else df
         return self._frames[name]
 
     @property
