@@ -67,7 +67,7 @@ def _batch_name(batch_id: int) -> str:
 def _sink(store: VersionedStore):
     def write(batch: DataFrame, batch_id: int) -> None:
         name = _batch_name(batch_id)
-        if name in set(store.committed("_batches")):
+        if store.is_committed(name, "_batches"):
             return
         store.append_batch(name, {"flow_updates": batch.withColumn("batch_id", F.lit(batch_id).cast("long"))})
 

@@ -43,7 +43,7 @@ def uploads_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parq
 def _sink(store: VersionedStore, tables: Tables):
     def write(batch: DataFrame, batch_id: int) -> None:
         name = f"{batch_id:012d}"
-        if name in set(store.committed("_batches")):
+        if store.is_committed(name, "_batches"):
             return
         done = store.read_batches("responses", RESPONSES).select("file_id")
         files = batch.where(F.col("endpoint") == F.lit(ENDPOINT_MEASUREMENTS)).join(done, "file_id", "left_anti")
