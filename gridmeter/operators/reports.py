@@ -40,6 +40,11 @@ def legacy_named(readings: DataFrame) -> DataFrame:
     )
 
 
+def _text(name: str, collation: str | None) -> Column:
+    """A text sort key, optionally under a collation such as ``"is"`` (Icelandic order)."""
+    return F.collate(F.col(name), collation) if collation else F.col(name)
+
+
 def _year(c: str = "timi") -> Column:
     return F.year(F.col(c)).cast("int")
 
@@ -48,7 +53,7 @@ def _month(c: str = "timi") -> Column:
     return F.month(F.col(c)).cast("int")
 
 
-def _flow(named: DataFrame, type_column: str) -> DataFrame:
+def _flow(named: DataFrame, type_column: str, collation: str | None = None) -> DataFrame:
     return (
         named.groupBy(
             F.col("plant").alias("power_plant_source"),
@@ -58,7 +63,7 @@ def _flow(named: DataFrame, type_column: str) -> DataFrame:
         )
         .agg(F.sum("kwh").cast("double").alias("total_kwh"))
         .orderBy(
-            F.col("power_plant_source").asc_nulls_last(),
+            _text("power_plant_source", collation).asc_nulls_last(),
             F.col("month").asc_nulls_last(),
             F.col("total_kwh").desc_nulls_first(),
             F.col("year").asc_nulls_last(),
@@ -67,9 +72,14 @@ def _flow(named: DataFrame, type_column: str) -> DataFrame:
     )
 
 
-def energy_flow(named: DataFrame, from_ts=DEFAULT_FROM, to_ts=DEFAULT_TO) -> DataFrame:
-    """Energy per plant, month and measurement type over a closed range."""
-    return _flow(named.where(closed_range("timi", from_ts, to_ts)), "measurement_type")
+def energy_flow(named: DataFrame, from_ts=DEFAULT_FROM, to_ts=DEFAULT_TO, collation: str | None = None) -> DataFrame:
+    """Energy per plant, month and measurement type over a closed range.
+
+    Rows are ordered by plant, month and total (descending), with nulls
+    last on ascending and first on descending keys; ``collation`` orders
+    plant names by a collation (for example ``"is"``) instead of code points.
+    """
+    return _flow(named.where(closed_range("timi", from_ts, to_ts)), "measurement_type", collation)
 
 
 def energy_flow_for_year(named: DataFrame, year_value: int = 2025) -> DataFrame:
@@ -78,7 +88,7 @@ def energy_flow_for_year(named: DataFrame, year_value: int = 2025) -> DataFrame:
     return _flow(named.where(year_span("timi", year_value, year_value)), "test_measurement_type")
 
 
-def _usage(named: DataFrame) -> DataFrame:
+def _usage(named: DataFrame, collation: str | None = None) -> DataFrame:
     return (
         named.where((F.col("kind") == F.lit(WITHDRAWAL)) & F.col("customer").isNotNull())
         .groupBy(
@@ -89,17 +99,17 @@ def _usage(named: DataFrame) -> DataFrame:
         )
         .agg(F.sum("kwh").cast("double").alias("total_kwh"))
         .orderBy(
-            F.col("power_plant_source").asc_nulls_last(),
+            _text("power_plant_source", collation).asc_nulls_last(),
             F.col("month").asc_nulls_last(),
-            F.col("customer_name").asc_nulls_last(),
+            _text("customer_name", collation).asc_nulls_last(),
             F.col("year").asc_nulls_last(),
         )
     )
 
 
-def company_usage(named: DataFrame, from_ts=DEFAULT_FROM, to_ts=DEFAULT_TO) -> DataFrame:
+def company_usage(named: DataFrame, from_ts=DEFAULT_FROM, to_ts=DEFAULT_TO, collation: str | None = None) -> DataFrame:
     """Withdrawn energy per plant, month and customer over a closed range."""
-    return _usage(named.where(closed_range("timi", from_ts, to_ts)))
+    return _usage(named.where(closed_range("timi", from_ts, to_ts)), collation)
 
 
 def company_usage_for_year(named: DataFrame, year_value: int = 2025) -> DataFrame:
@@ -158,7 +168,7 @@ def losses_in_years(named: DataFrame, first_year: int, last_year: int) -> DataFr
     return plant_losses(named.where(year_span("timi", first_year, last_year)))
 
 
-def average_loss_ratios(losses: DataFrame) -> DataFrame:
+def average_loss_ratios(losses: DataFrame, collation: str | None = None) -> DataFrame:
     """Plain (unweighted) mean of the defined monthly ratios per plant."""
     return (
         with_loss_ratios(losses)
@@ -167,14 +177,14 @@ def average_loss_ratios(losses: DataFrame) -> DataFrame:
             F.avg("plant_to_substation_loss_ratio").alias("plant_to_substation_loss_ratio"),
             F.avg("total_system_loss_ratio").alias("total_system_loss_ratio"),
         )
-        .orderBy(F.col("power_plant_source").asc_nulls_last())
+        .orderBy(_text("power_plant_source", collation).asc_nulls_last())
     )
 
 
-def loss_ratios(named: DataFrame, from_ts=DEFAULT_FROM, to_ts=DEFAULT_TO) -> DataFrame:
+def loss_ratios(named: DataFrame, from_ts=DEFAULT_FROM, to_ts=DEFAULT_TO, collation: str | None = None) -> DataFrame:
     """Average monthly loss ratios over the whole years of ``from_ts..to_ts``."""
     y0, y1 = _years(from_ts, to_ts)
-    return average_loss_ratios(losses_in_years(named, y0, y1))
+    return average_loss_ratios(losses_in_years(named, y0, y1), collation)
 
 
 def loss_ratios_for_year(named: DataFrame, year_value: int = 2025) -> DataFrame:

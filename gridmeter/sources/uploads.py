@@ -62,7 +62,8 @@ def measurement_file_check(
     ``accepted``; ``records`` counts non-empty lines after the header.
     """
     uploads = files.where(F.col("endpoint") == F.lit(endpoint)).select("file_id", "file_name", "mode")
-    headers = file_headers(content_lines(lines))
+    relevant = lookup_join(lines, uploads.select("file_id"), "file_id", "left_semi", file_bound)
+    headers = file_headers(content_lines(relevant))
     joined = lookup_join(uploads, headers, "file_id", "left", file_bound)
     names = F.split(F.col("header"), ",", -1)
     sorted_names = F.array_sort(names)

@@ -98,3 +98,16 @@ def test_time_range_reaches_the_scan(spark, sf001):
     plan = jobs.monthly_energy_flow(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "timi" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_icelandic_collation_orders_plants(spark):
+    rows = [
+        (1, "Þórsvirkjun", "Úttekt", "S", T("2025-03-01 00:00:00"), 1.0, "c"),
+        (2, "Ásvirkjun", "Úttekt", "S", T("2025-03-01 00:00:00"), 1.0, "c"),
+        (3, "Bú", "Úttekt", "S", T("2025-03-01 00:00:00"), 1.0, "c"),
+    ]
+    named = reports.legacy_named(_rows(spark, rows))
+    binary = [r.power_plant_source for r in reports.energy_flow(named).collect()]
+    icelandic = [r.power_plant_source for r in reports.energy_flow(named, collation="is").collect()]
+    assert binary == ["Bú", "Ásvirkjun", "Þórsvirkjun"]
+    assert icelandic == ["Ásvirkjun", "Bú", "Þórsvirkjun"]
