@@ -60,7 +60,16 @@ def owners(units: DataFrame, users: DataFrame) -> DataFrame:
     once the table is written and every reference is resolved against the
     written table.
     """
-    names = owner_names(units, users).where(char_length("heiti") <= NAME_MAX)
+    return owner_table(owner_names(units, users))
+
+
+def owner_table(names: DataFrame) -> DataFrame:
+    """Owner rows ``id, heiti`` from a ``heiti`` column: non-null, at most 100 characters, distinct."""
+    names = (
+        names.select("heiti")
+        .where(F.col("heiti").isNotNull() & (char_length("heiti") <= NAME_MAX))
+        .distinct()
+    )
     # Sorting within each hash partition of the distinct names makes the
     # ids repeatable for the same input and partition count.
     return names.sortWithinPartitions("heiti").select(F.monotonically_increasing_id().alias("id"), "heiti")

@@ -96,7 +96,7 @@ def test_owner_upsert_appends_only_new_names(spark, sf001):
 
     t = Tables(spark, sf001)
     path = f"{_fresh('own')}/owners"
-    entities.owners(t.units, t.units.limit(0)).write.parquet(path)
+    entities.owner_table(t.units.select(F.col("eigandi").alias("heiti"))).write.parquet(path)
     before = {r.heiti: r.id for r in spark.read.parquet(path).collect()}
     names = t.users.select(F.col("eigandi").alias("heiti"))
     added = upsert_owners(spark, path, names)
