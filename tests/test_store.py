@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+import contextlib
+import io
 import shutil
 
 from pyspark.sql import Window
@@ -16,6 +18,7 @@ from gridmeter.plans.store import VersionedStore
 from gridmeter.sources.tables import Tables
 from gridmeter.streaming import flow as flow_stream
 from gridmeter.streaming import uploads as upload_stream
+from tests.oracle import rows_match
 
 
 def _fresh(prefix: str) -> str:
@@ -178,3 +181,23 @@ def test_store_markers_hide_unpublished_versions(spark):
     s.publish(v)
     assert s.current() == v and s.read("t").count() == 3
     assert store.new_batch_name(3).startswith("000000003-")
+
+
+def test_reports_from_the_published_store(spark, sf001):
+    from gridmeter.operators import store_reports
+
+    root = _fresh("rep")
+    jobs.legacy_to_normalized_migration(spark, sf001, store_dir=root)
+    s = VersionedStore(spark, root)
+
+    def same(a, b):
+        assert rows_match([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()]) is None
+
+    same(store_reports.flow(s), jobs.monthly_energy_flow_normalized(spark, sf001))
+    same(store_reports.usage(s), jobs.monthly_company_usage_normalized(spark, sf001))
+    same(store_reports.losses(s), jobs.monthly_plant_losses_normalized(spark, sf001))
+    same(store_reports.loss_ratios(s), jobs.monthly_plant_loss_ratios_normalized(spark, sf001))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        store_reports.flow(s).explain("formatted")
+    assert "PartitionFilters: [isnotnull(year" in out.getvalue()
