@@ -109,7 +109,14 @@ def install_dates(units: DataFrame) -> DataFrame:
 
 
 def unit_checks(units: DataFrame) -> DataFrame:
-    """Every unit with its install date and the first station rule it breaks."""
+    """Every unit with its install date and the first station rule it breaks.
+
+    A frame that already carries these checks is returned unchanged, so a
+    job can stage the checks once and pass them wherever the unit register
+    is expected.
+    """
+    if {"reason", "uppsetning"} <= set(units.columns):
+        return units
     d = install_date("ar_uppsett", "manudir_uppsett", "dagur_uppsett")
     rules = [
         ("name_length", char_length("heiti") > NAME_MAX),
@@ -220,7 +227,13 @@ def _first_ids(users: DataFrame, column: str, alias: str) -> DataFrame:
 
 
 def customer_checks(users: DataFrame, user_bound: int | None = None) -> DataFrame:
-    """Every legacy customer with the first customer rule it breaks."""
+    """Every legacy customer with the first customer rule it breaks.
+
+    A frame that already carries the check is returned unchanged (see
+    :func:`unit_checks`).
+    """
+    if "reason" in users.columns:
+        return users
     checked = lookup_join(users, _first_ids(users, "heiti", "first_name_id"), "heiti", "left", user_bound)
     checked = lookup_join(
         checked, _first_ids(users, "kennitala", "first_number_id"), "kennitala", "left", user_bound

@@ -49,9 +49,14 @@ def _owner_ids(owners: DataFrame, column: str, alias: str) -> DataFrame:
 
 
 def write_entities(store: VersionedStore, version: str, t: Tables) -> dict[str, DataFrame]:
-    """Write the entity tables of ``version``; returns them read back."""
-    units, users = t.units, t.users
+    """Write the entity tables of ``version``; returns them read back.
+
+    The unit and customer rule checks are staged once in the version folder;
+    every entity table and the quarantine are projections of the staged rows.
+    """
     unit_bound, user_bound = t.row_bound("plant_units"), t.row_bound("registered_users")
+    units = store.write(version, "_unit_checks", entities.unit_checks(t.units))
+    users = store.write(version, "_customer_checks", entities.customer_checks(t.users, user_bound))
     owner_bound = unit_bound + user_bound
     out: dict[str, DataFrame] = {}
     out["owners"] = store.write(version, "owners", entities.owners(units, users))
@@ -115,8 +120,9 @@ def run_migration(spark: SparkSession, t: Tables, store_root: str, strict: bool
     version = store.new_version()
     ents = write_entities(store, version, t)
     bound = 2 * t.row_bound("plant_units") + t.row_bound("registered_users")
+    units, users = store.read("_unit_checks", version), store.read("_customer_checks", version)
     classified = store.write(
-        version, "_classified", measurements.classify_readings(t.readings, t.units, t.users, bound)
+        version, "_classified", measurements.classify_readings(t.readings, units, users, bound)
     )
     owner_bound = t.row_bound("plant_units") + t.row_bound("registered_users")
     tables = dict(ents)
