@@ -56,30 +56,40 @@ def last_position(names: Column, name: str) -> Column:
     return F.when(rev > 0, F.size(names) - rev + 1).otherwise(F.lit(0)).cast("int")
 
 
-# ---------------------------------------------------------------- strict cells
+# ---------------------------------------------------------------- time cells
+
+
+def _wall_clock(cell: Column, pattern: str) -> Column:
+    """``timestamp_ntz`` from a cell matching ``pattern``, else null.
+
+    ``pattern`` captures year, month, day, hour, minute, second and the
+    fraction as groups 1 to 7 (missing parts are 0).  The value is built
+    from its parts with ``try_make_timestamp_ntz``, so no session time zone
+    is involved and impossible dates or times give null.  Fractions are cut
+    to microseconds; a second of 60 is refused.
+    """
+
+    def part(i: int) -> Column:
+        g = F.regexp_extract(cell, pattern, i)
+        return F.when(g == F.lit(""), F.lit(0)).otherwise(g.cast("int"))
+
+    frac = F.rpad(F.substring(F.regexp_extract(cell, pattern, 7), 1, 6), 6, "0")
+    seconds = F.concat(F.lpad(part(6).cast("string"), 2, "0"), F.lit("."), frac).cast("decimal(8,6)")
+    stamp = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), seconds)
+    return F.when(cell.rlike(pattern) & (part(6) < 60), stamp)
+
 
 # Measurement uploads: a date, optionally with a space or 'T' and HH:MM, with
 # optional seconds and fraction; nothing else.
-STRICT_TIME = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
+STRICT_TIME = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?$"
 # Measurement uploads: optional sign, digits, optional point and fraction,
 # optional exponent.
 STRICT_DECIMAL = r"^[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?$"
 
 
-def _to_ntz(text: Column) -> Column:
-    # At most microseconds are kept; longer fractions are cut, not rounded.
-    t = F.regexp_replace(F.regexp_replace(text, "T", " "), r"(\.\d{6})\d+$", "$1")
-    return F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")).cast("timestamp_ntz")
-
-
 def strict_time(cell: Column) -> Column:
-    """Timestamp of a strictly formatted time cell, else null."""
-    padded = (
-        F.when(cell.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(cell, F.lit(" 00:00:00")))
-        .when(cell.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}$"), F.concat(cell, F.lit(":00")))
-        .otherwise(cell)
-    )
-    return F.when(cell.rlike(STRICT_TIME), _to_ntz(padded))
+    """Timestamp of a strictly formatted time cell (a date alone is midnight), else null."""
+    return _wall_clock(cell, STRICT_TIME)
 
 
 def strict_decimal(cell: Column) -> Column:
@@ -89,14 +99,12 @@ def strict_decimal(cell: Column) -> Column:
     return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
-# ----------------------------------------------------------- lenient cells
-
 # Test-measurement uploads follow the ISO-8601 reading of the legacy parser:
 # date, optional 'T' or space and a time of hours, minutes, seconds and a
 # fraction (point or comma), in extended or compact form, optional offset or
 # 'Z' (dropped: the written clock time is kept).
 ISO_DATE_TIME = (
-    r"^(\d{4}-\d{2}-\d{2})"
+    r"^(\d{4})-(\d{2})-(\d{2})"
     r"(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?"
     r"(?:Z|[+-]\d{2}(?::?\d{2}(?::?\d{2}(?:[.,]\d+)?)?)?)?)?$"
 )
@@ -104,17 +112,7 @@ ISO_DATE_TIME = (
 
 def iso_time(cell: Column) -> Column:
     """Timestamp of an ISO-8601 date or date-time cell, else null."""
-    ok = cell.rlike(ISO_DATE_TIME)
-
-    def part(i: int, default: str) -> Column:
-        g = F.regexp_extract(cell, ISO_DATE_TIME, i)
-        return F.when(g == F.lit(""), F.lit(default)).otherwise(g)
-
-    frac = F.rpad(F.substring(part(5, "0"), 1, 6), 6, "0")
-    text = F.concat(
-        part(1, ""), F.lit(" "), part(2, "00"), F.lit(":"), part(3, "00"), F.lit(":"), part(4, "00"), F.lit("."), frac
-    )
-    return F.when(ok, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")).cast("timestamp_ntz"))
+    return _wall_clock(cell, ISO_DATE_TIME)
 
 
 # Float text as the legacy parser's float(): optional sign, digits with

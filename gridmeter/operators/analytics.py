@@ -36,9 +36,10 @@ def late_readings(readings: DataFrame, max_delay=dt.timedelta(hours=24)) -> Data
     r = readings.where(F.col("timi").isNotNull()).select("id", "eining_heiti", "timi")
     # Readings without a time still arrive; they carry no time to compare with.
     with_prior = running_max_before(r, "id", "timi", "newest_before")
-    lateness = F.unix_micros(F.col("newest_before").cast("timestamp")) - F.unix_micros(
-        F.col("timi").cast("timestamp")
-    )
+    # Wall-clock difference of two timestamp_ntz values: an interval, so no
+    # session time zone (and no daylight-saving gap) is involved.
+    interval = F.col("newest_before") - F.col("timi")
+    lateness = (interval.cast("interval second").cast("decimal(20,6)") * F.lit(1_000_000)).cast("bigint")
     seconds = F.floor(lateness / F.lit(1_000_000)).cast("bigint")
     limit_us = int(round(_seconds(max_delay) * 1_000_000))
     return with_prior.where(lateness > F.lit(limit_us)).select(

@@ -110,3 +110,18 @@ def test_link_chains_on_tables(spark, sf001):
     nodes = [r.unit_id for r in jobs.stations(spark, sf001).collect()]
     got = {r.unit_id: (r.root_unit_id, r.hops, r.in_cycle) for r in jobs.station_link_chains(spark, sf001).collect()}
     assert got == _walk(links, nodes)
+
+
+def test_lateness_ignores_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [
+            (1, "P", "Úttekt", "S", dt.datetime(2024, 3, 11, 3, 30), 1.0, "c"),
+            (2, "P", "Úttekt", "S", dt.datetime(2024, 3, 10, 2, 30), 1.0, "c"),  # 25 hours older, across the gap
+        ]
+        df = spark.createDataFrame(rows, METER_READINGS)
+        out = analytics.late_readings(df).collect()
+        assert [(r.id, r.lateness_seconds) for r in out] == [(2, 25 * 3600)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -161,3 +161,28 @@ def test_quoted_fields_split(spark):
     line = 'a,"b, c","say ""hi""",,"12,5"'
     got = spark.range(1).select(csvtext.split_csv(F.lit(line)).alias("f")).first().f
     assert got == ["a", "b, c", 'say "hi"', "", "12,5"]
+
+
+def test_parsing_ignores_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    # 02:30 on 10 March 2024 does not exist in New York; a wall-clock value must stay as written.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(
+            csvtext.strict_time(F.lit("2024-03-10 02:30")).cast("string").alias("a"),
+            csvtext.iso_time(F.lit("2024-03-10T02:30:15.5+01:00")).cast("string").alias("b"),
+        ).first()
+        assert row.a == "2024-03-10 02:30:00"
+        assert row.b == "2024-03-10 02:30:15.5"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("cell", ["2024-01-01 10:00:60", "2024-01-01 24:00", "2024-13-01", "2024-01-01T10:61"])
+def test_impossible_times_are_refused(spark, cell):
+    from pyspark.sql import functions as F
+
+    row = spark.range(1).select(csvtext.strict_time(F.lit(cell)).alias("a"), csvtext.iso_time(F.lit(cell)).alias("b")).first()
+    assert row.a is None and row.b is None
