@@ -10,7 +10,9 @@ the result is the newest total per group.
 
 Exactly once: the state and the source offsets live in the checkpoint
 folder; a micro-batch replayed after a restart is recognised by its batch
-id and not written twice.
+id and not written twice.  ``compact_flow`` folds the update batches into a
+snapshot from time to time, so reading the result does not grow with the
+stream's age.
 """
 
 from __future__ import annotations
@@ -100,8 +102,49 @@ def start_flow_stream(
     return writer.start()
 
 
+def _latest(updates: DataFrame) -> DataFrame:
+    return updates.groupBy(*KEYS).agg(
+        F.max_by("total_kwh", "batch_id").alias("total_kwh"),
+        F.max("batch_id").alias("batch_id"),
+    )
+
+
+def _with_snapshot(spark: SparkSession, store_root: str) -> DataFrame:
+    store = VersionedStore(spark, store_root)
+    updates = store.read_batches("flow_updates", UPDATES)
+    snapshots = store.committed("_snapshots")
+    if not snapshots:
+        return updates
+    upto = snapshots[-1]
+    snap = spark.read.parquet(f"{store.root}/snapshots/upto={upto}").select(*UPDATES.fieldNames())
+    return snap.unionByName(updates.where(F.col("batch_id") > F.lit(int(upto))))
+
+
 def flow_result(spark: SparkSession, store_root: str) -> DataFrame:
-    """The current flow: the newest total of every group in committed batches."""
-    updates = VersionedStore(spark, store_root).read_batches("flow_updates", UPDATES)
-    latest = updates.groupBy(*KEYS).agg(F.max_by("total_kwh", "batch_id").alias("total_kwh"))
-    return latest.select(*KEYS, "total_kwh")
+    """The current flow: the newest total of every group.
+
+    Reads the latest compacted snapshot, if any, and the committed update
+    batches after it.
+    """
+    return _latest(_with_snapshot(spark, store_root)).select(*KEYS, "total_kwh")
+
+
+def compact_flow(spark: SparkSession, store_root: str) -> str | None:
+    """Write the current flow as a snapshot so readers skip older update batches.
+
+    The snapshot is named after the newest batch it covers and published
+    with its own marker; update batches are never rewritten or removed, so a
+    running stream can keep appending while this runs.  Returns the snapshot
+    name, or None when there is nothing to compact.
+    """
+    store = VersionedStore(spark, store_root)
+    current = _latest(_with_snapshot(spark, store_root)).checkpoint()
+    top = current.agg(F.max("batch_id")).first()[0]
+    if top is None:
+        return None
+    name = f"{int(top):012d}"
+    if store.is_committed(name, "_snapshots"):
+        return name
+    current.select(*UPDATES.fieldNames()).write.mode("errorifexists").parquet(f"{store.root}/snapshots/upto={name}")
+    store.publish(name, folder="_snapshots")
+    return name

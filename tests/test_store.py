@@ -126,9 +126,10 @@ def test_streaming_flow_restart_matches_batch_report(spark, sf001):
     landing = f"{root}/landing"
     readings = spark.read.parquet(f"{sf001}/meter_readings.parquet")
     staging = f"{root}/staging"
-    _land(readings, staging, 4, "id")
-    # Files arrive in id order; the stream is stopped after the first two
-    # arrivals and restarted from its checkpoint when the rest have landed.
+    _land(readings, staging, 6, "id")
+    # Files arrive in id order; the stream is stopped after two arrivals,
+    # restarted when two more have landed, compacted, then restarted for the
+    # last two.
     for c in (1, 2):
         shutil.copytree(f"{staging}/part-{c:03d}", f"{landing}/part-{c:03d}")
     stream = flow_stream.readings_stream(spark, landing, "*.parquet", files_per_trigger=1, recursive=True)
@@ -137,6 +138,12 @@ def test_streaming_flow_restart_matches_batch_report(spark, sf001):
         shutil.copytree(f"{staging}/part-{c:03d}", f"{landing}/part-{c:03d}")
     stream = flow_stream.readings_stream(spark, landing, "*.parquet", files_per_trigger=1, recursive=True)
     flow_stream.start_flow_stream(stream, f"{root}/result", f"{root}/ckpt").awaitTermination()
+    mid = flow_stream.compact_flow(spark, f"{root}/result")
+    assert mid is not None
+    for c in (5, 6):
+        shutil.copytree(f"{staging}/part-{c:03d}", f"{landing}/part-{c:03d}")
+    stream = flow_stream.readings_stream(spark, landing, "*.parquet", files_per_trigger=1, recursive=True)
+    flow_stream.start_flow_stream(stream, f"{root}/result", f"{root}/ckpt").awaitTermination()
     got = {tuple(r[:4]): r[4] for r in flow_stream.flow_result(spark, f"{root}/result").collect()}
     batch = {
         tuple(r[:4]): r[4]
