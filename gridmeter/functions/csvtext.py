@@ -63,20 +63,22 @@ def _wall_clock(cell: Column, pattern: str) -> Column:
     """``timestamp_ntz`` from a cell matching ``pattern``, else null.
 
     ``pattern`` captures year, month, day, hour, minute, second and the
-    fraction as groups 1 to 7 (missing parts are 0).  The value is built
-    from its parts with ``try_make_timestamp_ntz``, so no session time zone
-    is involved and impossible dates or times give null.  Fractions are cut
-    to microseconds; a second of 60 is refused.
+    fraction as groups 1 to 7 (missing parts are 0).  One regular-expression
+    replacement lays the groups out as ``y|m|d|h|mi|s|f``; the value is then
+    built from its parts with ``try_make_timestamp_ntz``, so no session time
+    zone is involved and impossible dates or times give null.  Fractions are
+    cut to microseconds; a second of 60 is refused.
     """
+    parts = F.split(F.regexp_replace(cell, pattern, "$1|$2|$3|$4|$5|$6|$7"), r"\|", -1)
 
     def part(i: int) -> Column:
-        g = F.regexp_extract(cell, pattern, i)
-        return F.when(g == F.lit(""), F.lit(0)).otherwise(g.cast("int"))
+        return F.coalesce(F.nullif(F.try_element_at(parts, F.lit(i)), F.lit("")), F.lit("0")).try_cast("int")
 
-    frac = F.rpad(F.substring(F.regexp_extract(cell, pattern, 7), 1, 6), 6, "0")
-    seconds = F.concat(F.lpad(part(6).cast("string"), 2, "0"), F.lit("."), frac).cast("decimal(8,6)")
+    frac = F.rpad(F.substring(F.try_element_at(parts, F.lit(7)), 1, 6), 6, "0")
+    sec = part(6)
+    seconds = F.concat(sec.cast("string"), F.lit("."), frac).try_cast("decimal(8,6)")
     stamp = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), seconds)
-    return F.when(cell.rlike(pattern) & (part(6) < 60), stamp)
+    return F.when(cell.rlike(pattern), F.when(sec < 60, stamp))
 
 
 # Measurement uploads: a date, optionally with a space or 'T' and HH:MM, with
