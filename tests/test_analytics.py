@@ -105,11 +105,12 @@ def test_link_chains_long_chain_and_loops(spark):
     assert got == _walk(links, nodes)
 
 
-def test_link_chains_on_tables(spark, sf001):
-    links = {r.unit_id: r.linked_unit_id for r in jobs.station_links(spark, sf001).collect()}
-    nodes = [r.unit_id for r in jobs.stations(spark, sf001).collect()]
-    got = {r.unit_id: (r.root_unit_id, r.hops, r.in_cycle) for r in jobs.station_link_chains(spark, sf001).collect()}
-    assert got == _walk(links, nodes)
+def test_link_chains_on_tables(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        links = {r.unit_id: r.linked_unit_id for r in jobs.station_links(spark, d).collect()}
+        nodes = [r.unit_id for r in jobs.stations(spark, d).collect()]
+        got = {r.unit_id: (r.root_unit_id, r.hops, r.in_cycle) for r in jobs.station_link_chains(spark, d).collect()}
+        assert got == _walk(links, nodes)
 
 
 def test_lateness_ignores_the_session_time_zone(spark):

@@ -111,3 +111,26 @@ def test_icelandic_collation_orders_plants(spark):
     icelandic = [r.power_plant_source for r in reports.energy_flow(named, collation="is").collect()]
     assert binary == ["Bú", "Ásvirkjun", "Þórsvirkjun"]
     assert icelandic == ["Ásvirkjun", "Bú", "Þórsvirkjun"]
+
+
+def test_browse_filters(spark, odd_dir):
+    from tests.oracle import duck
+
+    con = duck(odd_dir)
+    unit, kind = con.execute(
+        "SELECT eining_heiti, tegund_maelingar FROM meter_readings WHERE timi >= TIMESTAMP '2025-01-01' GROUP BY 1, 2 ORDER BY count(*) DESC LIMIT 1"
+    ).fetchall()[0]
+    sql = (
+        "SELECT * FROM meter_readings WHERE timi BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-03-01' "
+        "AND eining_heiti = ? AND tegund_maelingar = ? ORDER BY timi, id LIMIT 20 OFFSET 3"
+    )
+    expected = con.execute(sql, [unit, kind]).fetchall()
+    got = jobs.measurement_browse(spark, odd_dir, "2025-01-01", "2025-03-01", unit, kind, 20, 3).collect()
+    assert [tuple(r) for r in got] == expected
+    unfiltered = jobs.measurement_browse(spark, odd_dir, "2025-01-01", "2025-01-03", "", None, 50, 0).collect()
+    expected_all = con.execute(
+        "SELECT * FROM meter_readings WHERE timi BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-01-03' ORDER BY timi, id LIMIT 50"
+    ).fetchall()
+    assert [tuple(r) for r in unfiltered] == expected_all
+    with pytest.raises(ValueError):
+        jobs.measurement_browse(spark, odd_dir, "2025-02-01", "2025-01-01")
