@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import duckdb
-import pytest
-from pyspark.sql import functions as F
 
 from gridmeter import jobs
 from gridmeter.functions.prefix import running_count, running_max_before
