@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every executor.  Name
-# lookups hold a name of at most 100 characters and a few ids per row, so
-# this stays well under a hundred megabytes per executor.
-BROADCAST_MAX_ROWS = 1_000_000
+from gridmeter.functions.lineage import materialize
+
+# Largest dimension, in rows, that is shipped whole to every executor.  A
+# name lookup row holds a name of at most 100 characters (typically 20-40)
+# and a few ids, so this keeps a broadcast relation near 100 MB at most.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def maybe_broadcast(dim: DataFrame, row_bound: int | None) -> DataFrame:
@@ -45,6 +47,4 @@ def shared_dimension(dim: DataFrame) -> DataFrame:
     session's checkpoint folder computes it once and cuts its lineage; when
     no checkpoint folder is configured the lazy frame is returned.
     """
-    if dim.sparkSession.sparkContext.getCheckpointDir():
-        return dim.checkpoint(eager=True)
-    return dim
+    return materialize(dim)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmeter.functions.joins import lookup_join
+from gridmeter.functions.lineage import materialize_required
 from gridmeter.operators import entities, measurements
 from gridmeter.plans.store import VersionedStore, counts_frame, new_batch_name
 from gridmeter.sources.tables import Tables
@@ -171,7 +172,7 @@ def run_incremental_measurements(
     schemas = {name: df.schema for name, df in template.items()}
     published = _published_ids(store, schemas)
     pending = t.readings.join(published, "id", "left_anti")
-    classified = measurements.classify_readings(pending, t.units, t.users, bound).checkpoint()
+    classified = materialize_required(measurements.classify_readings(pending, t.units, t.users, bound))
     if not classified.isEmpty():
         done = len(store.committed("_batches"))
         store.append_batch(new_batch_name(done), measurement_tables(classified, owners, owner_bound))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmeter.functions.lineage import materialize_required
 from gridmeter.operators.entities import merge_owner_names
 
 
@@ -15,7 +16,7 @@ def upsert_owners(spark: SparkSession, table_path: str, incoming_names: DataFram
     added; a second run with the same names adds none.
     """
     existing = spark.read.parquet(table_path)
-    new_rows = merge_owner_names(existing, incoming_names).checkpoint()
+    new_rows = materialize_required(merge_owner_names(existing, incoming_names))
     added = new_rows.count()
     if added:
         new_rows.write.mode("append").parquet(table_path)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from gridmeter.functions.lineage import materialize_required
 from gridmeter.plans.store import VersionedStore
 from gridmeter.schemas import METER_READINGS
 
@@ -138,7 +139,7 @@ def compact_flow(spark: SparkSession, store_root: str) -> str | None:
     name, or None when there is nothing to compact.
     """
     store = VersionedStore(spark, store_root)
-    current = _latest(_with_snapshot(spark, store_root)).checkpoint()
+    current = materialize_required(_latest(_with_snapshot(spark, store_root)))
     top = current.agg(F.max("batch_id")).first()[0]
     if top is None:
         return None

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from gridmeter.functions.lineage import materialize_required
 from gridmeter.plans.store import VersionedStore
 from gridmeter.plans.uploads import measurement_upload_tables
 from gridmeter.schemas import ENDPOINT_MEASUREMENTS, UPLOAD_FILES
@@ -47,7 +48,7 @@ def _sink(store: VersionedStore, tables: Tables):
             return
         done = store.read_batches("responses", RESPONSES).select("file_id")
         files = batch.where(F.col("endpoint") == F.lit(ENDPOINT_MEASUREMENTS)).join(done, "file_id", "left_anti")
-        files = files.checkpoint()
+        files = materialize_required(files)
         if files.isEmpty():
             return
         _, out = measurement_upload_tables(tables, files)
