@@ -98,3 +98,44 @@ def test_directories_over_the_bound_are_not_forced(spark, sf0001, monkeypatch):
 def test_browse_is_a_top_k(spark, sf0001):
     plan = _plan(jobs.measurement_browse(spark, sf0001, offset=3, limit=5))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_hot_plant_is_split_when_not_broadcast(spark, sf001, monkeypatch):
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, sf001)
+    hot = t.readings.groupBy("eining_heiti").count().orderBy(F.desc("count")).first().eining_heiti
+    # Test rows: every reading copied under the busiest plant's name, so that
+    # plant holds more than half of all rows.
+    copies = t.readings.select(
+        (F.col("id") + F.lit(10**9)).alias("id"),
+        F.lit(hot).alias("eining_heiti"),
+        "tegund_maelingar",
+        "sendandi_maelingar",
+        "timi",
+        "gildi_kwh",
+        "notandi_heiti",
+    )
+    skewed = t.readings.unionByName(copies)
+    expected = sorted(tuple(r) for r in measurements.classify_readings(skewed, t.units, t.users, 1000).collect())
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = measurements.classify_readings(skewed, t.units, t.users, 10**9)
+        got = sorted(tuple(r) for r in df.collect())
+        final = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+    assert got == expected
+    assert "SortMergeJoin" in final and "skew=true" in final
