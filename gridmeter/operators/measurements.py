@@ -61,13 +61,15 @@ def _status(rules: list[tuple[Column, str, str | None]], default: tuple[str, str
     return status, reason
 
 
-def classify_readings(
-    readings: DataFrame,
-    units: DataFrame,
-    users: DataFrame,
-    directory_bound: int | None = None,
-) -> DataFrame:
-    """Every legacy reading with its resolved ids, trimmed kind, status and reason."""
+def resolve_names(rows: DataFrame, units: DataFrame, users: DataFrame, directory_bound: int | None = None) -> DataFrame:
+    """Add the name lookups of a reading or upload record.
+
+    Byte-exact, untrimmed lookups of ``eining_heiti`` (plant),
+    ``sendandi_maelingar`` (sender: station or owner) and ``notandi_heiti``
+    (customer: owner) against the name directory, which is built once for
+    the three lookups.  Adds ``plant_unit_id, plant_kind, sender_unit_id,
+    sender_kind, sender_is_owner, customer_is_owner``.
+    """
     directory = shared_dimension(name_directory(units, users))
     plants = directory.where(F.col("station_id").isNotNull()).select(
         F.col("heiti").alias("eining_heiti"),
@@ -84,6 +86,18 @@ def classify_readings(
         F.col("heiti").alias("notandi_heiti"),
         F.lit(True).alias("customer_is_owner"),
     )
+    r = lookup_join(rows, plants, "eining_heiti", "left", directory_bound)
+    r = lookup_join(r, senders, "sendandi_maelingar", "left", directory_bound)
+    return lookup_join(r, customers, "notandi_heiti", "left", directory_bound)
+
+
+def classify_readings(
+    readings: DataFrame,
+    units: DataFrame,
+    users: DataFrame,
+    directory_bound: int | None = None,
+) -> DataFrame:
+    """Every legacy reading with its resolved ids, trimmed kind, status and reason."""
     r = readings.select(
         "id",
         "eining_heiti",
@@ -94,9 +108,7 @@ def classify_readings(
         "notandi_heiti",
         F.coalesce(strip_ws("tegund_maelingar"), F.lit("")).alias("kind"),
     )
-    r = lookup_join(r, plants, "eining_heiti", "left", directory_bound)
-    r = lookup_join(r, senders, "sendandi_maelingar", "left", directory_bound)
-    r = lookup_join(r, customers, "notandi_heiti", "left", directory_bound)
+    r = resolve_names(r, units, users, directory_bound)
 
     kind = F.col("kind")
     no_sender_station = F.col("sender_unit_id").isNull()
