@@ -497,14 +497,29 @@ def test_measurement_upload_ingest(spark, data_dir, store_dir=None) -> DataFrame
 # --------------------------------------------------------------- streaming
 
 
+def _landing(spark, data_dir: str, table: str) -> tuple[str, str, bool]:
+    """Folder, file pattern and recursion for streaming a table of ``data_dir``.
+
+    A table stored as one file is picked up (with any later
+    ``<table>*.parquet`` files) from the data folder; a table stored as a
+    folder of part files is streamed from that folder.
+    """
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet"):
+        return data_dir, f"{table}*.parquet", False
+    return path, "*.parquet", True
+
+
 def streaming_monthly_energy_flow(spark, data_dir, store_dir=None) -> DataFrame:
     """Run the streaming flow over the readings in ``data_dir`` and return the current flow.
 
-    The table folder is the landing folder: reading files that match
-    ``meter_readings*.parquet`` are picked up as they appear.
+    The readings table is the landing zone: reading files added to it are
+    picked up as they appear.
     """
     root = store_dir or default_root(spark, "stream-flow")
-    stream = flow_stream.readings_stream(spark, data_dir, "meter_readings*.parquet")
+    folder, pattern, recursive = _landing(spark, data_dir, "meter_readings")
+    stream = flow_stream.readings_stream(spark, folder, pattern, recursive=recursive)
     flow_stream.start_flow_stream(stream, f"{root}/result", f"{root}/checkpoint").awaitTermination()
     return flow_stream.flow_result(spark, f"{root}/result")
 
@@ -512,7 +527,8 @@ def streaming_monthly_energy_flow(spark, data_dir, store_dir=None) -> DataFrame:
 def incremental_upload_ingest(spark, data_dir, store_dir=None) -> DataFrame:
     """Run the incremental upload ingest over the upload requests in ``data_dir``; the responses."""
     root = store_dir or default_root(spark, "stream-uploads")
-    stream = upload_stream.uploads_stream(spark, data_dir, "upload_files*.parquet")
+    folder, pattern, recursive = _landing(spark, data_dir, "upload_files")
+    stream = upload_stream.uploads_stream(spark, folder, pattern, recursive=recursive)
     upload_stream.start_upload_stream(
         stream, _tables(spark, data_dir), f"{root}/store", f"{root}/checkpoint"
     ).awaitTermination()
