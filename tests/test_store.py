@@ -208,3 +208,33 @@ def test_reports_from_the_published_store(spark, sf001):
     with contextlib.redirect_stdout(out):
         store_reports.flow(s).explain("formatted")
     assert "PartitionFilters: [isnotnull(year" in out.getvalue()
+
+
+def test_migration_counts_on_odd_tables(spark, odd_dir):
+    counts = _counts(jobs.legacy_to_normalized_migration(spark, odd_dir, store_dir=_fresh("odd")))
+    assert counts["measurements"] == jobs.measurements_base(spark, odd_dir).count()
+    assert counts["entity_quarantine"] == jobs.entity_migration_quarantine(spark, odd_dir).count()
+    assert counts["station_links"] == jobs.station_links(spark, odd_dir).count()
+    readings = spark.read.parquet(f"{odd_dir}/meter_readings.parquet").count()
+    assert counts["measurements"] + counts["measurement_quarantine"] == readings
+
+
+def test_upload_replay_writes_what_responses_promise(spark, sf001):
+    root = _fresh("rep-up")
+    responses = {r.file_id: r for r in jobs.measurement_upload_ingest(spark, sf001, store_dir=root).collect()}
+    resolved = jobs.ingest_resolved(spark, sf001)
+    answered = [f for f, r in responses.items() if r.http_status == 200]
+    s = VersionedStore(spark, root)
+    base_schema = spark.read.parquet(f"{root}/batches/measurements").drop("batch").schema
+    base = s.read_batches("measurements", base_schema)
+    want_base = resolved.where(F.col("writes_base") & F.col("file_id").isin(answered)).count()
+    assert base.count() == want_base
+    assert base.select("id").distinct().count() == want_base
+    subtypes = 0
+    for name in ("withdrawals", "feed_ins", "productions"):
+        schema = spark.read.parquet(f"{root}/batches/{name}").drop("batch").schema
+        subtypes += s.read_batches(name, schema).count()
+    assert subtypes == resolved.where((F.col("status") == "ok") & F.col("file_id").isin(answered)).count()
+    for f, r in responses.items():
+        if r.http_status == 200 and r.mode in ("single", "bulk"):
+            assert r.rows_processed == resolved.where((F.col("file_id") == f) & (F.col("status") == "ok")).count()
