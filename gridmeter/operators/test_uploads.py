@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gridmeter.functions.csvtext import field, iso_time, last_position, py_float, raw_fields, split_csv
 from gridmeter.functions.joins import lookup_join
+from gridmeter.functions.lineage import materialize
 from gridmeter.functions.prefix import running_count
 from gridmeter.schemas import ENDPOINT_TEST, WRITE_MODES
 from gridmeter.sources.uploads import content_lines, file_headers
@@ -45,7 +46,9 @@ def test_records(files: DataFrame, lines: DataFrame, file_bound: int | None = No
         field(F.col("fields"), last_position(F.col("header_names"), "timi")).alias("timi_cell"),
         field(F.col("fields"), last_position(F.col("header_names"), "value")).alias("value_cell"),
     )
-    numbered = running_count(cells, ["file_id"], "line_no", "record_no")
+    # The running count reads its input twice (rows and per-bucket totals);
+    # the parsed cells are stored once instead of parsing the lines twice.
+    numbered = running_count(materialize(cells), ["file_id"], "line_no", "record_no")
     return numbered.select(
         "file_id",
         "record_no",
