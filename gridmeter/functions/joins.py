@@ -39,12 +39,15 @@ def lookup_join(
     return fact.join(maybe_broadcast(dim, row_bound), on=on, how=how)
 
 
-def shared_dimension(dim: DataFrame) -> DataFrame:
-    """Materialise a dimension used by several lookups of one job.
-
-    Column pruning gives each lookup a different plan, so Spark would build
-    the same dimension once per lookup.  A reliable checkpoint to the
-    session's checkpoint folder computes it once and cuts its lineage; when
-    no checkpoint folder is configured the lazy frame is returned.
+def shared_dimension(dim: DataFrame, row_bound: int | None = None) -> DataFrame:
+    """Materialise a dimension used by several lookups of one job, when it is large.
+
+    Column pruning gives each lookup a different plan, so Spark builds the
+    dimension once per lookup.  A dimension small enough to broadcast is
+    cheap to rebuild and is left lazy.  A larger one, which every lookup
+    would shuffle-join, is checkpointed to the session's checkpoint folder:
+    computed once, its lineage cut.
     """
+    if row_bound is not None and row_bound <= BROADCAST_MAX_ROWS:
+        return dim
     return materialize(dim)

@@ -70,7 +70,7 @@ def resolve_names(rows: DataFrame, units: DataFrame, users: DataFrame, directory
     the three lookups.  Adds ``plant_unit_id, plant_kind, sender_unit_id,
     sender_kind, sender_is_owner, customer_is_owner``.
     """
-    directory = shared_dimension(name_directory(units, users))
+    directory = shared_dimension(name_directory(units, users), directory_bound)
     plants = directory.where(F.col("station_id").isNotNull()).select(
         F.col("heiti").alias("eining_heiti"),
         F.col("station_id").alias("plant_unit_id"),

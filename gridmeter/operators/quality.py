@@ -152,7 +152,7 @@ def violations_fk(
     directory_bound: int | None = None,
 ) -> DataFrame:
     """Name references that point to nothing of the right kind."""
-    names = shared_dimension(legacy_name_directory(units, users))
+    names = shared_dimension(legacy_name_directory(units, users), directory_bound)
     plant = names.select(F.col("heiti").alias("eining_heiti"), F.col("is_plant").alias("p_plant"))
     sender = names.select(
         F.col("heiti").alias("sendandi_maelingar"),
