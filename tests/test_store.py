@@ -238,3 +238,26 @@ def test_upload_replay_writes_what_responses_promise(spark, sf001):
     for f, r in responses.items():
         if r.http_status == 200 and r.mode in ("single", "bulk"):
             assert r.rows_processed == resolved.where((F.col("file_id") == f) & (F.col("status") == "ok")).count()
+
+
+def test_incremental_migration_loads_only_new_readings(spark, sf001):
+    root = _fresh("grow")
+    early_dir = _fresh("early")
+    full = Tables(spark, sf001)
+    # The early table holds the readings that had arrived by the first run.
+    cut = full.readings.agg(F.expr("percentile_disc(0.6) WITHIN GROUP (ORDER BY id)")).first()[0]
+    for name in ("plant_units", "registered_users"):
+        full[name].write.parquet(f"{early_dir}/{name}.parquet")
+    full.readings.where(F.col("id") <= cut).write.parquet(f"{early_dir}/meter_readings.parquet")
+    early = Tables(spark, early_dir)
+    version = migration.run_entity_phase(spark, full, root)
+    first = _counts(migration.run_incremental_measurements(spark, early, root, version))
+    second = _counts(migration.run_incremental_measurements(spark, full, root, version))
+    assert first["measurements"] < second["measurements"]
+    assert second["measurements"] == jobs.measurements_base(spark, sf001).count()
+    assert second["measurement_quarantine"] == jobs.measurement_migration_status(spark, sf001).where("status = 'refused'").count()
+    s = VersionedStore(spark, root)
+    assert len(s.committed("_batches")) == 2
+    schema = spark.read.parquet(f"{root}/batches/measurements").drop("batch").schema
+    base = s.read_batches("measurements", schema)
+    assert base.select("id").distinct().count() == base.count()
