@@ -261,3 +261,31 @@ def test_incremental_migration_loads_only_new_readings(spark, sf001):
     schema = spark.read.parquet(f"{root}/batches/measurements").drop("batch").schema
     base = s.read_batches("measurements", schema)
     assert base.select("id").distinct().count() == base.count()
+
+
+def test_incremental_fast_path_and_late_small_ids(spark, sf001):
+    root = _fresh("late")
+    base_dir = _fresh("late-src")
+    full = Tables(spark, sf001)
+    ids = sorted(r.id for r in full.readings.select("id").collect())
+    cut = ids[len(ids) * 3 // 5]
+    late = ids[len(ids) // 5]
+    for name in ("plant_units", "registered_users"):
+        full[name].write.parquet(f"{base_dir}/{name}.parquet")
+    # First arrival: readings up to the cut, except one early id that turns up late.
+    full.readings.where((F.col("id") <= cut) & (F.col("id") != late)).write.parquet(f"{base_dir}/meter_readings.parquet")
+    version = migration.run_entity_phase(spark, full, root)
+    migration.run_incremental_measurements(spark, Tables(spark, base_dir), root, version)
+    store = VersionedStore(spark, root)
+    schemas = {
+        n: spark.read.parquet(f"{root}/batches/{n}").drop("batch").schema
+        for n in ("measurements", "measurement_quarantine")
+    }
+    # Same input again: the fast path finds nothing pending.
+    assert migration.pending_readings(store, Tables(spark, base_dir).readings, schemas).count() == 0
+    # The full table adds newer readings and the late small id; both must be found.
+    pending = migration.pending_readings(store, full.readings, schemas)
+    want = full.readings.where((F.col("id") > cut) | (F.col("id") == late)).count()
+    assert pending.count() == want
+    final = _counts(migration.run_incremental_measurements(spark, full, root, version))
+    assert final["measurements"] == jobs.measurements_base(spark, sf001).count()
