@@ -46,9 +46,14 @@ def _sink(store: VersionedStore, tables: Tables):
         name = f"{batch_id:012d}"
         if store.is_committed(name, "_batches"):
             return
-        done = store.read_batches("responses", RESPONSES).select("file_id")
-        files = batch.where(F.col("endpoint") == F.lit(ENDPOINT_MEASUREMENTS)).join(done, "file_id", "left_anti")
-        files = materialize_required(files)
+        requests = materialize_required(batch.where(F.col("endpoint") == F.lit(ENDPOINT_MEASUREMENTS)))
+        lo, hi = requests.agg(F.min("file_id"), F.max("file_id")).first()
+        if lo is None:
+            return
+        # Only answered files in this micro-batch's id range can repeat it;
+        # the range reaches the scan of the stored responses.
+        done = store.read_batches("responses", RESPONSES).where(F.col("file_id").between(lo, hi)).select("file_id")
+        files = materialize_required(requests.join(done, "file_id", "left_anti"))
         if files.isEmpty():
             return
         _, out = measurement_upload_tables(tables, files)
