@@ -200,7 +200,7 @@ def run_incremental_measurements(
     pending = pending_readings(store, t.readings, schemas)
     classified = materialize_required(measurements.classify_readings(pending, t.units, t.users, bound))
     if not classified.isEmpty():
-        done = len(store.committed("_batches"))
+        done = store.committed_count("_batches")
         tables = measurement_tables(classified, owners, owner_bound)
         tables["batch_stats"] = classified.agg(
             F.count(F.lit(1)).cast("long").alias("readings"), F.max("id").cast("long").alias("max_id")

@@ -113,10 +113,9 @@ def _latest(updates: DataFrame) -> DataFrame:
 def _with_snapshot(spark: SparkSession, store_root: str) -> DataFrame:
     store = VersionedStore(spark, store_root)
     updates = store.read_batches("flow_updates", UPDATES)
-    snapshots = store.committed("_snapshots")
-    if not snapshots:
+    upto = store.latest("_snapshots")
+    if upto is None:
         return updates
-    upto = snapshots[-1]
     snap = spark.read.parquet(f"{store.root}/snapshots/upto={upto}").select(*UPDATES.fieldNames())
     return snap.unionByName(updates.where(F.col("batch_id") > F.lit(int(upto))))
 
