@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gridmeter.functions.joins import maybe_broadcast
 from gridmeter.functions.lineage import materialize
+from gridmeter.operators import entities
 
 
 def link_chains(stations: DataFrame, links: DataFrame, row_bound: int | None = None) -> DataFrame:
@@ -66,3 +67,36 @@ def link_chains(stations: DataFrame, links: DataFrame, row_bound: int | None = N
         F.when(F.col("done"), F.col("hops")).cast("int").alias("hops"),
         (~F.col("done")).alias("in_cycle"),
     )
+
+
+def link_chains_sql(stations_sql: str, links_sql: str) -> str:
+    """DuckDB SQL stating what ``link_chains`` returns, walking links one hop at a time.
+
+    ``stations_sql`` and ``links_sql`` are statements returning the accepted
+    stations (``unit_id``) and their links (``unit_id, linked_unit_id``).
+    """
+    return f"""
+WITH RECURSIVE st AS ({stations_sql}),
+lk AS ({links_sql}),
+walk(start_id, cur, hops) AS (
+  SELECT unit_id, unit_id, 0 FROM st
+  UNION ALL
+  SELECT w.start_id, l.linked_unit_id, w.hops + 1
+  FROM walk w JOIN lk l ON l.unit_id = w.cur
+  WHERE w.hops < (SELECT count(*) FROM st)
+),
+ends AS (
+  SELECT w.start_id, w.cur, w.hops FROM walk w
+  WHERE w.cur NOT IN (SELECT unit_id FROM lk)
+)
+SELECT st.unit_id,
+       e.cur AS root_unit_id,
+       CAST(e.hops AS INTEGER) AS hops,
+       e.cur IS NULL AS in_cycle
+FROM st LEFT JOIN ends e ON e.start_id = st.unit_id
+"""
+
+
+# DuckDB SQL of station_link_chains over the legacy tables: the chain walk
+# over the accepted stations and their links.
+STATION_LINK_CHAINS_SQL = link_chains_sql(entities.STATIONS_SQL, entities.STATION_LINKS_SQL)

@@ -123,3 +123,8 @@ def test_lateness_ignores_the_session_time_zone(spark):
         assert [(r.id, r.lateness_seconds) for r in out] == [(2, 25 * 3600)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_link_chains_match_sql(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        assert compare(jobs.station_link_chains(spark, d), d, graph.STATION_LINK_CHAINS_SQL) is None
