@@ -23,6 +23,7 @@ from gridmeter.session import configure
 
 
 def job_names() -> list[str]:
+    """Names of the runnable jobs."""
     return sorted(
         name
         for name, fn in vars(jobs).items()
@@ -40,6 +41,7 @@ def _value(text: str):
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
+    """Command-line arguments of a job run."""
     parser = argparse.ArgumentParser(prog="gridmeter", description="Run a metering job over a folder of tables.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("data_dir")
@@ -51,6 +53,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job and write or print its result; returns the exit status."""
     args = parse_args(sys.argv[1:] if argv is None else argv)
     params = {}
     for item in args.param:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 
 def has_checkpoint_folder(df: DataFrame) -> bool:
+    """Whether the session of ``df`` has a checkpoint folder."""
     return bool(df.sparkSession.sparkContext.getCheckpointDir())
 
 

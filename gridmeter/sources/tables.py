@@ -66,25 +66,31 @@ class Tables:
 
     @property
     def units(self) -> DataFrame:
+        """The legacy unit register (plants and substations)."""
         return self["plant_units"]
 
     @property
     def users(self) -> DataFrame:
+        """The legacy customer register."""
         return self["registered_users"]
 
     @property
     def readings(self) -> DataFrame:
+        """The legacy meter readings."""
         return self["meter_readings"]
 
     @property
     def upload_files(self) -> DataFrame:
+        """Upload requests."""
         return self["upload_files"]
 
     @property
     def upload_lines(self) -> DataFrame:
+        """Raw lines of the uploaded files."""
         return self["upload_lines"]
 
     def row_bound(self, name: str) -> int:
+        """Row count of a stored table, counted once (from Parquet footers)."""
         if name not in self._bounds:
             self._bounds[name] = self[name].count()
         return self._bounds[name]
