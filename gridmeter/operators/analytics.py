@@ -78,9 +78,9 @@ def approx_reading_quantiles(readings: DataFrame, accuracy: int = QUANTILE_ACCUR
     )
 
 
-# Robust z-score scale: the median absolute deviation of a normal sample
-# times this constant estimates its standard deviation.
-MAD_TO_SIGMA = 1.4826
+# Robust z-score scale: the interquartile range of a normal sample divided
+# by this constant estimates its standard deviation.
+IQR_TO_SIGMA = 1.349
 # A reading this many decades above its group's median is taken as written
 # in the wrong unit (Wh for kWh).
 SCALE_DECADES = 2.5
@@ -91,27 +91,29 @@ OUTLIER_Z = 6.0
 def reading_anomaly_scores(readings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Score every reading with a kWh value against its plant and type.
 
-    Per (plant, type): median and median absolute deviation (MAD) from
-    quantile sketches, in two aggregate passes.  Per reading:
-    ``robust_z = (kwh - median) / (1.4826 * MAD)`` (null when the MAD is 0),
+    Per (plant, type), one aggregate with a quantile sketch gives the
+    quartiles and median.  Per reading:
+    ``robust_z = (kwh - median) / (IQR / 1.349)`` (null when the IQR is 0),
     ``log10_ratio = log10(|kwh| / |median|)`` to catch mis-scaled meters,
     and a ``flag``: ``negative``, ``scaled`` (more than 2.5 decades above the
-    median), ``outlier`` (|robust_z| > 6) or ``normal``.  The group
-    statistics are one row per (plant, type); adaptive execution broadcasts
-    them when their measured size is small, else the join is a shuffle join
-    with skew splitting.
+    median), ``outlier`` (|robust_z| > 6) or ``normal``.  The statistics
+    have one row per (plant, type) and are joined back once; adaptive
+    execution broadcasts them when their measured size is small, else the
+    join is a shuffle join with skew splitting.
     """
     keys = ["eining_heiti", "tegund_maelingar"]
     r = readings.where(F.col("gildi_kwh").isNotNull()).select("id", *keys, "timi", "gildi_kwh")
-    med = r.groupBy(*keys).agg(
+    stats = r.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("group_readings"),
-        F.percentile_approx("gildi_kwh", 0.5, accuracy).alias("median_kwh"),
+        F.percentile_approx("gildi_kwh", [0.25, 0.5, 0.75], accuracy).alias("q"),
+    ).select(
+        *keys,
+        "group_readings",
+        F.col("q")[1].alias("median_kwh"),
+        (F.col("q")[2] - F.col("q")[0]).alias("iqr_kwh"),
     )
-    dev = r.join(med, keys).select(*keys, F.abs(F.col("gildi_kwh") - F.col("median_kwh")).alias("dev"))
-    mad = dev.groupBy(*keys).agg(F.percentile_approx("dev", 0.5, accuracy).alias("mad_kwh"))
-    stats = med.join(mad, keys)
     scored = r.join(stats, keys)
-    sigma = F.lit(MAD_TO_SIGMA) * F.col("mad_kwh")
+    sigma = F.col("iqr_kwh") / F.lit(IQR_TO_SIGMA)
     z = (F.col("gildi_kwh") - F.col("median_kwh")) / F.nullif(sigma, F.lit(0.0))
     ratio = F.when(
         (F.col("gildi_kwh") != 0) & (F.col("median_kwh") != 0),
@@ -130,7 +132,7 @@ def reading_anomaly_scores(readings: DataFrame, accuracy: int = QUANTILE_ACCURAC
         "gildi_kwh",
         "group_readings",
         "median_kwh",
-        "mad_kwh",
+        "iqr_kwh",
         z.alias("robust_z"),
         ratio.alias("log10_ratio"),
         flag.alias("flag"),
