@@ -81,9 +81,10 @@ def approx_reading_quantiles(readings: DataFrame, accuracy: int = QUANTILE_ACCUR
 # Robust z-score scale: the interquartile range of a normal sample divided
 # by this constant estimates its standard deviation.
 IQR_TO_SIGMA = 1.349
-# A reading this many decades above its group's median is taken as written
-# in the wrong unit (Wh for kWh).
-SCALE_DECADES = 2.5
+# A reading this many decades (about 63 times) above its group's median is
+# taken as written in the wrong unit (Wh for kWh): correct readings rarely
+# exceed 30 times the median, readings 1000 times too large sit near 1000.
+SCALE_DECADES = 1.8
 # Robust z-score above which a reading is an outlier.
 OUTLIER_Z = 6.0
 
@@ -95,7 +96,7 @@ def reading_anomaly_scores(readings: DataFrame, accuracy: int = QUANTILE_ACCURAC
     quartiles and median.  Per reading:
     ``robust_z = (kwh - median) / (IQR / 1.349)`` (null when the IQR is 0),
     ``log10_ratio = log10(|kwh| / |median|)`` to catch mis-scaled meters,
-    and a ``flag``: ``negative``, ``scaled`` (more than 2.5 decades above the
+    and a ``flag``: ``negative``, ``scaled`` (more than 1.8 decades above the
     median), ``outlier`` (|robust_z| > 6) or ``normal``.  The statistics
     have one row per (plant, type) and are joined back once; adaptive
     execution broadcasts them when their measured size is small, else the
