@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmeter.functions.lineage import materialize_required
-from gridmeter.plans.store import VersionedStore
+from gridmeter.plans.store import VersionedStore, new_batch_name
 from gridmeter.schemas import METER_READINGS
 
 KEYS = ["power_plant_source", "year", "month", "measurement_type"]
@@ -63,16 +63,13 @@ def flow_updates(readings: DataFrame) -> DataFrame:
     )
 
 
-def _batch_name(batch_id: int) -> str:
-    return f"{batch_id:012d}"
-
-
 def _sink(store: VersionedStore):
     def write(batch: DataFrame, batch_id: int) -> None:
-        name = _batch_name(batch_id)
-        if store.is_committed(name, "_batches"):
+        key = f"{batch_id:012d}"
+        if store.is_committed(key, "_batches"):
             return
-        store.append_batch(name, {"flow_updates": batch.withColumn("batch_id", F.lit(batch_id).cast("long"))})
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        store.append_batch(new_batch_name(batch_id), {"flow_updates": rows}, key=key)
 
     return write
 
@@ -113,11 +110,12 @@ def _latest(updates: DataFrame) -> DataFrame:
 def _with_snapshot(spark: SparkSession, store_root: str) -> DataFrame:
     store = VersionedStore(spark, store_root)
     updates = store.read_batches("flow_updates", UPDATES)
-    upto = store.latest("_snapshots")
-    if upto is None:
+    newest = store.latest("_snapshots")
+    if newest is None:
         return updates
-    snap = spark.read.parquet(f"{store.root}/snapshots/upto={upto}").select(*UPDATES.fieldNames())
-    return snap.unionByName(updates.where(F.col("batch_id") > F.lit(int(upto))))
+    upto = int(newest.split("-")[0])
+    snap = spark.read.parquet(f"{store.root}/snapshots/upto={newest}").select(*UPDATES.fieldNames())
+    return snap.unionByName(updates.where(F.col("batch_id") > F.lit(upto)))
 
 
 def flow_result(spark: SparkSession, store_root: str) -> DataFrame:
@@ -142,9 +140,10 @@ def compact_flow(spark: SparkSession, store_root: str) -> str | None:
     top = current.agg(F.max("batch_id")).first()[0]
     if top is None:
         return None
-    name = f"{int(top):012d}"
-    if store.is_committed(name, "_snapshots"):
-        return name
+    key = f"{int(top):012d}"
+    if store.is_committed(key, "_snapshots"):
+        return key
+    name = new_batch_name(int(top))
     current.select(*UPDATES.fieldNames()).write.mode("errorifexists").parquet(f"{store.root}/snapshots/upto={name}")
-    store.publish(name, folder="_snapshots")
-    return name
+    store.publish(name, folder="_snapshots", key=key)
+    return key

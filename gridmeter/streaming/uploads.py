@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmeter.functions.lineage import materialize_required
-from gridmeter.plans.store import VersionedStore
+from gridmeter.plans.store import VersionedStore, new_batch_name
 from gridmeter.plans.uploads import measurement_upload_tables
 from gridmeter.schemas import ENDPOINT_MEASUREMENTS, UPLOAD_FILES
 from gridmeter.sources.tables import Tables
@@ -43,8 +43,8 @@ def uploads_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parq
 
 def _sink(store: VersionedStore, tables: Tables):
     def write(batch: DataFrame, batch_id: int) -> None:
-        name = f"{batch_id:012d}"
-        if store.is_committed(name, "_batches"):
+        key = f"{batch_id:012d}"
+        if store.is_committed(key, "_batches"):
             return
         requests = materialize_required(batch.where(F.col("endpoint") == F.lit(ENDPOINT_MEASUREMENTS)))
         lo, hi = requests.agg(F.min("file_id"), F.max("file_id")).first()
@@ -57,7 +57,7 @@ def _sink(store: VersionedStore, tables: Tables):
         if files.isEmpty():
             return
         _, out = measurement_upload_tables(tables, files)
-        store.append_batch(name, out)
+        store.append_batch(new_batch_name(batch_id), out, key=key)
 
     return write
 

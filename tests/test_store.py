@@ -73,10 +73,10 @@ def test_incremental_migration_resumes_after_a_stop(spark, sf001, monkeypatch):
     version = migration.run_entity_phase(spark, t, root)
     real_publish = VersionedStore.publish
 
-    def stop_before_commit(self, name, folder="_commits"):
+    def stop_before_commit(self, name, folder="_commits", key=None):
         if folder == "_batches":
             raise RuntimeError("stopped")
-        return real_publish(self, name, folder)
+        return real_publish(self, name, folder, key)
 
     monkeypatch.setattr(VersionedStore, "publish", stop_before_commit)
     with pytest.raises(RuntimeError):
@@ -187,7 +187,7 @@ def test_store_markers_hide_unpublished_versions(spark):
     assert s.current() is None
     s.publish(v)
     assert s.current() == v and s.read("t").count() == 3
-    assert store.new_batch_name(3).startswith("000000003-")
+    assert store.new_batch_name(3).startswith("000000000003-")
 
 
 def test_reports_from_the_published_store(spark, sf001):
@@ -289,3 +289,29 @@ def test_incremental_fast_path_and_late_small_ids(spark, sf001):
     assert pending.count() == want
     final = _counts(migration.run_incremental_measurements(spark, full, root, version))
     assert final["measurements"] == jobs.measurements_base(spark, sf001).count()
+
+
+def test_streaming_flow_survives_a_crash_before_the_marker(spark, sf001, monkeypatch):
+    root = _fresh("crash")
+    landing = f"{root}/landing"
+    readings = spark.read.parquet(f"{sf001}/meter_readings.parquet")
+    _land(readings, landing, 3, "id")
+    real_publish = VersionedStore.publish
+    calls = {"n": 0}
+
+    def crash_once(self, version, folder="_commits", key=None):
+        if folder == "_batches":
+            calls["n"] += 1
+            if calls["n"] == 2:
+                raise RuntimeError("lost before the marker")
+        return real_publish(self, version, folder, key)
+
+    monkeypatch.setattr(VersionedStore, "publish", crash_once)
+    stream = flow_stream.readings_stream(spark, landing, "*.parquet", files_per_trigger=1, recursive=True)
+    with pytest.raises(Exception):
+        flow_stream.start_flow_stream(stream, f"{root}/result", f"{root}/ckpt").awaitTermination()
+    stream = flow_stream.readings_stream(spark, landing, "*.parquet", files_per_trigger=1, recursive=True)
+    flow_stream.start_flow_stream(stream, f"{root}/result", f"{root}/ckpt").awaitTermination()
+    got = sorted(tuple(r) for r in flow_stream.flow_result(spark, f"{root}/result").collect())
+    batch = sorted(tuple(r) for r in jobs.monthly_energy_flow(spark, sf001, "1900-01-01", "2100-01-01").collect())
+    assert rows_match(got, batch) is None
