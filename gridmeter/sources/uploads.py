@@ -86,3 +86,31 @@ def measurement_file_check(
         names.alias("header_names"),
         "header_line_no",
     )
+
+
+# DuckDB SQL stating what the measurement upload check returns, over views
+# named after the tables; tests compare the check with it.
+UPLOAD_FILE_CHECK_SQL = """
+WITH content AS (
+  SELECT file_id, line_no, regexp_replace(line, '\\r$', '') AS text
+  FROM upload_lines
+  WHERE regexp_replace(line, '\\r$', '') <> ''
+),
+heads AS (
+  SELECT file_id, arg_min(text, line_no) AS header, count(*) - 1 AS records
+  FROM content GROUP BY file_id
+)
+SELECT f.file_id,
+       CASE WHEN f.mode NOT IN ('single', 'bulk', 'fallback') THEN 'bad_mode'
+            WHEN NOT ends_with(lower(f.file_name), '.csv') THEN 'bad_extension'
+            WHEN h.header IS NULL
+              OR list_sort(string_split(h.header, ',')) NOT IN (
+                   ['eining_heiti', 'gildi_kwh', 'notandi_heiti', 'sendandi_maelingar', 'tegund_maelingar', 'timi'],
+                   ['eining_heiti', 'gildi_kwh', 'sendandi_maelingar', 'tegund_maelingar', 'timi'])
+              THEN 'bad_header'
+            ELSE 'accepted'
+       END AS verdict,
+       CAST(coalesce(h.records, 0) AS BIGINT) AS records
+FROM upload_files f LEFT JOIN heads h ON h.file_id = f.file_id
+WHERE f.endpoint = 'insert_measurements'
+"""

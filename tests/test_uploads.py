@@ -186,3 +186,11 @@ def test_impossible_times_are_refused(spark, cell):
 
     row = spark.range(1).select(csvtext.strict_time(F.lit(cell)).alias("a"), csvtext.iso_time(F.lit(cell)).alias("b")).first()
     assert row.a is None and row.b is None
+
+
+def test_file_check_matches_sql(spark, sf001, odd_dir):
+    from gridmeter.sources.uploads import UPLOAD_FILE_CHECK_SQL
+    from tests.oracle import compare
+
+    for d in (sf001, odd_dir):
+        assert compare(jobs.upload_file_check(spark, d), d, UPLOAD_FILE_CHECK_SQL) is None
