@@ -325,7 +325,7 @@ def substation_monthly_flow(classified: DataFrame) -> DataFrame:
 
 # DuckDB SQL stating what the measurement-phase jobs return, over views
 # named after the tables; tests compare the jobs with it.
-_CLASSIFIED_CTE = """
+NAME_DIRECTORY_CTE = """
 owner_names AS (
   SELECT DISTINCT eigandi AS heiti
   FROM (SELECT eigandi FROM plant_units UNION ALL SELECT eigandi FROM registered_users)
@@ -339,7 +339,9 @@ accepted AS (
     AND try(make_date(ar_uppsett, coalesce(nullif(manudir_uppsett, 0), 1), coalesce(nullif(dagur_uppsett, 0), 1))) IS NOT NULL
     AND x_hnit IS NOT NULL AND y_hnit IS NOT NULL
 ),
-station_names AS (SELECT heiti, min(id) AS sid, arg_min(tegund, id) AS skind FROM accepted GROUP BY heiti),
+station_names AS (SELECT heiti, min(id) AS sid, arg_min(tegund, id) AS skind FROM accepted GROUP BY heiti)"""
+
+_CLASSIFIED_CTE = NAME_DIRECTORY_CTE + """,
 typed AS (
   SELECT r.*, coalesce(trim(r.tegund_maelingar, E' \\t\\r\\n'), '') AS kind,
          p.sid AS plant_id, p.skind AS plant_kind, s.sid AS sender_id, s.skind AS sender_kind,

@@ -194,3 +194,23 @@ def test_file_check_matches_sql(spark, sf001, odd_dir):
 
     for d in (sf001, odd_dir):
         assert compare(jobs.upload_file_check(spark, d), d, UPLOAD_FILE_CHECK_SQL) is None
+
+
+@pytest.mark.parametrize(
+    "name,sql_name",
+    [
+        ("csv_measurements", "CSV_MEASUREMENTS_SQL"),
+        ("ingest_resolved", "INGEST_RESOLVED_SQL"),
+        ("ingest_summary_single", "INGEST_SUMMARY_SINGLE_SQL"),
+        ("ingest_summary_bulk", "INGEST_SUMMARY_BULK_SQL"),
+        ("ingest_summary_fallback", "INGEST_SUMMARY_FALLBACK_SQL"),
+        ("upload_responses", "MEASUREMENT_UPLOAD_RESPONSES_SQL"),
+        ("ingest_quarantine", "INGEST_QUARANTINE_SQL"),
+    ],
+)
+def test_ingest_matches_sql(spark, sf001, odd_dir, name, sql_name):
+    from gridmeter.operators import ingest
+    from tests.oracle import compare
+
+    for d in (sf001, odd_dir):
+        assert compare(getattr(jobs, name)(spark, d), d, getattr(ingest, sql_name)) is None, name
