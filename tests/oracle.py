@@ -37,7 +37,16 @@ def _close(a, b, rel=1e-9, abs_=1e-6) -> bool:
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else (repr(x) if not isinstance(x, (int, float, str)) else x)) for x in row)
+    def tag(x):
+        if x is None:
+            return (0, 0)
+        if isinstance(x, (int, float)):
+            return (1, x)
+        if isinstance(x, str):
+            return (2, x)
+        return (3, repr(x))
+
+    return tuple(tag(x) for x in row)
 
 
 def rows_match(spark_rows, duck_rows, ordered: bool = False):

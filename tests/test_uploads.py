@@ -214,3 +214,19 @@ def test_ingest_matches_sql(spark, sf001, odd_dir, name, sql_name):
 
     for d in (sf001, odd_dir):
         assert compare(getattr(jobs, name)(spark, d), d, getattr(ingest, sql_name)) is None, name
+
+
+@pytest.mark.parametrize(
+    "name,sql_name",
+    [
+        ("csv_test_measurements", "CSV_TEST_MEASUREMENTS_SQL"),
+        ("test_measurement_responses", "TEST_MEASUREMENT_RESPONSES_SQL"),
+        ("test_measurement_load", "TEST_MEASUREMENT_LOAD_SQL"),
+    ],
+)
+def test_test_uploads_match_sql(spark, sf001, odd_dir, name, sql_name):
+    from gridmeter.operators import test_uploads
+    from tests.oracle import compare
+
+    for d in (sf001, odd_dir):
+        assert compare(getattr(jobs, name)(spark, d), d, getattr(test_uploads, sql_name)) is None, name
