@@ -217,3 +217,38 @@ def run_entity_phase(spark: SparkSession, t: Tables, store_root: str) -> str:
     write_entities(store, version, t)
     store.publish(version)
     return version
+
+
+def _count_sql(target: str, sql: str, where: str = "") -> str:
+    return f"SELECT '{target}' AS target, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) t {where}"
+
+
+# DuckDB SQL stating the row count per target of a complete migration, built
+# from the statements of the single tables.
+MIGRATION_COUNTS_SQL = "\nUNION ALL\n".join(
+    [
+        _count_sql("owners", entities.OWNER_NAMES_SQL),
+        _count_sql("stations", entities.STATIONS_SQL),
+        _count_sql("power_plants", entities.POWER_PLANTS_SQL),
+        _count_sql("substations", entities.SUBSTATIONS_SQL),
+        _count_sql("station_links", entities.STATION_LINKS_SQL),
+        _count_sql("customers", entities.CUSTOMERS_SQL),
+        _count_sql("measurements", measurements.MEASUREMENTS_BASE_SQL),
+        _count_sql("withdrawals", measurements.WITHDRAWALS_SQL),
+        _count_sql("feed_ins", measurements.FEED_INS_SQL),
+        _count_sql("productions", measurements.PRODUCTIONS_SQL),
+        _count_sql("entity_quarantine", entities.ENTITY_MIGRATION_QUARANTINE_SQL),
+        _count_sql("measurement_quarantine", measurements.MEASUREMENT_MIGRATION_STATUS_SQL, "WHERE status = 'refused'"),
+    ]
+)
+
+# The measurement targets of an incremental migration that has loaded everything.
+INCREMENTAL_COUNTS_SQL = "\nUNION ALL\n".join(
+    [
+        _count_sql("measurements", measurements.MEASUREMENTS_BASE_SQL),
+        _count_sql("withdrawals", measurements.WITHDRAWALS_SQL),
+        _count_sql("feed_ins", measurements.FEED_INS_SQL),
+        _count_sql("productions", measurements.PRODUCTIONS_SQL),
+        _count_sql("measurement_quarantine", measurements.MEASUREMENT_MIGRATION_STATUS_SQL, "WHERE status = 'refused'"),
+    ]
+)

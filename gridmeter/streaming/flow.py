@@ -147,3 +147,17 @@ def compact_flow(spark: SparkSession, store_root: str) -> str | None:
     current.select(*UPDATES.fieldNames()).write.mode("errorifexists").parquet(f"{store.root}/snapshots/upto={name}")
     store.publish(name, folder="_snapshots", key=key)
     return key
+
+
+# DuckDB SQL stating the flow once every reading has arrived, over a view
+# named after the table.
+STREAMING_FLOW_SQL = """
+SELECT eining_heiti AS power_plant_source,
+       CAST(EXTRACT(year FROM timi) AS INTEGER) AS year,
+       CAST(EXTRACT(month FROM timi) AS INTEGER) AS month,
+       tegund_maelingar AS measurement_type,
+       CAST(SUM(gildi_kwh) AS DOUBLE) AS total_kwh
+FROM meter_readings
+WHERE timi IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
