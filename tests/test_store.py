@@ -315,3 +315,16 @@ def test_streaming_flow_survives_a_crash_before_the_marker(spark, sf001, monkeyp
     got = sorted(tuple(r) for r in flow_stream.flow_result(spark, f"{root}/result").collect())
     batch = sorted(tuple(r) for r in jobs.monthly_energy_flow(spark, sf001, "1900-01-01", "2100-01-01").collect())
     assert rows_match(got, batch) is None
+
+
+def test_compaction_is_idempotent(spark, sf0001):
+    root = _fresh("compact")
+    stream = flow_stream.readings_stream(spark, sf0001, "meter_readings*.parquet")
+    flow_stream.start_flow_stream(stream, f"{root}/result", f"{root}/ckpt").awaitTermination()
+    before = sorted(tuple(r) for r in flow_stream.flow_result(spark, f"{root}/result").collect())
+    first = flow_stream.compact_flow(spark, f"{root}/result")
+    second = flow_stream.compact_flow(spark, f"{root}/result")
+    assert first == second
+    assert VersionedStore(spark, f"{root}/result").committed_count("_snapshots") == 1
+    after = sorted(tuple(r) for r in flow_stream.flow_result(spark, f"{root}/result").collect())
+    assert rows_match(after, before) is None
