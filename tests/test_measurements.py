@@ -77,3 +77,18 @@ def test_reconciliation_lists_only_differences(spark, sf001):
         or abs((r.legacy_r2 or 0) - (r.normalized_r2 or 0)) > 1e-9
         for r in ratios
     )
+
+
+@pytest.mark.parametrize(
+    "name,sql_name",
+    [
+        ("flow_reconciliation", "FLOW_RECONCILIATION_SQL"),
+        ("usage_reconciliation", "USAGE_RECONCILIATION_SQL"),
+        ("loss_ratio_reconciliation", "LOSS_RATIO_RECONCILIATION_SQL"),
+    ],
+)
+def test_reconciliation_matches_sql(spark, sf001, odd_dir, name, sql_name):
+    from gridmeter.operators import reconcile
+
+    for d in (sf001, odd_dir):
+        assert compare(getattr(jobs, name)(spark, d), d, getattr(reconcile, sql_name)) is None, name
