@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmeter.llm.staging import staged, stored, with_row_key
+from gridmeter.llm.staging import small, staged, stored, with_row_key
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: From 256 characters on, a chunk ends at a rare pair of letters around a space, or after 4,096.
@@ -68,5 +68,5 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with their columns."""
     docs = stored(docs)
-    dropped = staged(exact_duplicates(docs, id_col, text_col).where("NOT kept").select("key"), "dropped")
-    return with_row_key(docs, "_key").join(dropped, F.col("_key") == dropped["key"], "left_anti").select(docs.columns)
+    dropped = staged(exact_duplicates(docs, id_col, text_col).where("NOT kept").select(F.col("key").alias("_dropped")), "dropped")
+    return with_row_key(docs, "_key").join(small(dropped), F.col("_key") == F.col("_dropped"), "left_anti").select(docs.columns)

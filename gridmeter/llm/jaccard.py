@@ -25,23 +25,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmeter.llm.components import components
-from gridmeter.llm.staging import staged, stored, with_row_key
+from gridmeter.llm.staging import small, staged, stored, with_row_key
 from gridmeter.llm.words import WordHashes, mixed, shingles
 
-#: Bits of the sketch that goes with each document, in 64-bit words.
+#: The sketch that goes with each document, in 64-bit words, and the most shingles it takes.
 SKETCH_WORDS = 16
+SKETCHED = 1024
 #: Bits of a block.
 BLOCK_BITS = 256
 
 
 def band_limits(similarity: Fraction) -> np.ndarray:
-    """First size of each band; similar sets lie in the same or in neighbouring bands."""
+    """First size of each band; a set's partners lie in its band or the lower part of the next."""
     limits = [1]
     while limits[-1] < 1 << 40:
-        limits.append(int(limits[-1] / similarity) + 1)
+        limits.append(int((int(limits[-1] / similarity) + 1) / similarity) + 1)
     return np.array(limits)
 
 
+def spare_blocks(needed: int, size: int) -> int:
+    """How many blocks to add so that all with under two bits can be left out, as a rule."""
+    for tenths in range(1, 9):
+        spare = needed * tenths // 10 + 1
+        filled = 0.8 * size / (needed + spare)
+        if (needed + spare) * (1 + filled) * np.exp(-filled) <= spare:
+            break
+    return spare
+
+
 def block_keys(found: np.ndarray, band: int, largest: int, similarity: Fraction) -> np.ndarray:
     """Keys of the sketch blocks that sets up to size ``largest`` and their partners are joined on.
 
@@ -52,7 +63,7 @@ def block_keys(found: np.ndarray, band: int, largest: int, similarity: Fraction)
     apart = int(largest * (1 - similarity) / similarity)
     if apart == 0:
         return found[:0]  # only equal sets are similar
-    spare = -(-(apart + 1) // 5)
+    spare = spare_blocks(apart + 1, largest)
     blocks = apart + 1 + spare
     salt = np.uint64(band * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
     at = (mixed(found ^ salt) >> np.uint64(32)) * np.uint64(blocks * BLOCK_BITS) >> np.uint64(32)
@@ -68,42 +79,56 @@ def block_keys(found: np.ndarray, band: int, largest: int, similarity: Fraction)
     return np.r_[keys, mixed(~(empty + salt))]
 
 
+def share_sketched(largest: int) -> int:
+    """Sets of a band up to this size sketch one in so many of their shingles."""
+    return 1 << max(0, int(largest - 1).bit_length() - SKETCHED.bit_length() + 1)
+
+
 def sketched(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """Per row of ``docs`` (columns key, doc_id and text): set size, node, sketch and block keys."""
+    """Per row of ``docs`` (columns key, doc_id and text): set size, node and, per band, sketch and block keys."""
     limits = band_limits(similarity)
+    numbers = pa.list_(pa.int64())
+    side = pa.struct([("band", pa.int32()), ("sketch", numbers), ("blocks", numbers)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            size, node, sketch, blocks = [], [], [], []
+            size, node, sides = [], [], []
             for text in batch.column(2):
                 found = shingles(hashes.of((text.as_py() or "").encode().lower().split()), words)
                 size.append(len(found))
                 node.append(int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True))
-                bits = np.bincount(found % np.uint64(64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
-                sketch.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
                 band = int(np.searchsorted(limits, len(found), "right")) - 1
-                keys = [
-                    block_keys(found, b, int(limits[b + 1]) - 1, similarity) for b in (band - 1, band) if b >= 0
-                ]
-                blocks.append(np.concatenate([found[:0], *keys]).view(np.int64))
+                sides.append([])
+                for b in (band - 1, band):
+                    if b >= 0 and len(found) * similarity < limits[b + 1]:
+                        largest = int(limits[b + 1]) - 1
+                        part = found[found >> np.uint64(10) & np.uint64(share_sketched(largest) - 1) == 0]
+                        bits = np.bincount(part % np.uint64(64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+                        sides[-1].append({
+                            "band": b,
+                            "sketch": np.packbits(bits.astype(np.uint8)).view(np.int64),
+                            "blocks": block_keys(found, b, largest, similarity).view(np.int64),
+                        })
             yield pa.RecordBatch.from_arrays(
                 [
                     *batch.columns[:2],
                     pa.array(size, pa.int64()),
                     pa.array(node, pa.int64()),
-                    pa.array(sketch, pa.list_(pa.int64())),
-                    pa.array(blocks, pa.list_(pa.int64())),
+                    pa.array(sides, pa.list_(side)),
                 ],
-                names=["key", "doc_id", "n", "node", "sketch", "blocks"],
+                names=["key", "doc_id", "n", "node", "sides"],
             )
 
     schema = "key struct<file: bigint, row: bigint>, doc_id bigint, n bigint, node bigint"
-    return docs.mapInArrow(run, f"{schema}, sketch array<bigint>, blocks array<bigint>")
+    return docs.mapInArrow(run, f"{schema}, sides array<struct<band: int, sketch: array<bigint>, blocks: array<bigint>>>")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """The pairs (columns a and b) whose sets are similar, computed from the texts."""
+    """The pairs (columns a and b) whose sets are similar, computed from the texts.
+
+    Shingles are compared by 32 bits of their hashes.
+    """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "key"), "node")
     wanted = staged(wanted, "wanted")
 
@@ -111,17 +136,17 @@ def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, si
         hashes = WordHashes()
         for batch in batches:
             found = [shingles(hashes.of((t.as_py() or "").encode().lower().split()), words) for t in batch.column(1)]
-            found = pa.array([f.tobytes() for f in found], pa.binary())
+            found = pa.array([np.unique(f.astype(np.uint32)).tobytes() for f in found], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["node", "found"])
 
-    found = docs.join(wanted, "key").select("node", "text").mapInArrow(sets, "node bigint, found binary")
+    found = docs.join(small(wanted), "key").select("node", "text").mapInArrow(sets, "node bigint, found binary")
     found = staged(found, "sets")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
+                a, b = np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(both * similarity.denominator >= similarity.numerator * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -157,33 +182,56 @@ def near_duplicates(
     nodes = rows.where("n > 0").join(copies, "key", "left_anti")
 
     # Rows of blocks that at least two nodes share.
-    buckets = nodes.select(F.explode("blocks").alias("block"), "node")
+    sides = nodes.select("node", "n", F.inline("sides"))
     in_block = Window.partitionBy("block")
-    buckets = buckets.select("block", "node", F.count("*").over(in_block).alias("size"), F.min("node").over(in_block).alias("a"))
-    buckets = staged(buckets.where("size > 1").select("block", "a", F.col("node").alias("b")), "buckets")
-    nodes = staged(nodes.select("node", "key", "n", "sketch"), "nodes")
-
-    ratio = float((1 - similarity) / (1 + similarity))
-    distance = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)")
-    close = distance <= (F.col("n_a") + F.col("n_b")) * ratio + 1e-6
-    end = {x: nodes.select(*[F.col(c).alias(d) for c, d in (("node", x), ("n", f"n_{x}"), ("sketch", f"sketch_{x}"))]) for x in "ab"}
-    first = buckets.where("a <> b").select("a", "b").distinct()
-    first = staged(first.join(end["a"], "a").join(end["b"], "b").where(close).select("a", "b"), "pairs")
+    buckets = sides.select(F.explode("blocks").alias("block"), "band", "node")
+    buckets = buckets.select("*", F.count("*").over(in_block).alias("size"), F.min("node").over(in_block).alias("first"))
+    buckets = staged(buckets.where("size > 1").drop("size"), "buckets")
+    sides = sides.select("band", "node", "n", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)])
+    sides, nodes = staged(sides, "sides"), staged(nodes.select("node", "key"), "nodes")
+
+    # Sketched shingles in which similar sets differ: all of them lie below the
+    # bound; a share of them does but for six standard deviations.
+    limits = band_limits(similarity)
+    shares = F.array(*[F.lit(share_sketched(int(x) - 1)) for x in limits[1:]])
+    most = (F.col("a.n") + F.col("b.n")) * float((1 - similarity) / (1 + similarity)) / shares[F.col("a.band")]
+    most = most + F.when(shares[F.col("a.band")] > 1, 6 * F.sqrt(most) + 6).otherwise(1e-6)
+    distance = sum((F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    close = distance <= most
+
+    def one_each(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+
+    # Each node with the smallest one that it shares a block with.
+    first = buckets.where("first <> node").select("band", "first", "node").distinct().alias("pair")
+    for x, column in (("a", "first"), ("b", "node")):
+        same = (F.col(f"{x}.band") == F.col("pair.band")) & (F.col(f"{x}.node") == F.col(f"pair.{column}"))
+        first = first.join(sides.alias(x), same)
+    first = first.where(close).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    first = staged(one_each(first), "pairs")
     links = verified(first, keyed, nodes, words, similarity)
-
-    # What is left: nodes of a block in different components.
     roots = components(links)
-    member = buckets.select("block", F.col("b").alias("node")).join(roots, "node", "left")
+
+    # What is left: close nodes of a block in different components.
+    member = buckets.drop("first").join(roots, "node", "left")
     member = member.withColumn("root", F.coalesce("root", "node"))
-    open_blocks = member.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
-    member = member.join(open_blocks.where("low <> high AND size > 2").select("block"), "block")
-    member = staged(member.join(nodes.select("node", "n", "sketch"), "node"), "members")
-    side = {x: member.select("block", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "sketch")]) for x in "ab"}
-    more = side["a"].join(side["b"], (side["a"]["block"] == side["b"]["block"]) & F.expr("root_a < root_b") & close)
-    more = more.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
-    more = staged(more.join(first, ["a", "b"], "left_anti"), "pairs")
-    if not more.isEmpty():
-        roots = components(links.unionByName(verified(more, keyed, nodes, words, similarity)))
+    open_blocks = member.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    member = member.join(open_blocks.where("low <> high").select("block"), "block")
+    member = staged(member.join(sides, ["band", "node"]), "members")
+    apart = (F.col("a.block") == F.col("b.block")) & (F.col("a.root") < F.col("b.root"))
+    left = member.alias("a").join(member.alias("b"), apart & close)
+    left = left.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+    left = staged(left.join(first, ["a", "b"], "left_anti"), "pairs")
+    for choose in (one_each, lambda pairs: pairs):
+        if left.isEmpty():
+            break
+        tried = staged(choose(left), "pairs")
+        links = links.unionByName(verified(tried, keyed, nodes, words, similarity))
+        roots = components(links)
+        for x in "ab":
+            left = left.join(roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")), x, "left")
+        apart = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
+        left = staged(left.where(apart).select("a", "b").join(tried, ["a", "b"], "left_anti"), "pairs")
 
     labelled = rows.select("key", "doc_id", "n", "node").join(roots, "node", "left")
     labelled = labelled.select("key", "doc_id", "n", F.coalesce("root", "node").alias("root"))
@@ -202,5 +250,5 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` that stay, with their columns: one of each group."""
     docs = stored(docs)
-    dropped = staged(near_duplicates(docs, **settings).where("NOT kept").select("key"), "dropped")
-    return with_row_key(docs, "_key").join(dropped, F.col("_key") == dropped["key"], "left_anti").select(docs.columns)
+    dropped = staged(near_duplicates(docs, **settings).where("NOT kept").select(F.col("key").alias("_dropped")), "dropped")
+    return with_row_key(docs, "_key").join(small(dropped), F.col("_key") == F.col("_dropped"), "left_anti").select(docs.columns)

@@ -37,6 +37,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows of a few numbers each that may go to every executor: some tens of MB.
+BROADCAST_ROWS = 500_000
+
+
+def small(df: DataFrame) -> DataFrame:
+    """``df``, a stored table of a few numbers a row, marked for broadcast if its row count allows."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` itself if it reads files without further steps, else a staged copy."""
     try:
