@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmeter.llm import bpe, decontaminate, exact, jaccard, language, token_files
+from gridmeter.llm import bpe, decontaminate, exact, html_text, jaccard, language, substrings, token_files
 from gridmeter.llm.staging import shared_folder
 
 
@@ -58,6 +58,17 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs, model).drop("text")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_main_text(table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages of 35 words that occur elsewhere, as counts and a digest."""
+    found = substrings.remove_repeated_passages(table(spark, data_dir, "documents"), window=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
