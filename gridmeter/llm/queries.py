@@ -10,10 +10,10 @@ import os
 import uuid
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmeter.llm import bpe, decontaminate, exact, html_text, jaccard, language, substrings, token_files
+from gridmeter.llm import bpe, decontaminate, exact, html_text, jaccard, language, likelihood, pii, substrings, token_files
 from gridmeter.llm.staging import shared_folder
 
 
@@ -58,6 +58,23 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs, model).drop("text")
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document's words are in their surroundings."""
+    return likelihood.score_documents(table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, digest and places of the personal data in every document."""
+    found = pii.personal_data(table(spark, data_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        number = pii.KINDS.index(kind)
+        return F.size(F.filter("base", lambda s: s["kind"] == number)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.sha2(pii.as_text(F.col("base")), 256)
+    return found.select("doc_id", *map(count, pii.KINDS), base.alias("base_sha256"), pii.as_text(F.col("spans")).alias("spans"))
+
+
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_main_text(table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
