@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 # One CSV field and its closing comma: a double-quoted field (doubled quotes
 # inside) or a run of non-commas.  The line gets a trailing comma appended,
-# so every field, empty ones included, is one non-empty match.
-_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+# so every field, empty ones included, is one non-empty match.  Possessive
+# quantifiers keep the matcher's stack flat, however long a cell is; a quoted
+# field must be closed right before its comma, else the cell counts as plain.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
 def strip_cr(column) -> Column:
@@ -83,7 +85,7 @@ def _wall_clock(cell: Column, pattern: str) -> Column:
 
 # Measurement uploads: a date, optionally with a space or 'T' and HH:MM, with
 # optional seconds and fraction; nothing else.
-STRICT_TIME = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?$"
+STRICT_TIME = r"^(?!0000)(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?$"
 # Measurement uploads: optional sign, digits, optional point and fraction,
 # optional exponent.
 STRICT_DECIMAL = r"^[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?$"
@@ -106,7 +108,7 @@ def strict_decimal(cell: Column) -> Column:
 # fraction (point or comma), in extended or compact form, optional offset or
 # 'Z' (dropped: the written clock time is kept).
 ISO_DATE_TIME = (
-    r"^(\d{4})-(\d{2})-(\d{2})"
+    r"^(?!0000)(?=\d{4}-\d{2}-\d{2}|\d{8})(\d{4})-?(\d{2})-?(\d{2})"
     r"(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?"
     r"(?:Z|[+-]\d{2}(?::?\d{2}(?::?\d{2}(?:[.,]\d+)?)?)?)?)?$"
 )

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from gridmeter.functions.prefix import running_max_before
 from gridmeter.schemas import WITHDRAWAL
 
-# Relative standard deviation of the HyperLogLog++ distinct counts: about a
-# 1% standard error, so 5% is five standard errors.
-DISTINCT_RSD = 0.01
+# Registers of the distinct-count sketch, as a power of two: a standard error under 2%.
+SKETCH_BITS = 12
 # Rank accuracy of the quantile sketch: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -47,8 +46,12 @@ def late_readings(readings: DataFrame, max_delay=dt.timedelta(hours=24)) -> Data
     )
 
 
-def approx_customers_per_plant_month(readings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct withdrawal customers per plant and month (HyperLogLog++)."""
+def approx_customers_per_plant_month(readings: DataFrame) -> DataFrame:
+    """Estimated distinct withdrawal customers per plant and month.
+
+    The sketch stays small for small groups.  Names are hashed first, since it
+    would ignore an empty one.
+    """
     w = readings.where(
         (F.col("tegund_maelingar") == F.lit(WITHDRAWAL))
         & F.col("notandi_heiti").isNotNull()
@@ -58,7 +61,7 @@ def approx_customers_per_plant_month(readings: DataFrame, rsd: float = DISTINCT_
         F.col("eining_heiti").alias("power_plant_source"),
         F.year("timi").cast("int").alias("year"),
         F.month("timi").cast("int").alias("month"),
-    ).agg(F.approx_count_distinct("notandi_heiti", rsd).cast("double").alias("customers"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("notandi_heiti"), SKETCH_BITS)).cast("double").alias("customers"))
 
 
 def approx_reading_quantiles(readings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

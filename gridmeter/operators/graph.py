@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmeter.functions.joins import maybe_broadcast
-from gridmeter.functions.lineage import materialize
+from gridmeter.functions.lineage import materialize_required
 from gridmeter.operators import entities
 
 
@@ -39,7 +39,7 @@ def link_chains(stations: DataFrame, links: DataFrame, row_bound: int | None = N
             F.col("linked_unit_id").isNull().alias("done"),
         )
     )
-    state = materialize(state)
+    state = materialize_required(state)
     n = state.count()
     rounds = max(1, math.ceil(math.log2(max(n, 2))) + 1)
     for _ in range(rounds):
@@ -60,7 +60,7 @@ def link_chains(stations: DataFrame, links: DataFrame, row_bound: int | None = N
             F.when(moving, F.col("hops") + F.col("v_hops")).otherwise(F.col("hops")).alias("hops"),
             F.when(moving, F.col("v_done")).otherwise(F.col("done")).alias("done"),
         )
-        state = materialize(state)
+        state = materialize_required(state)
     return state.select(
         "unit_id",
         F.when(F.col("done"), F.col("ptr")).alias("root_unit_id"),

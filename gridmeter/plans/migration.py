@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridmeter.functions.joins import lookup_join
 from gridmeter.functions.lineage import materialize_required
@@ -144,29 +143,8 @@ def run_migration(spark: SparkSession, t: Tables, store_root: str, strict: bool
 INCREMENTAL_TARGETS = ("measurements", "withdrawals", "feed_ins", "productions", "measurement_quarantine")
 
 
-BATCH_STATS = T.StructType([T.StructField("readings", T.LongType()), T.StructField("max_id", T.LongType())])
-
-
 def pending_readings(store: VersionedStore, readings: DataFrame, schemas: dict) -> DataFrame:
-    """Readings no committed batch has published yet.
-
-    Each committed batch records how many readings it published and their
-    highest id.  When the readings with an id up to that highest id number
-    exactly the published count, they are all published (ids are unique and
-    a published reading stays in the source table), so the pending
-    readings are those above it: a filter that reaches the Parquet scan,
-    checked by a count over the id column alone.  Otherwise, for example
-    after a late reading with a small id, the pending set is an anti join
-    with every published id.
-    """
-    stats = store.read_batches("batch_stats", BATCH_STATS).agg(
-        F.sum("readings").alias("published"), F.max("max_id").alias("top")
-    ).first()
-    if stats is None or not stats["published"]:
-        return readings
-    published, top = int(stats["published"]), int(stats["top"])
-    if readings.where(F.col("id") <= F.lit(top)).count() == published:
-        return readings.where(F.col("id") > F.lit(top))
+    """Readings no committed batch has published yet: those whose id is in no published table."""
     return readings.join(_published_ids(store, schemas), "id", "left_anti")
 
 
@@ -202,9 +180,6 @@ def run_incremental_measurements(
     if not classified.isEmpty():
         done = store.committed_count("_batches")
         tables = measurement_tables(classified, owners, owner_bound)
-        tables["batch_stats"] = classified.agg(
-            F.count(F.lit(1)).cast("long").alias("readings"), F.max("id").cast("long").alias("max_id")
-        )
         store.append_batch(new_batch_name(done), tables)
     counts = [(name, store.read_batches(name, schemas[name]).count()) for name in INCREMENTAL_TARGETS]
     return counts_frame(spark, counts)

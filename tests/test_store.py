@@ -328,3 +328,20 @@ def test_compaction_is_idempotent(spark, sf0001):
     assert VersionedStore(spark, f"{root}/result").committed_count("_snapshots") == 1
     after = sorted(tuple(r) for r in flow_stream.flow_result(spark, f"{root}/result").collect())
     assert rows_match(after, before) is None
+
+
+def test_incremental_migration_loads_a_late_small_id(spark, sf0001):
+    """A reading that arrives late is loaded although another one has left the source."""
+    t, root = Tables(spark, sf0001), _fresh("late")
+    low, gone = (r.id for r in t.readings.select("id").orderBy("id").limit(2).collect())
+    folders = {}
+    for name, missing in (("before", low), ("after", gone)):
+        folders[name] = _fresh(name)
+        for table in ("plant_units", "registered_users"):
+            t[table].write.parquet(f"{folders[name]}/{table}.parquet")
+        t.readings.where(F.col("id") != missing).write.parquet(f"{folders[name]}/meter_readings.parquet")
+    version = migration.run_entity_phase(spark, t, root)
+    first = _counts(migration.run_incremental_measurements(spark, Tables(spark, folders["before"]), root, version))
+    second = _counts(migration.run_incremental_measurements(spark, Tables(spark, folders["after"]), root, version))
+    taken = ("measurements", "measurement_quarantine")
+    assert sum(second[x] for x in taken) == sum(first[x] for x in taken) + 1
