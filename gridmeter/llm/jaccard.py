@@ -33,50 +33,41 @@ SKETCH_WORDS = 16
 SKETCHED = 1024
 #: Bits of a block.
 BLOCK_BITS = 256
+#: Blocks beyond those that the pigeonhole needs, in percent of them.
+SPARE_PERCENT = 40
 
 
 def band_limits(similarity: Fraction) -> np.ndarray:
-    """First size of each band; a set's partners lie in its band or the lower part of the next."""
+    """First size of each band; a set's larger partners lie in its band or the next."""
     limits = [1]
     while limits[-1] < 1 << 40:
-        limits.append(int((int(limits[-1] / similarity) + 1) / similarity) + 1)
+        limits.append(max(limits[-1] + 1, int((limits[-1] - 1) / similarity) + 1))
     return np.array(limits)
 
 
-def spare_blocks(needed: int, size: int) -> int:
-    """How many blocks to add so that all with under two bits can be left out, as a rule."""
-    for tenths in range(1, 9):
-        spare = needed * tenths // 10 + 1
-        filled = 0.8 * size / (needed + spare)
-        if (needed + spare) * (1 + filled) * np.exp(-filled) <= spare:
-            break
-    return spare
-
-
 def block_keys(found: np.ndarray, band: int, largest: int, similarity: Fraction) -> np.ndarray:
     """Keys of the sketch blocks that sets up to size ``largest`` and their partners are joined on.
 
     With ``spare`` more blocks than the pigeonhole needs, similar sets agree on
-    more than ``spare`` blocks.  Blocks with under two bits tell little and are
-    left out unless there are more than ``spare`` of them.
+    more than ``spare`` blocks.  So each set can leave out the first ``spare``
+    of its blocks in an order that all sets share: those with the fewest bits,
+    which tell least and are the most frequent.
     """
     apart = int(largest * (1 - similarity) / similarity)
     if apart == 0:
         return found[:0]  # only equal sets are similar
-    spare = spare_blocks(apart + 1, largest)
+    spare = (apart + 1) * SPARE_PERCENT // 100 + 1
     blocks = apart + 1 + spare
     salt = np.uint64(band * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
     at = (mixed(found ^ salt) >> np.uint64(32)) * np.uint64(blocks * BLOCK_BITS) >> np.uint64(32)
     at, count = np.unique(at, return_counts=True)
     at = at[count % 2 == 1]
-    block = at // np.uint64(BLOCK_BITS)
-    start = np.flatnonzero(np.r_[True, block[1:] != block[:-1]]) if len(at) else np.zeros(0, int)
-    bits = np.diff(np.r_[start, len(at)])
-    keys = np.bitwise_xor.reduceat(mixed(at + salt), start) if len(at) else found[:0]
-    if blocks - (bits > 1).sum() <= spare:
-        return keys[bits > 1]
-    empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), block)
-    return np.r_[keys, mixed(~(empty + salt))]
+    bits = np.bincount((at // np.uint64(BLOCK_BITS)).astype(np.int64), minlength=blocks)
+    keys = mixed(~(np.arange(blocks, dtype=np.uint64) + salt))  # of blocks without bits
+    if len(at):
+        filled = bits > 0
+        keys[filled] = np.bitwise_xor.reduceat(mixed(at + salt), (np.cumsum(bits) - bits)[filled])
+    return keys[np.lexsort((keys, bits))[spare:]]
 
 
 def share_sketched(largest: int) -> int:
