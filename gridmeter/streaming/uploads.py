@@ -1,7 +1,7 @@
 """Incremental ingest of measurement uploads as a stream of upload requests.
 
-Upload requests arrive as a stream (each request's lines are already in the
-line table when it arrives).  Every micro-batch is replayed with the batch
+Upload requests arrive as a stream; each request's lines must be in the line
+table before it arrives, and may be added while the stream runs.  Every micro-batch is replayed with the batch
 upload logic and appended to the store as one committed batch: responses,
 base and subtype rows and quarantine become visible together.  A file is
 applied exactly once: a replayed micro-batch is recognised by its batch id,
@@ -11,26 +11,13 @@ and requests whose file id is already in a committed batch are skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmeter.functions.lineage import materialize_required
 from gridmeter.plans.store import VersionedStore, new_batch_name
-from gridmeter.plans.uploads import measurement_upload_tables
+from gridmeter.plans.uploads import RESPONSES, measurement_upload_tables, unanswered
 from gridmeter.schemas import ENDPOINT_MEASUREMENTS, UPLOAD_FILES
 from gridmeter.sources.tables import Tables
 
-RESPONSES = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("mode", T.StringType()),
-        T.StructField("http_status", T.IntegerType()),
-        T.StructField("rows_processed", T.LongType()),
-    ]
-)
-
-
 def uploads_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet", files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """Upload requests arriving as Parquet files in ``landing_dir``."""
     reader = spark.readStream.schema(UPLOAD_FILES).option("pathGlobFilter", pattern)
@@ -46,17 +33,11 @@ def _sink(store: VersionedStore, tables: Tables):
         key = f"{batch_id:012d}"
         if store.is_committed(key, "_batches"):
             return
-        requests = materialize_required(batch.where(F.col("endpoint") == F.lit(ENDPOINT_MEASUREMENTS)))
-        lo, hi = requests.agg(F.min("file_id"), F.max("file_id")).first()
-        if lo is None:
-            return
-        # Only answered files in this micro-batch's id range can repeat it;
-        # the range reaches the scan of the stored responses.
-        done = store.read_batches("responses", RESPONSES).where(F.col("file_id").between(lo, hi)).select("file_id")
-        files = materialize_required(requests.join(done, "file_id", "left_anti"))
+        files = unanswered(store, batch, ENDPOINT_MEASUREMENTS)
         if files.isEmpty():
             return
-        _, out = measurement_upload_tables(tables, files)
+        # Fresh readers see the lines that arrived since the last micro-batch.
+        _, out = measurement_upload_tables(Tables(batch.sparkSession, tables.data_dir), files)
         store.append_batch(new_batch_name(batch_id), out, key=key)
 
     return write

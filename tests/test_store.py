@@ -7,6 +7,7 @@ import tempfile
 import pytest
 import contextlib
 import io
+import pathlib
 import shutil
 
 from pyspark.sql import Window
@@ -345,3 +346,54 @@ def test_incremental_migration_loads_a_late_small_id(spark, sf0001):
     second = _counts(migration.run_incremental_measurements(spark, Tables(spark, folders["after"]), root, version))
     taken = ("measurements", "measurement_quarantine")
     assert sum(second[x] for x in taken) == sum(first[x] for x in taken) + 1
+
+
+def test_upload_stream_sees_lines_that_arrive_while_it_runs(spark, sf0001):
+    root = _fresh("late-lines")
+    t = Tables(spark, sf0001)
+    files = t.upload_files.where(F.col("endpoint") == "insert_measurements")
+    middle = files.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY file_id)")).first()[0]
+    for name in ("plant_units", "registered_users", "upload_files"):
+        t[name].write.parquet(f"{root}/data/{name}.parquet")
+
+    def arrive(which):
+        t.upload_lines.where(which).write.mode("append").parquet(f"{root}/data/upload_lines.parquet")
+        files.where(which).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+
+    arrive(F.col("file_id") <= middle)
+    stream = upload_stream.uploads_stream(spark, f"{root}/landing")
+    tables = Tables(spark, f"{root}/data")
+    query = upload_stream.start_upload_stream(stream, tables, f"{root}/store", f"{root}/ckpt", available_now=False)
+    try:
+        query.processAllAvailable()
+        arrive(F.col("file_id") > middle)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(tuple(r) for r in upload_stream.ingest_responses(spark, f"{root}/store").collect())
+    assert got == sorted(tuple(r) for r in jobs.upload_responses(spark, sf0001).collect())
+
+
+@pytest.mark.parametrize("job", ["measurement_upload_ingest", "test_measurement_upload_ingest"])
+def test_repeated_upload_replay_adds_nothing(spark, sf0001, job):
+    root = _fresh("replay-twice")
+
+    def stored():
+        names = [p.name for p in pathlib.Path(f"{root}/batches").iterdir()]
+        return {name: spark.read.parquet(f"{root}/batches/{name}").count() for name in names}
+
+    first = sorted(tuple(r) for r in getattr(jobs, job)(spark, sf0001, store_dir=root).collect())
+    before = stored()
+    again = sorted(tuple(r) for r in getattr(jobs, job)(spark, sf0001, store_dir=root).collect())
+    assert first and again == first
+    assert stored() == before
+
+
+def test_partitioned_writes_give_few_files_a_month(spark):
+    root = _fresh("few-files")
+    rows = spark.range(0, 20_000, 1, 16).selectExpr("id", "2025 AS year", "CAST(id % 12 AS INT) + 1 AS month")
+    s = VersionedStore(spark, root)
+    version = s.new_version()
+    s.write(version, "readings", rows, ["year", "month"])
+    files = list(pathlib.Path(s.path(version, "readings")).glob("year=*/month=*/*.parquet"))
+    assert len(files) == 12
