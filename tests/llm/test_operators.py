@@ -220,6 +220,30 @@ def test_likelihood_prefers_texts_in_order(spark, docs, empty):
     assert likelihood.score_documents(empty).count() == 0
 
 
+def test_likelihood_counts_every_word_and_masks_every_position(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "KNOWN", 4)
+    texts = [(i, f"the word number{i} stands here") for i in range(60_000)] + [(60_000 + i, "the word twice stands here") for i in range(2)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    counts = {r.word: r.n for r in likelihood.word_counts(docs.select("text")).collect()}
+    assert len(counts) == 60_005 and Counter(counts.values()) == {60_002: 4, 2: 1, 1: 60_000}
+    found = {r.doc_id: r.log_likelihood for r in likelihood.score_documents(docs).where("doc_id > 59000").collect()}
+    assert found[60_000] - found[59_999] == pytest.approx(np.log(2), abs=1e-3)
+    places = [np.arange(n, dtype="<i4").tobytes() for n in (0, 1, 7, 30)]
+    rounds = [likelihood.masked(places, 30, turn, likelihood.ROUNDS)[1] for turn in range(likelihood.ROUNDS)]
+    assert sorted(np.concatenate(rounds)) == sorted(likelihood.masked(places, 30)[1]) and sum(map(len, rounds)) == 38
+
+
+def test_likelihood_tells_words_of_equal_frequency_by_their_neighbours(spark):
+    draw = random.Random(3)
+    pairs = [(f"left{i}", f"right{i}") for i in range(20)]
+    texts = [(i, " ".join(w for _ in range(40) for w in draw.choice(pairs))) for i in range(1500)]
+    swapped = [(9000 + i, " ".join(f"left{i} right{(i + 1) % 20}" for _ in range(20))) for i in range(20)]
+    right = [(8000 + i, " ".join(f"left{i} right{i}" for _ in range(20))) for i in range(20)]
+    docs = spark.createDataFrame(texts + swapped + right, "doc_id long, text string")
+    score = {r.doc_id: r.log_likelihood for r in likelihood.score_documents(docs).collect()}
+    assert all(score[8000 + i] > score[9000 + i] + 10 for i in range(20))
+
+
 def test_pipeline(spark, sf0001):
     done = corpus_pipeline.run(spark, sf0001)
     start = spark.read.parquet(f"{sf0001}/documents.parquet").count()
