@@ -90,7 +90,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     rows = rows.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     rows = rows.withColumn("draw", F.xxhash64("text").bitwiseAND((1 << 30) - 1))
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    # Copies share their draw, so only different texts count.
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS), np.float32), np.zeros(0, int))
     # Thresholds on the hash: a share of a large language, all of a small one.
