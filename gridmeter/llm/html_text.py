@@ -3,9 +3,10 @@
 Menus and adverts have little text for their tags, most of it in links; an
 article has long text with few of them.  Every node of the page's tree gets
 its characters per tag, lowered by the share and length of its links.  The
-node whose children's densities have the largest sum holds the article.  Inside
-it, blocks less dense than the sparsest node on the way from the body to the
-article are dropped if links make up most of them.
+node whose children's densities have the largest sum holds the article, with what
+stands beside it and is about as dense.  Inside it, blocks less dense than the
+sparsest node on the way from the body to the article are dropped if links make
+up most of them.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ FURNITURE = re.compile(
     r"|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.I,
 )
+HEADINGS = {"h1", "h2", "h3"}
+#: Text beside the densest part belongs to the article from this share of its density.
+BESIDE = 0.5
 SPACE = re.compile(r"\s+")
 
 
@@ -165,6 +169,43 @@ def blocks(node: Node, threshold: float) -> list[str]:
     return found
 
 
+def way_up(nodes: list[Node], node: Node) -> list[Node]:
+    """``node`` and all that it stands in, up to the root."""
+    parent = {id(p): n for n in nodes for p in n.parts if isinstance(p, Node)}
+    path = [node]
+    while id(path[-1]) in parent:
+        path.append(parent[id(path[-1])])
+    return path
+
+
+def widened(path: list[Node]) -> Node:
+    """The densest node with the article text and headings that stand beside it on its way up.
+
+    A parent whose other text is all too sparse ends the way.
+    """
+    best = path[0]
+    least = BESIDE * best.density
+    for inner, outer in zip(path, path[1:], strict=False):
+        at = next(i for i, p in enumerate(outer.parts) if p is inner)
+        running = [p for p in outer.parts if isinstance(p, str) or (p.tag in INLINE and p is not inner)]
+        n_running = sum(len(p.strip()) if isinstance(p, str) else p.chars - p.link_chars for p in running)
+        keeps_running = n_running >= BESIDE * path[0].chars / max(1, path[0].tags)
+
+        def belongs(i: int, part: Node | str, inner=inner, at=at, keeps_running=keeps_running) -> bool:
+            if part is inner:
+                return True
+            if isinstance(part, str) or part.tag in INLINE:
+                return keeps_running
+            return (part.tag in HEADINGS and i < at) or (part.density >= least and 2 * part.link_chars <= part.chars)
+
+        parts = [p for i, p in enumerate(outer.parts) if belongs(i, p)]
+        others = n_running or any(isinstance(p, Node) and p.chars and p is not inner for p in outer.parts)
+        if others and len(parts) == 1:
+            break
+        outer.parts, best = parts, outer
+    return best
+
+
 def main_text(html: str | None) -> str:
     """The article's text, its blocks joined by line feeds; empty if there is none."""
     tree = Tree()
@@ -172,16 +213,10 @@ def main_text(html: str | None) -> str:
     tree.close()
     nodes = nodes_below(tree.root)
     weigh(nodes)
-    parent = {id(p): n for n in nodes for p in n.parts if isinstance(p, Node)}
-    best = max(nodes, key=lambda n: n.total)
-    path = [best]
-    while id(path[-1]) in parent:
-        path.append(parent[id(path[-1])])
+    path = way_up(nodes, max(nodes, key=lambda n: n.total))
     threshold = min(n.density for n in path)
-    # Text of the article may stand right beside its densest part.
-    while id(best) in parent and parent[id(best)].density >= threshold and best.tag not in ("article", "main"):
-        best = parent[id(best)]
-    return "\n".join(blocks(best, threshold))
+    article = next((n for n in path if n.tag in ("article", "main")), None)
+    return "\n".join(blocks(article or widened(path), threshold))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -151,6 +151,15 @@ def test_languages_on_held_out_texts(spark, sf001, docs, empty):
     assert language.identify(docs, language.fit_languages(empty)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_a_language_that_consists_mostly_of_copies_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "TEXTS_PER_LANGUAGE", 20)
+    texts = [("aa", "the same words again")] * 20_000 + [("aa", " ".join(prose(i, 30))) for i in range(40)]
+    texts += [("bb", " ".join(prose(i, 30)).upper().translate(str.maketrans("AEIOU", "BCDFG"))) for i in range(100, 140)]
+    model = language.fit_languages(spark.createDataFrame(texts, "lang string, text string"))
+    assert model.languages == ["aa", "bb"] and (model.owner == 0).sum() == language.CENTROIDS
+    assert model.predict(" ".join(prose(77, 30)))[0] == "aa"
+
+
 def test_benchmark_passages_with_and_without_edits(spark, empty):
     draw = random.Random(5)
     items = {i: prose(100 + i, draw.randint(15, 60)) for i in range(100)}
@@ -193,6 +202,18 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav><a>x</a></nav>") == ""
 
 
+ARTICLE = "".join(f"<p>Paragraph {i} of a long report goes on and on, with many plain words and hardly a tag in it.</p>" for i in range(6))
+
+
+def test_main_text_of_pages_without_article_elements():
+    page = f"""<body><div>We changed our terms.</div><div><h1>Report</h1><div>{ARTICLE}</div></div>
+    <div>Cheap shoes, <b>today only</b></div><div>Copyright Example Ltd.</div></body>"""
+    lines = html_text.main_text(page).split("\n")
+    assert lines[0] == "Report" and len(lines) == 7 and all(x.startswith("Paragraph") for x in lines[1:])
+    halves = f"<body><div><div>{ARTICLE}</div><div>{ARTICLE}</div></div><div>Imprint</div></body>"
+    assert html_text.main_text(halves).count("Paragraph") == 12 and "Imprint" not in html_text.main_text(halves)
+
+
 def test_personal_data(spark, empty):
     texts = [
         "mail a.b@c.example.org, or 10.0.0.255 and 10.0.0.256; card 4111 1111 1111 1111, not 4111 1111 1111 1112",
