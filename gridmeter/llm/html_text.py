@@ -7,6 +7,9 @@ node whose children's densities have the largest sum holds the article, with wha
 stands beside it and is about as dense.  Inside it, blocks less dense than the
 sparsest node on the way from the body to the article are dropped if links make
 up most of them.
+
+Forms and elements named like page furniture are left out, unless they wrap the
+article.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that are never article text.
 SKIPPED = set(
-    "script style head noscript template nav header footer aside form button select textarea iframe svg object dialog menu".split()
+    "script style head noscript template nav header footer aside button select textarea iframe svg object dialog menu".split()
 )
 #: Elements whose text runs on within the surrounding block.
 INLINE = set(
@@ -56,14 +59,14 @@ SPACE = re.compile(r"\s+")
 class Node:
     """An element with its children and texts in page order."""
 
-    __slots__ = ("tag", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parts", "named", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str):
-        self.tag, self.parts = tag, []
+    def __init__(self, tag: str, named: bool = False):
+        self.tag, self.parts, self.named = tag, [], named
 
 
 class Tree(HTMLParser):
-    """Builds the tree, leaving out skipped elements and page furniture."""
+    """Builds the tree, leaving out skipped elements; ``named`` marks forms and page furniture."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -86,11 +89,11 @@ class Tree(HTMLParser):
                 break
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" for k, _ in attrs)
-        if tag in SKIPPED or hidden or (marks and tag not in ("article", "main") and FURNITURE.search(marks)):
+        if tag in SKIPPED or hidden:
             if tag not in VOID:
                 self.skipping = [tag]
             return
-        node = Node(tag)
+        node = Node(tag, tag == "form" or bool(marks and tag not in ("article", "main") and FURNITURE.search(marks)))
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -178,6 +181,32 @@ def way_up(nodes: list[Node], node: Node) -> list[Node]:
     return path
 
 
+def without_furniture(root: Node) -> list[Node]:
+    """The nodes that stay, weighed, when forms and furniture go.
+
+    If no <article> or <main> stands outside them, those that hold the page's
+    densest text stay too.
+    """
+
+    def kept() -> list[Node]:
+        found = [root]
+        for node in found:
+            found += [p for p in node.parts if isinstance(p, Node) and not p.named]
+        return found
+
+    if not any(n.tag in ("article", "main") for n in kept()):
+        nodes = nodes_below(root)
+        if any(n.named for n in nodes):
+            weigh(nodes)
+            for node in way_up(nodes, max(nodes, key=lambda n: n.total)):
+                node.named = False
+    nodes = kept()
+    for node in nodes:
+        node.parts = [p for p in node.parts if isinstance(p, str) or not p.named]
+    weigh(nodes)
+    return nodes
+
+
 def widened(path: list[Node]) -> Node:
     """The densest node with the article text and headings that stand beside it on its way up.
 
@@ -211,8 +240,7 @@ def main_text(html: str | None) -> str:
     tree = Tree()
     tree.feed(html or "")
     tree.close()
-    nodes = nodes_below(tree.root)
-    weigh(nodes)
+    nodes = without_furniture(tree.root)
     path = way_up(nodes, max(nodes, key=lambda n: n.total))
     threshold = min(n.density for n in path)
     article = next((n for n in path if n.tag in ("article", "main")), None)

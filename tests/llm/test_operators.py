@@ -214,6 +214,15 @@ def test_main_text_of_pages_without_article_elements():
     assert html_text.main_text(halves).count("Paragraph") == 12 and "Imprint" not in html_text.main_text(halves)
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', 'div id="no-sidebar"', 'form action="/"'])
+@pytest.mark.parametrize("inner", ["div", "article"])
+def test_main_text_within_wrappers_named_like_furniture(wrapper, inner):
+    page = f"""<body><{wrapper}><{inner}>{ARTICLE}</{inner}><div class="sidebar"><p>Other reports</p></div></{wrapper.split()[0]}>
+    <form><p>Search here</p></form></body>"""
+    lines = html_text.main_text(page).split("\n")
+    assert len(lines) == 6 and all(x.startswith("Paragraph") for x in lines)
+
+
 def test_personal_data(spark, empty):
     texts = [
         "mail a.b@c.example.org, or 10.0.0.255 and 10.0.0.256; card 4111 1111 1111 1111, not 4111 1111 1111 1112",
