@@ -1,38 +1,33 @@
 """Passages of benchmark items in documents, also with some words changed, added or left out.
 
-The CGK embedding reads a word sequence by a random walk: at every step it
-puts out the current word, and a random bit of that word and step says whether
-to move on.  Sequences a few edits apart soon walk in step again, so their
-outputs agree at most positions.  Every window of a document is hashed on a few
-sampled positions of its output, several times, and looked up among the items'
-hashes; the hits are verified by their exact edit distance.
-
-Windows with too many words that no item has are passed over first: each such
+Edits cut an item into unedited runs of words, one more than there are edits.
+With the edits allowed, the longest of them always has at least ``RUN`` words.
+So every run of that many words in a document is looked up among those of the
+items, and every hit is extended to both sides by exact edit distance: no
+passage within the allowed edits is missed.
+
+Hits among too many words that no item has are passed over first: each such
 word is an edit, so none of them can match.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmeter.llm.words import WordHashes
+from gridmeter.llm.words import WordHashes, rolling
 
 #: Edits allowed per word of an item.
 EDIT_SHARE = 0.2
 #: Items with fewer words occur by chance and are not looked for.
 LEAST_WORDS = 8
-#: Hashes per window and sampled positions per hash: with a tenth of the words
-#: edited, over 0.95 of the items are found (see the tests).
-HASHES, SAMPLES = 20, 3
-#: Share of the embedding's positions in which a candidate must agree with the item.
-LEAST_AGREEMENT = 0.3
+#: Words of an item that stay together in any passage with the edits allowed.
+RUN = min(-(-(n - int(EDIT_SHARE * n)) // (int(EDIT_SHARE * n) + 1)) for n in range(LEAST_WORDS, 1000))
 #: Bytes of item texts that are sent to the executors at a time; more take several passes.
 ITEM_BYTES = 32 << 20
 TEXTS_AT_ONCE = 1000
@@ -42,112 +37,75 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def moves(hashes: np.ndarray, step: int) -> np.ndarray:
-    """The random bit of each word at a step of the walk."""
-    return hashes >> np.uint64(step % 64) & np.uint64(1)
-
-
-def best_edits(item: np.ndarray, text: np.ndarray, most: int) -> int | None:
-    """Edits between ``item`` and the beginning of ``text`` that suits it best; None if over ``most``."""
-    common = Counter(item.tolist()) & Counter(text[: len(item) + most].tolist())
+def fewest_edits(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int] | None:
+    """Edits between ``item`` and the beginning of ``text`` that suits it best, and its length; None if over ``most``."""
+    text = text[: len(item) + most]
+    common = Counter(item.tolist()) & Counter(text.tolist())
     if sum(common.values()) < len(item) - most:
         return None
-    text = text[: len(item) + most]
     steps = np.arange(len(text) + 1)
     row = steps
     for i, word in enumerate(item):
         changed = np.r_[i + 1, np.minimum(row[1:] + 1, row[:-1] + (text != word))]
         row = np.minimum.accumulate(changed - steps) + steps
-    return int(row.min()) if row.min() <= most else None
-
-
-def walk(words: np.ndarray, starts: np.ndarray, steps: int) -> Iterator[np.ndarray]:
-    """The embedding's output at each step, for the sequences at ``starts``."""
-    at, padded = starts.copy(), np.r_[words, np.zeros(steps + 1, np.uint64)]
-    for step in range(steps):
-        word = padded[at]
-        yield word
-        at += moves(word, step).astype(int)
-
+    least = int(row.min())
+    return (least, int(np.flatnonzero(row == least)[-1])) if least <= most else None
 
-@dataclass
-class Band:
-    """Items of similar length: their embeddings and, per hash, sorted keys with their items' rows."""
 
-    low: int
-    names: list[int]
-    embedded: np.ndarray
-    tables: list[tuple[np.ndarray, np.ndarray]]
-    most: int
-    steps: int
+def joined(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray]:
+    """All words in one row, ``end`` before and after every text, and where each text begins."""
+    gap = np.array([end], np.uint64)
+    row = np.concatenate([gap, *[part for text in texts for part in (text, gap)]])
+    return row, 1 + np.cumsum([0, *[len(text) + 1 for text in texts]])
 
 
 class ItemIndex:
-    """Items by the hashes of their embedding, in bands of similar length."""
+    """Items by their runs of ``RUN`` words."""
 
     def __init__(self, items: dict[int, np.ndarray]):
-        self.items = items
-        self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *items.values()]))
-        self.bands = []
-        low, left = LEAST_WORDS, sorted(items, key=lambda name: len(items[name]))
-        while left:
-            high = low + low // 4
-            names = [name for name in left if len(items[name]) < high]
-            left = left[len(names) :]
-            if names:
-                steps = low + low // 4
-                out = np.array([np.concatenate(list(walk(items[n], np.zeros(1, int), steps))) for n in names])
-                tables = []
-                for keys in self.hashed(out.T, low, steps):
-                    order = np.argsort(keys)
-                    tables.append((keys[order], order))
-                self.bands.append(Band(low, names, out, tables, int(EDIT_SHARE * (high - 1)), steps))
-            low = high
-
-    @staticmethod
-    def hashed(outputs: Iterable[np.ndarray], low: int, steps: int) -> list[np.ndarray]:
-        """Keys of sequences from their embedding, given step by step."""
-        drawn = np.random.default_rng(low).integers(0, steps, (HASHES, SAMPLES))
-        keys: list = [np.uint64(i) for i in range(HASHES)]
-        for step, word in enumerate(outputs):
-            for i in np.flatnonzero((drawn == step).any(1)):
-                keys[i] = (keys[i] ^ word) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(step)
-        return keys
-
-    def candidates(self, band: Band, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Places and items that share a hash and whose embeddings agree in enough positions."""
-        pairs = []
-        for keys, (known, rows) in zip(self.hashed(walk(words, starts, band.steps), band.low, band.steps), band.tables, strict=True):
-            left = np.searchsorted(known, keys)
-            hit = np.flatnonzero(known[np.minimum(left, len(known) - 1)] == keys)
-            count = np.searchsorted(known, keys[hit], "right") - left[hit]
-            at = np.repeat(left[hit], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            pairs.append(np.repeat(hit, count) * len(band.names) + rows[at])
-        place, row = np.divmod(np.unique(np.concatenate(pairs)), len(band.names))
-        agree = np.zeros(len(place), int)
-        for step, word in enumerate(walk(words, starts[place], band.steps)):
-            agree += word == band.embedded[row, step]
-        good = agree >= LEAST_AGREEMENT * band.steps
-        return zip(starts[place[good]].tolist(), [band.names[r] for r in row[good]], strict=True)
+        self.names, texts = list(items), list(items.values())
+        self.words, self.first = joined(texts, 0)
+        self.known = np.unique(self.words)
+        keys = rolling(self.words, RUN)
+        self.at = np.argsort(keys, kind="stable")
+        self.keys = keys[self.at]
+
+    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``words`` and in the items where an equal run of words begins."""
+        keys = rolling(words, RUN)
+        if not len(self.keys) or not len(keys):
+            return np.zeros(0, int), np.zeros(0, int)
+        left = np.searchsorted(self.keys, keys)
+        hit = np.flatnonzero(self.keys[np.minimum(left, len(self.keys) - 1)] == keys)
+        count = np.searchsorted(self.keys, keys[hit], "right") - left[hit]
+        own = self.at[np.repeat(left[hit], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)]
+        place = np.repeat(hit, count)
+        # Equal words before a hit belong to the same run, which is extended from its first word.
+        begins = words[place - 1] != self.words[own - 1]
+        return place[begins], own[begins]
 
     def found(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
         """Text number, item, first word and edits of each item found, at its best place."""
-        first = np.cumsum([0, *map(len, texts)])
-        words = np.concatenate([np.zeros(0, np.uint64), *texts])
+        words, first = joined(texts, 1)
         strange = np.r_[0, np.cumsum(~np.isin(words, self.known))]
+        place, own = self.hits(words)
+        text, item = np.searchsorted(first, place, "right") - 1, np.searchsorted(self.first, own, "right") - 1
+        size, before = self.first[item + 1] - 1 - self.first[item], own - self.first[item]
+        most = (EDIT_SHARE * size).astype(int)
+        # Words that surely lie in the passage, if there is one.
+        low = np.maximum(place - np.maximum(0, before - most), first[text])
+        high = np.minimum(place + np.maximum(0, size - before - most), first[text + 1] - 1)
+        good = strange[high] - strange[low] <= most
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for band in self.bands:
-            starts = np.arange(len(words))
-            ends = np.minimum(starts + band.low - int(EDIT_SHARE * band.low), len(words))
-            starts = starts[strange[ends] - strange[starts] <= band.most]
-            for start, name in self.candidates(band, words, starts):
-                text, item = int(np.searchsorted(first, start, "right")) - 1, self.items[name]
-                edits = best_edits(item, words[start : min(start + 2 * len(item), first[text + 1])], int(EDIT_SHARE * len(item)))
-                if edits is not None:
-                    place = (edits, start - int(first[text]))
-                    best[text, name] = min(best.get((text, name), place), place)
-        for (text, name), (edits, start) in sorted(best.items()):
-            yield text, name, start, edits
+        for p, t, i, b, k in zip(*[x[good].tolist() for x in (place, text, item, before, most)], strict=True):
+            whole = self.words[self.first[i] : self.first[i + 1] - 1]
+            after = fewest_edits(whole[b:], words[p : first[t + 1] - 1], k)
+            ahead = after and fewest_edits(whole[:b][::-1], words[max(first[t], p - b - k) : p][::-1], k - after[0])
+            if ahead:
+                found = (after[0] + ahead[0], int(p - ahead[1] - first[t]))
+                best[t, i] = min(best.get((t, i), found), found)
+        for (t, i), (edits, start) in sorted(best.items()):
+            yield t, self.names[i], start, edits
 
 
 def item_indexes(items: DataFrame, id_col: str, text_col: str) -> Iterator[ItemIndex]:

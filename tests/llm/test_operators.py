@@ -181,6 +181,23 @@ def test_benchmark_passages_with_and_without_edits(spark, empty):
     assert decontaminate.item_passages(docs, empty.withColumnRenamed("doc_id", "item_id")).count() == 0
 
 
+def test_every_passage_with_a_fifth_of_its_words_edited_is_found():
+    draw, items, texts = random.Random(8), {}, []
+    hashes = decontaminate.WordHashes()
+    for i in range(400):
+        words = prose(i, draw.randint(8, 60))
+        items[i] = hashes.of([w.encode() for w in words])
+        for _ in range(len(words) // 5):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randint(0, 1)] = draw.choice([[], ["other"]])
+        texts.append(hashes.of([w.encode() for w in prose(1000 + i, 40) + words + prose(2000 + i, 40)]))
+    found = {(text, item): edits for text, item, _, edits in decontaminate.ItemIndex(items).found(texts)}
+    assert found.keys() == {(i, i) for i in items}
+    assert all(edits <= len(items[i]) // 5 for (i, _), edits in found.items())
+    (hit,) = decontaminate.ItemIndex({5: items[5]}).found([np.r_[texts[0], items[5], texts[1]]])
+    assert hit == (0, 5, len(texts[0]), 0)
+
+
 def test_repeated_passages(docs, empty, rows):
     window, seen = 35, Counter()
     cut = [(doc_id, (text or "").encode().split()) for doc_id, text, *_ in rows]
