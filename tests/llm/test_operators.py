@@ -254,6 +254,19 @@ def test_personal_data(spark, empty):
     assert pii.personal_data(docs).count() == 5 and pii.personal_data(empty).count() == 0
 
 
+def test_personal_data_that_the_base_patterns_miss_is_added(spark):
+    # All numbers are made up for the test.
+    draw, texts = random.Random(4), []
+    for i in range(400):
+        a, b = draw.randint(100, 999), draw.randint(1000, 9999)
+        texts.append(f"please call +49 {a} {a}-{b} today" if i % 2 else f"the part {a}{b}{a}{b}{a}{b}{b} is sold out")
+    texts += ["please call 030 555-0100 99 today", "the part 5550100123 is sold out"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in pii.personal_data(docs).select("doc_id", F.size("base").alias("n"), pii.as_text(F.col("spans")).alias("spans")).collect()}
+    assert found[400].n == 0 and found[400].spans == "phone:12:27"
+    assert found[401].spans == "" and all(found[i].spans == "" for i in range(0, 400, 2))
+
+
 def test_likelihood_prefers_texts_in_order(spark, docs, empty):
     draw, texts = random.Random(1), []
     for i in range(300):
