@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmeter.llm import bpe, decontaminate, exact, html_text, jaccard, language, likelihood, pii, substrings, token_files
+from gridmeter.llm import bpe, decontaminate, exact, html_text, jaccard, language, likelihood, pii, shards, substrings, token_files
 from gridmeter.llm.staging import shared_folder
 
 
@@ -91,3 +91,11 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     return bpe.encode_decode(docs, ranks, ids_col=None, digests=True).drop("text", "decoded_ok")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal bytes, equal texts together."""
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    found = shards.assign_shards(table(spark, data_dir, "documents").select("doc_id", "text", crc), shards=24)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return found.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)

@@ -63,3 +63,11 @@ def with_row_key(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(
         column, F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     )
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front for as long as ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
