@@ -13,8 +13,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmeter.llm import bpe, decontaminate, exact, html_text, jaccard, language, likelihood, pii, shards, substrings, token_files
-from gridmeter.llm.staging import shared_folder
+from gridmeter.llm import bpe, decontaminate, exact, html_text, jaccard, language, likelihood, manifest, pii, shards, substrings, token_files
+from gridmeter.llm.staging import shared_folder, small
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,3 +99,31 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     found = shards.assign_shards(table(spark, data_dir, "documents").select("doc_id", "text", crc), shards=24)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return found.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's leaf, proof and root in a Merkle tree, also recomputed with some lengths changed."""
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.lit(False))
+    digest = manifest.row_digest("doc_id", "source", "lang", "n_chars", "text")
+    tampered = manifest.row_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text")
+    leaf = F.struct("doc_id", "lang", digest.alias("hash"), F.when(changed, tampered).otherwise(digest).alias("claimed"))
+    tree = manifest.build_manifest(table(spark, data_dir, "documents"), "lang", "doc_id", digest, leaf)
+
+    def text(digest: Column, name: str) -> Column:
+        return F.lower(F.hex(digest)).alias(name)
+
+    groups = tree.groups.select(F.col("group").alias("g"), F.col("hash").alias("subroot"))
+    root = F.lit(tree.root)
+    return (
+        manifest.recomputed_roots(tree, F.col("leaf.claimed"))
+        .join(small(groups), F.col("leaf.lang").eqNullSafe(F.col("g")))
+        .select(
+            "leaf.doc_id",
+            text(F.col("leaf.hash"), "leaf"),
+            text(F.col("subroot"), "subroot"),
+            text(root, "root"),
+            "proof_sha256",
+            text(F.col("folded"), "folded_root"),
+            (F.col("folded") == root).alias("verified"),
+        )
+    )
