@@ -13,7 +13,21 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmeter.llm import bpe, decontaminate, exact, html_text, jaccard, language, likelihood, manifest, pii, shards, substrings, token_files
+from gridmeter.llm import (
+    bpe,
+    decontaminate,
+    exact,
+    html_text,
+    jaccard,
+    language,
+    likelihood,
+    manifest,
+    pii,
+    ranking,
+    shards,
+    substrings,
+    token_files,
+)
 from gridmeter.llm.staging import shared_folder, small
 
 
@@ -127,3 +141,8 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("folded") == root).alias("verified"),
         )
     )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranking.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=50)
