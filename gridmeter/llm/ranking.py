@@ -29,13 +29,13 @@ from gridmeter.llm.words import WordHashes
 #: ASCII letters and digits and everything beyond ASCII make up terms; only A-Z are lower-cased.
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 #: A block is closed when it holds so many impacts.
-BLOCK_CELLS = 2_000_000
+BLOCK_CELLS = 1_000_000
 #: Terms of the queries that go to every executor at once, 16 bytes each.
 TERMS_AT_ONCE = 1_000_000
 #: Ranges opened in one step.
 WAVE = 256
 
-QUARTERS = np.array([0, 1, 1, 2, 1, 2, 2, 3, 1, 2, 2, 3, 2, 3, 3, 4], np.int64)
+QUARTERS = np.array([0, 1, 1, 2, 1, 2, 2, 3, 1, 2, 2, 3, 2, 3, 3, 4], np.uint8)
 
 
 class Corpus(NamedTuple):
@@ -62,30 +62,30 @@ def _spread(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def grid_treap(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Depth, quarters and maxima of the treap of the cells at ``rows`` and ``columns``, each given once."""
+    code = _spread(rows) << np.uint64(1) | _spread(columns)
+    order = np.argsort(code)
+    code = code[order]
+    depth = max(1, int(max(rows.max(), columns.max())).bit_length())
+    quarters, maxima = [], [values[order].astype(np.uint32)]
+    for _ in range(depth):
+        quarter = np.uint8(1) << (code & np.uint64(3)).astype(np.uint8)
+        code >>= np.uint64(2)
+        start = np.flatnonzero(np.r_[True, code[1:] != code[:-1]])
+        quarters.append(np.bitwise_or.reduceat(quarter, start))
+        maxima.append(np.maximum.reduceat(maxima[-1], start))
+        code = code[start]
+    return depth, np.concatenate(quarters[::-1]), np.concatenate(maxima[::-1])
+
+
 class Treap:
     """A compressed quadtree over a grid, with the largest value below each node."""
 
     def __init__(self, depth: int, quarters: np.ndarray, maxima: np.ndarray):
-        self.depth, self.quarters, self.maxima = depth, quarters, maxima
         # One more node at the end stands for all empty ones.
-        self._quarters = np.r_[quarters, 0].astype(np.int64)
-        self._maxima = np.r_[maxima, 0].astype(np.int64)
-        self._first = np.cumsum(np.r_[1, QUARTERS[self._quarters[:-1]]])
-
-    @classmethod
-    def of(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Treap:
-        """The tree of the cells at ``rows`` and ``columns``, each given once."""
-        code = _spread(rows) << np.uint64(1) | _spread(columns)
-        order = np.argsort(code)
-        code, value = code[order], values[order].astype(np.uint32)
-        depth = max(1, int(max(rows.max(), columns.max())).bit_length())
-        quarters, maxima = [], [value]
-        for _ in range(depth):
-            start = np.flatnonzero(np.r_[True, code[1:] >> np.uint64(2) != code[:-1] >> np.uint64(2)])
-            quarters.append(np.bitwise_or.reduceat(np.uint8(1) << (code & np.uint64(3)).astype(np.uint8), start))
-            maxima.append(np.maximum.reduceat(maxima[-1], start))
-            code = code[start] >> np.uint64(2)
-        return cls(depth, np.concatenate(quarters[::-1]), np.concatenate(maxima[::-1]))
+        self._depth, self._quarters, self._maxima = depth, np.append(quarters, np.uint8(0)), np.append(maxima, np.uint32(0))
+        self._first = np.cumsum(np.append(np.uint8(1), QUARTERS[quarters]), dtype=np.uint32)
 
     def best_columns(self, rows: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` columns with the largest weighted sums over ``rows`` above 0, and the sums.
@@ -93,7 +93,7 @@ class Treap:
         Of equal sums the first columns count.
         """
         best, at = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        nodes, depth = np.zeros((1, len(rows)), np.int64), np.array([self.depth])
+        nodes, depth = np.zeros((1, len(rows)), np.int64), np.array([self._depth])
         column, bound = np.zeros(1, np.int64), self._maxima[nodes] @ weights
         while len(bound):
             if len(bound) > WAVE:
@@ -102,7 +102,7 @@ class Treap:
             else:
                 opened = np.ones(len(bound), bool)
             above, level = nodes[opened], depth[opened] - 1
-            held, first = self._quarters[above], self._first[above]
+            held, first = self._quarters[above], self._first[above].astype(np.int64)
             below = []
             for side in (0, 1):
                 quarter = (rows >> level[:, None] & 1) * 2 + side
@@ -136,7 +136,7 @@ def corpus_size(docs: DataFrame, text_col: str = "text") -> Corpus:
     return Corpus(*counted.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in Corpus._fields)).first())
 
 
-def index_documents(docs: DataFrame, corpus: Corpus, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def index_documents(docs: DataFrame, corpus: Corpus, id_col: str, text_col: str, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """One row per block: its documents' ids, its terms as hashes, how many documents hold each, and its treap."""
 
     def block(ids: list[pa.Array], found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -152,14 +152,14 @@ def index_documents(docs: DataFrame, corpus: Corpus, id_col: str = "doc_id", tex
         frequent = np.lexsort((column[first], -held))
         rank = np.empty(len(terms), np.int64)
         rank[frequent] = np.arange(len(terms))
-        tree = Treap.of(rank[row], column, np.concatenate([v for _, v in found]))
+        depth, quarters, maxima = grid_treap(rank[row], column, np.concatenate([v for _, v in found]))
         values = (ids.take(order), terms[frequent].view(np.int64), held[frequent])
         return pa.RecordBatch.from_arrays(
             [
                 *(pa.array([v], pa.list_(t)) for v, t in zip(values, (ids.type, pa.int64(), pa.int64()), strict=True)),
-                pa.array([tree.depth], pa.int32()),
-                pa.array([tree.quarters.tobytes()], pa.binary()),
-                pa.array([tree.maxima.astype("<u4").tobytes()], pa.binary()),
+                pa.array([depth], pa.int32()),
+                pa.array([quarters.tobytes()], pa.binary()),
+                pa.array([maxima.astype("<u4").tobytes()], pa.binary()),
             ],
             names=["ids", "terms", "held", "depth", "quarters", "maxima"],
         )
@@ -174,7 +174,7 @@ def index_documents(docs: DataFrame, corpus: Corpus, id_col: str = "doc_id", tex
                     ids.append(batch.column(0).slice(i, 1))
                     found.append((terms, corpus.impacts(counts, len(words))))
                     cells += len(terms)
-                if cells >= BLOCK_CELLS:
+                if cells >= block_cells:
                     yield block(ids, found)
                     ids, found, cells = [], [], 0
         if found:
@@ -250,6 +250,7 @@ def rank_documents(
     text_col: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
+    block_cells: int = BLOCK_CELLS,
 ) -> DataFrame:
     """The ``k`` documents that score highest for each item: item_id, rank, doc_id, score.
 
@@ -259,7 +260,7 @@ def rank_documents(
     never found, and items that share no term with any document have no rows.
     """
     corpus = corpus_size(docs, text_col)
-    index = staged(index_documents(docs, corpus, id_col, text_col), "treaps")
+    index = staged(index_documents(docs, corpus, id_col, text_col, block_cells), "treaps")
     queries = weighted_terms(items, index, corpus.documents, item_id, item_text)
     queries = staged(queries.withColumn("draw", F.pmod(F.xxhash64("item"), F.lit(1 << 20))), "queries")
     parts = -(-(queries.agg(F.sum(F.size("terms"))).first()[0] or 1) // TERMS_AT_ONCE)
