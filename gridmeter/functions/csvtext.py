@@ -28,14 +28,15 @@ def strip_cr(column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """Array of the line's fields, still quoted as written."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def unquote(cell: Column) -> Column:
     """A field's value: enclosing double quotes removed and doubled quotes undone."""
     return F.when(
-        cell.rlike(r'(?s)^".*"$') & (F.length(cell) >= 2),
-        F.regexp_replace(F.regexp_extract(cell, r'(?s)^"(.*)"$', 1), '""', '"'),
+        cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2),
+        F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"')),
     ).otherwise(cell)
 
 
@@ -85,15 +86,15 @@ def _wall_clock(cell: Column, pattern: str) -> Column:
 
 # Measurement uploads: a date, optionally with a space or 'T' and HH:MM, with
 # optional seconds and fraction; nothing else.
-STRICT_TIME = r"^(?!0000)(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?$"
-# Measurement uploads: optional sign, digits, optional point and fraction,
+STRICT_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?\z"
+# Measurement uploads: optional sign, digits with at most one point anywhere,
 # optional exponent.
-STRICT_DECIMAL = r"^[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?$"
+STRICT_DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
 def strict_time(cell: Column) -> Column:
     """Timestamp of a strictly formatted time cell (a date alone is midnight), else null."""
-    return _wall_clock(cell, STRICT_TIME)
+    return F.when(cell.rlike(STRICT_TIME), cell.try_cast("timestamp_ntz"))
 
 
 def strict_decimal(cell: Column) -> Column:
@@ -114,9 +115,27 @@ ISO_DATE_TIME = (
 )
 
 
+# A date given by its week and, unless it is Monday, day of the week.
+ISO_WEEK_DATE = r"^(?!0000)(\d{4})(?:-W(\d{2})(?:-([1-7]))?|W(\d{2})([1-7])?)(?=$|[T ])"
+
+
+def _week_date(cell: Column) -> Column:
+    """The cell with its week date written as a calendar date, null if there is no such week."""
+
+    def part(*groups: int) -> Column:
+        return F.concat(*[F.regexp_extract(cell, ISO_WEEK_DATE, g) for g in groups]).try_cast("int")
+
+    week, day = part(2, 4), F.coalesce(part(3, 5), F.lit(1))
+    # 4 January is always in the year's first week.
+    fourth = F.make_date(part(1), F.lit(1), F.lit(4))
+    date = F.date_add(fourth, (week - 1) * 7 + day - 1 - F.weekday(fourth))
+    return F.when(F.weekofyear(date) == week, F.regexp_replace(cell, ISO_WEEK_DATE, date.cast("string")))
+
+
 def iso_time(cell: Column) -> Column:
-    """Timestamp of an ISO-8601 date or date-time cell, else null."""
-    return _wall_clock(cell, ISO_DATE_TIME)
+    """Timestamp of an ISO-8601 date or date-time cell, week dates included, else null."""
+    other = F.when(cell.contains("W"), _week_date(cell)).otherwise(cell)
+    return F.when(cell.rlike(STRICT_TIME), cell.try_cast("timestamp_ntz")).otherwise(_wall_clock(other, ISO_DATE_TIME))
 
 
 # Float text as the legacy parser's float(): optional sign, digits with

@@ -28,11 +28,13 @@ from gridmeter.operators import (
     reconcile,
     registers,
     reports,
+    store_reports,
     test_uploads,
 )
 from gridmeter.plans import migration
 from gridmeter.plans import owners as owner_plans
 from gridmeter.plans import uploads as upload_plans
+from gridmeter.plans.refresh import refresh_store
 from gridmeter.plans.store import default_root
 from gridmeter.sources.tables import Tables
 from gridmeter.sources.uploads import measurement_file_check
@@ -471,6 +473,12 @@ def measurement_migration_incremental(spark, data_dir, store_dir=None) -> DataFr
     return migration.run_incremental_measurements(spark, t, root, version)
 
 
+def metering_store_refresh(spark, data_dir, store_dir=None) -> DataFrame:
+    """Bring one store up to date from readings and uploads; its monthly energy and who wrote it."""
+    root = store_dir or default_root(spark, "store")
+    return store_reports.energy_by_writer(refresh_store(spark, _tables(spark, data_dir), root))
+
+
 def owner_upsert(spark, data_dir, store_dir=None) -> DataFrame:
     """Owner table from the unit register, then merged with the customer register's owners (twice)."""
     t = _tables(spark, data_dir)

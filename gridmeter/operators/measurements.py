@@ -38,17 +38,31 @@ from gridmeter.schemas import (
 
 
 def name_directory(units: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per station or owner name: ``heiti, station_id, station_kind, is_owner``."""
+    """One row per station or owner name of the registers (see ``_directory``); owners have no ids yet."""
     owners = (
         owner_names(units, users)
         .where(char_length("heiti") <= NAME_MAX)
-        .select("heiti", F.lit(True).alias("is_owner"))
+        .select("heiti", F.lit(None).cast("bigint").alias("owner_id"), F.lit(True).alias("is_owner"))
     )
-    return station_directory(units).join(owners, "heiti", "full").select(
+    return _directory(station_directory(units), owners)
+
+
+def stored_directory(stations: DataFrame, owners: DataFrame) -> DataFrame:
+    """One row per station or owner name of the written station and owner tables, with the owners' ids."""
+    named = stations.groupBy("heiti").agg(
+        F.min("unit_id").alias("station_id"), F.min_by("kind", "unit_id").alias("station_kind")
+    )
+    return _directory(named, owners.select("heiti", F.col("id").alias("owner_id"), F.lit(True).alias("is_owner")))
+
+
+def _directory(stations: DataFrame, owners: DataFrame) -> DataFrame:
+    """``heiti, station_id, station_kind, is_owner, owner_id``, one row per name."""
+    return stations.join(owners, "heiti", "full").select(
         "heiti",
         "station_id",
         "station_kind",
         F.coalesce(F.col("is_owner"), F.lit(False)).alias("is_owner"),
+        "owner_id",
     )
 
 
@@ -61,16 +75,17 @@ def _status(rules: list[tuple[Column, str, str | None]], default: tuple[str, str
     return status, reason
 
 
-def resolve_names(rows: DataFrame, units: DataFrame, users: DataFrame, directory_bound: int | None = None) -> DataFrame:
+def resolve_names(rows: DataFrame, directory: DataFrame, directory_bound: int | None = None) -> DataFrame:
     """Add the name lookups of a reading or upload record.
 
     Byte-exact, untrimmed lookups of ``eining_heiti`` (plant),
     ``sendandi_maelingar`` (sender: station or owner) and ``notandi_heiti``
     (customer: owner) against the name directory, which is built once for
     the three lookups.  Adds ``plant_unit_id, plant_kind, sender_unit_id,
-    sender_kind, sender_is_owner, customer_is_owner``.
+    sender_kind, sender_is_owner, sender_owner_id, customer_is_owner,
+    customer_owner_id``.
     """
-    directory = shared_dimension(name_directory(units, users), directory_bound)
+    directory = shared_dimension(directory, directory_bound)
     plants = directory.where(F.col("station_id").isNotNull()).select(
         F.col("heiti").alias("eining_heiti"),
         F.col("station_id").alias("plant_unit_id"),
@@ -81,10 +96,12 @@ def resolve_names(rows: DataFrame, units: DataFrame, users: DataFrame, directory
         F.col("station_id").alias("sender_unit_id"),
         F.col("station_kind").alias("sender_kind"),
         F.col("is_owner").alias("sender_is_owner"),
+        F.col("owner_id").alias("sender_owner_id"),
     )
     customers = directory.where("is_owner").select(
         F.col("heiti").alias("notandi_heiti"),
         F.lit(True).alias("customer_is_owner"),
+        F.col("owner_id").alias("customer_owner_id"),
     )
     r = lookup_join(rows, plants, "eining_heiti", "left", directory_bound)
     r = lookup_join(r, senders, "sendandi_maelingar", "left", directory_bound)
@@ -97,7 +114,12 @@ def classify_readings(
     users: DataFrame,
     directory_bound: int | None = None,
 ) -> DataFrame:
-    """Every legacy reading with its resolved ids, trimmed kind, status and reason."""
+    """Every legacy reading with its resolved ids, trimmed kind, status and reason, by the raw registers."""
+    return classify_by_names(readings, name_directory(units, users), directory_bound)
+
+
+def classify_by_names(readings: DataFrame, directory: DataFrame, directory_bound: int | None = None) -> DataFrame:
+    """Every legacy reading with its resolved ids, trimmed kind, status and reason, by a name directory."""
     r = readings.select(
         "id",
         "eining_heiti",
@@ -108,7 +130,7 @@ def classify_readings(
         "notandi_heiti",
         F.coalesce(strip_ws("tegund_maelingar"), F.lit("")).alias("kind"),
     )
-    r = resolve_names(r, units, users, directory_bound)
+    r = resolve_names(r, directory, directory_bound)
 
     kind = F.col("kind")
     no_sender_station = F.col("sender_unit_id").isNull()
@@ -145,6 +167,8 @@ def classify_readings(
         "notandi_heiti",
         "plant_unit_id",
         "sender_unit_id",
+        "sender_owner_id",
+        "customer_owner_id",
         status.alias("status"),
         reason.alias("reason"),
     )
@@ -155,13 +179,14 @@ def migration_status(classified: DataFrame) -> DataFrame:
     return classified.select("id", "kind", "status", "reason")
 
 
-def _loaded(classified: DataFrame) -> DataFrame:
+def loaded_readings(classified: DataFrame) -> DataFrame:
+    """Readings that get a base row."""
     return classified.where(F.col("status").isin("ok", "base_only"))
 
 
 def base_measurements(classified: DataFrame) -> DataFrame:
     """The base measurement table: every reading that is loaded."""
-    return _loaded(classified).select(
+    return loaded_readings(classified).select(
         "id",
         "plant_unit_id",
         F.col("eining_heiti").alias("plant_name"),
@@ -226,7 +251,7 @@ def _subtype() -> Column:
 def measurements_wide(classified: DataFrame) -> DataFrame:
     """Each base measurement with its subtype, sender name and customer name."""
     sub = _subtype()
-    return _loaded(classified).select(
+    return loaded_readings(classified).select(
         "id",
         F.col("eining_heiti").alias("plant_name"),
         "timi",
@@ -240,7 +265,7 @@ def measurements_wide(classified: DataFrame) -> DataFrame:
 
 def all_measurements(classified: DataFrame) -> DataFrame:
     """The all-measurements view: plant name, time, kWh and type of every base row."""
-    return _loaded(classified).select(
+    return loaded_readings(classified).select(
         F.col("eining_heiti").alias("heiti"),
         "timi",
         "gildi_kwh",
@@ -261,7 +286,7 @@ def orphan_measurements(classified: DataFrame) -> DataFrame:
 
 def normalized_named(classified: DataFrame) -> DataFrame:
     """Base rows under the report column names; customers only on withdrawal subtype rows."""
-    return _loaded(classified).select(
+    return loaded_readings(classified).select(
         F.col("eining_heiti").alias("plant"),
         F.col("kind").alias("kind"),
         "timi",
@@ -270,21 +295,6 @@ def normalized_named(classified: DataFrame) -> DataFrame:
     )
 
 
-def store_named(base: DataFrame, withdrawal_rows: DataFrame) -> DataFrame:
-    """Report columns from written store tables: base rows left-joined to withdrawals.
-
-    Used when the normalised store already exists on disk; the join is on
-    the measurement id, which the store writes co-partitioned.
-    """
-    return base.join(withdrawal_rows.select("id", "customer_name"), "id", "left").select(
-        F.col("plant_name").alias("plant"),
-        F.col("maeling_type").alias("kind"),
-        "timi",
-        F.col("gildi_kwh").alias("kwh"),
-        F.col("customer_name").alias("customer"),
-    )
-
-
 def substation_monthly_flow(classified: DataFrame) -> DataFrame:
     """Per substation and month: feed-in received and withdrawal sent on.
 

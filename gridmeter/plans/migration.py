@@ -3,12 +3,17 @@
 Entity phase first (owners, stations with owner ids and link ids, the two
 subtype tables, customers with owner ids, entity quarantine), then the
 measurement phase (base table, the three subtype tables with sender and
-customer ids, measurement quarantine).  Each table is written once into a
+customer ids, measurement quarantine).  The entity tables are written into a
 new store version; surrogate owner ids are fixed by writing the owner table
-first and resolving every reference against the written table.  The readings
-are classified once and the classification is written as a staging table,
-so the five measurement tables are projections of stored rows rather than
-five recomputations, and a lost executor costs one stage, not the phase.
+first, and every later lookup reads the written tables.  The readings are
+classified once and the classification is written as a staging table, so the
+five measurement tables are projections of stored rows rather than five
+recomputations, and a lost executor costs one stage, not the phase.
+
+The measurement tables are the ones that uploads append to as well (see
+:mod:`gridmeter.operators.facts`).  A whole migration replaces the migrated
+rows and leaves uploaded ones alone; an incremental one adds the readings that
+are new.
 
 With ``strict=True`` a non-empty quarantine fails the run before anything
 is published.
@@ -18,11 +23,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridmeter.functions.joins import lookup_join
 from gridmeter.functions.lineage import materialize_required
-from gridmeter.operators import entities, measurements
+from gridmeter.operators import entities, facts, measurements
 from gridmeter.plans.store import VersionedStore, counts_frame, new_batch_name
+from gridmeter.schemas import METER_READINGS
 from gridmeter.sources.tables import Tables
 
 TARGETS = (
@@ -49,6 +56,17 @@ def _owner_ids(owners: DataFrame, column: str, alias: str) -> DataFrame:
     return owners.select(F.col("heiti").alias(column), F.col("id").alias(alias))
 
 
+def lasting_owner_ids(store: VersionedStore, names: DataFrame) -> DataFrame:
+    """Every owner name that the store has ever published or now gets, with the one id it keeps.
+
+    A name that has left the registers keeps its id too, so no other ever gets it.
+    """
+    known = store.current() and store.read("owner_ids")
+    if not known:
+        return entities.owner_table(names)
+    return known.unionByName(entities.merge_owner_names(known, names))
+
+
 def write_entities(store: VersionedStore, version: str, t: Tables) -> dict[str, DataFrame]:
     """Write the entity tables of ``version``; returns them read back.
 
@@ -60,7 +78,9 @@ def write_entities(store: VersionedStore, version: str, t: Tables) -> dict[str,
     users = store.write(version, "_customer_checks", entities.customer_checks(t.users, user_bound))
     owner_bound = unit_bound + user_bound
     out: dict[str, DataFrame] = {}
-    out["owners"] = store.write(version, "owners", entities.owners(units, users))
+    names = entities.owner_names(units, users)
+    ids = store.write(version, "owner_ids", lasting_owner_ids(store, names))
+    out["owners"] = store.write(version, "owners", lookup_join(ids, names, "heiti", "left_semi", owner_bound))
     links = entities.station_links(units, unit_bound).select("unit_id", F.col("linked_unit_id").alias("tengd_stod_id"))
     st = lookup_join(
         entities.stations(units), _owner_ids(out["owners"], "owner_name", "eigandi_id"), "owner_name", "left", owner_bound
@@ -84,32 +104,23 @@ def write_entities(store: VersionedStore, version: str, t: Tables) -> dict[str,
     return out
 
 
-def measurement_tables(classified: DataFrame, owners: DataFrame, owner_bound: int | None) -> dict[str, DataFrame]:
-    """The measurement-phase tables of classified readings, with owner ids resolved."""
-    base = measurements.base_measurements(classified).withColumn("year", F.year("timi")).withColumn(
-        "month", F.month("timi")
-    )
-    w = lookup_join(
-        measurements.withdrawals(classified),
-        _owner_ids(owners, "customer_name", "notandi_id"),
-        "customer_name",
-        "left",
-        owner_bound,
-    )
-    p = lookup_join(
-        measurements.productions(classified),
-        _owner_ids(owners, "owner_name", "sendandi_owner_id"),
-        "owner_name",
-        "left",
-        owner_bound,
-    )
-    return {
-        "measurements": base,
-        "withdrawals": w,
-        "feed_ins": measurements.feed_ins(classified),
-        "productions": p,
-        "measurement_quarantine": measurements.refused_readings(classified),
-    }
+PARTITIONS = {name: ["year"] for name in facts.SCHEMAS}
+MEASUREMENT_TABLES = facts.SCHEMAS | {
+    "measurement_quarantine": T.StructType([*METER_READINGS.fields, T.StructField("reason", T.StringType())])
+}
+
+
+def stored_names(store: VersionedStore, version: str | None = None) -> tuple[DataFrame, int]:
+    """The directory of the store's own stations and owners, and the most rows it can have."""
+    stations, owners = store.read("stations", version), store.read("owners", version)
+    return measurements.stored_directory(stations, owners), stations.count() + owners.count()
+
+
+def measurement_tables(classified: DataFrame) -> dict[str, DataFrame]:
+    """The measurement-phase tables of classified readings."""
+    none = F.lit(None)
+    rows = facts.measurement_rows(measurements.loaded_readings(classified), "kind", file_id=none, line_no=none)
+    return facts.measurement_tables(rows) | {"measurement_quarantine": measurements.refused_readings(classified)}
 
 
 def run_migration(spark: SparkSession, t: Tables, store_root: str, strict: bool = False) -> DataFrame:
@@ -119,39 +130,44 @@ def run_migration(spark: SparkSession, t: Tables, store_root: str, strict: bool
     """
     store = VersionedStore(spark, store_root)
     version = store.new_version()
-    ents = write_entities(store, version, t)
-    bound = 2 * t.row_bound("plant_units") + t.row_bound("registered_users")
-    units, users = store.read("_unit_checks", version), store.read("_customer_checks", version)
+    tables = write_entities(store, version, t)
     classified = store.write(
-        version, "_classified", measurements.classify_readings(t.readings, units, users, bound)
+        version, "_classified", measurements.classify_by_names(t.readings, *stored_names(store, version))
     )
-    owner_bound = t.row_bound("plant_units") + t.row_bound("registered_users")
-    tables = dict(ents)
-    for name, df in measurement_tables(classified, ents["owners"], owner_bound).items():
-        part = ["year", "month"] if name == "measurements" else None
-        tables[name] = store.write(version, name, df, part)
+    store.write_batch(version, measurement_tables(classified), PARTITIONS)
+    for name, schema in MEASUREMENT_TABLES.items():
+        tables[name] = store.read_batch(version, name, schema)
     counts = [(name, tables[name].count()) for name in TARGETS]
     refused = dict(counts)["entity_quarantine"] + dict(counts)["measurement_quarantine"]
     if strict and refused:
         raise MigrationRefused(f"{refused} rows refused; version {version} not published")
-    store.publish(version)
+    store.publish(version, rows_in=version)
     return counts_frame(spark, counts)
 
 
 # ----------------------------------------------------------- incremental
 
-INCREMENTAL_TARGETS = ("measurements", "withdrawals", "feed_ins", "productions", "measurement_quarantine")
 
+def pending_readings(store: VersionedStore, readings: DataFrame) -> DataFrame:
+    """Readings that no committed batch has published yet: those whose id is in no published table."""
+    base = store.read_batches("measurements", MEASUREMENT_TABLES["measurements"]).where(F.col("file_id").isNull())
+    refused = store.read_batches("measurement_quarantine", MEASUREMENT_TABLES["measurement_quarantine"])
+    return readings.join(base.select("id").unionByName(refused.select("id")), "id", "left_anti")
 
-def pending_readings(store: VersionedStore, readings: DataFrame, schemas: dict) -> DataFrame:
-    """Readings no committed batch has published yet: those whose id is in no published table."""
-    return readings.join(_published_ids(store, schemas), "id", "left_anti")
 
+def add_new_readings(store: VersionedStore, readings: DataFrame, entity_version: str | None = None) -> None:
+    """Migrate the readings that the store doesn't hold yet, as one atomically committed batch.
 
-def _published_ids(store: VersionedStore, schemas: dict) -> DataFrame:
-    base = store.read_batches("measurements", schemas["measurements"]).select("id")
-    refused = store.read_batches("measurement_quarantine", schemas["measurement_quarantine"]).select("id")
-    return base.unionByName(refused)
+    A reading is published once its batch marker exists; a stopped run's
+    batch has none and is ignored, so the next run loads those readings
+    again, exactly once.  A run with nothing new writes nothing.
+    """
+    names, bound = stored_names(store, entity_version)
+    pending = pending_readings(store, readings)
+    classified = materialize_required(measurements.classify_by_names(pending, names, bound))
+    if not classified.isEmpty():
+        batch = new_batch_name(store.committed_count("_batches"))
+        store.append_batch(batch, measurement_tables(classified), partition_by=PARTITIONS, adds_to=store.rows_in())
 
 
 def run_incremental_measurements(
@@ -160,28 +176,13 @@ def run_incremental_measurements(
     store_root: str,
     entity_version: str | None = None,
 ) -> DataFrame:
-    """Migrate only readings not yet published, as one atomically committed batch.
-
-    A reading is published once its batch marker exists; a stopped run's
-    batch has none and is ignored, so the next run loads those readings
-    again, exactly once.  A run with nothing new writes nothing.  Returns
-    the row count each target holds after the run.
-    """
+    """Migrate only readings not yet published; the migrated rows that each target then holds."""
     store = VersionedStore(spark, store_root)
-    owners = store.read("owners", entity_version)
-    bound = 2 * t.row_bound("plant_units") + t.row_bound("registered_users")
-    owner_bound = t.row_bound("plant_units") + t.row_bound("registered_users")
-    template = measurement_tables(
-        measurements.classify_readings(t.readings.limit(0), t.units, t.users, bound), owners, owner_bound
-    )
-    schemas = {name: df.schema for name, df in template.items()}
-    pending = pending_readings(store, t.readings, schemas)
-    classified = materialize_required(measurements.classify_readings(pending, t.units, t.users, bound))
-    if not classified.isEmpty():
-        done = store.committed_count("_batches")
-        tables = measurement_tables(classified, owners, owner_bound)
-        store.append_batch(new_batch_name(done), tables)
-    counts = [(name, store.read_batches(name, schemas[name]).count()) for name in INCREMENTAL_TARGETS]
+    add_new_readings(store, t.readings, entity_version)
+    counts = []
+    for name, schema in MEASUREMENT_TABLES.items():
+        rows = store.read_batches(name, schema)
+        counts.append((name, (rows.where(F.col("file_id").isNull()) if name in facts.SCHEMAS else rows).count()))
     return counts_frame(spark, counts)
 
 
@@ -190,7 +191,7 @@ def run_entity_phase(spark: SparkSession, t: Tables, store_root: str) -> str:
     store = VersionedStore(spark, store_root)
     version = store.new_version()
     write_entities(store, version, t)
-    store.publish(version)
+    store.publish(version, rows_in=store.rows_in())
     return version
 
 

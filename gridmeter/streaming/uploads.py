@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gridmeter.plans import migration
 from gridmeter.plans.store import VersionedStore, new_batch_name
-from gridmeter.plans.uploads import RESPONSES, measurement_upload_tables, unanswered
-from gridmeter.schemas import ENDPOINT_MEASUREMENTS, UPLOAD_FILES
+from gridmeter.plans.uploads import RESPONSES, add_new_uploads
+from gridmeter.schemas import UPLOAD_FILES
 from gridmeter.sources.tables import Tables
 
 def uploads_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.parquet", files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
@@ -33,12 +34,12 @@ def _sink(store: VersionedStore, tables: Tables):
         key = f"{batch_id:012d}"
         if store.is_committed(key, "_batches"):
             return
-        files = unanswered(store, batch, ENDPOINT_MEASUREMENTS)
-        if files.isEmpty():
-            return
+        spark = batch.sparkSession
+        if store.current() is None:
+            migration.run_entity_phase(spark, tables, store.root)
         # Fresh readers see the lines that arrived since the last micro-batch.
-        _, out = measurement_upload_tables(Tables(batch.sparkSession, tables.data_dir), files)
-        store.append_batch(new_batch_name(batch_id), out, key=key)
+        lines = Tables(spark, tables.data_dir).upload_lines
+        add_new_uploads(store, batch, lines, new_batch_name(batch_id), key=key)
 
     return write
 

@@ -26,6 +26,10 @@ def _fresh(prefix: str) -> str:
     return tempfile.mkdtemp(prefix=f"gridmeter-{prefix}-")
 
 
+def _stored(store, name):
+    return store.read_batches(name, migration.MEASUREMENT_TABLES[name])
+
+
 def _counts(df):
     return {r.target: r.row_count for r in df.collect()}
 
@@ -53,12 +57,13 @@ def test_migration_publishes_all_tables_and_reruns_replace(spark, sf001):
     owners = s.read("owners")
     stations = s.read("stations")
     assert stations.join(owners, stations.eigandi_id == owners.id, "left_anti").count() == 0
-    w = s.read("withdrawals")
+    w = _stored(s, "withdrawals")
     assert w.where(F.col("notandi_id").isNull()).count() == 0
     second = _counts(jobs.legacy_to_normalized_migration(spark, sf001, store_dir=root))
     assert second == first
     assert s.current() != v1
-    assert s.read("measurements").count() == expected["measurements"]
+    assert _stored(s, "measurements").count() == expected["measurements"]
+    assert {r.heiti: r.id for r in s.read("owners").collect()} == {r.heiti: r.id for r in owners.collect()}
 
 
 def test_strict_migration_publishes_nothing(spark, sf001):
@@ -74,10 +79,10 @@ def test_incremental_migration_resumes_after_a_stop(spark, sf001, monkeypatch):
     version = migration.run_entity_phase(spark, t, root)
     real_publish = VersionedStore.publish
 
-    def stop_before_commit(self, name, folder="_commits", key=None):
+    def stop_before_commit(self, name, folder="_commits", **more):
         if folder == "_batches":
             raise RuntimeError("stopped")
-        return real_publish(self, name, folder, key)
+        return real_publish(self, name, folder, **more)
 
     monkeypatch.setattr(VersionedStore, "publish", stop_before_commit)
     with pytest.raises(RuntimeError):
@@ -89,7 +94,7 @@ def test_incremental_migration_resumes_after_a_stop(spark, sf001, monkeypatch):
     assert after_stop["measurements"] == jobs.measurements_base(spark, sf001).count()
     assert after_stop["withdrawals"] == jobs.withdrawals(spark, sf001).count()
     s = VersionedStore(spark, root)
-    base = s.read_batches("measurements", s.spark.read.parquet(f"{root}/batches/measurements").drop("batch").schema)
+    base = _stored(s, "measurements")
     assert base.select("id").distinct().count() == base.count()
     assert len(s.committed("_batches")) == 1
 
@@ -226,15 +231,13 @@ def test_upload_replay_writes_what_responses_promise(spark, sf001):
     resolved = jobs.ingest_resolved(spark, sf001)
     answered = [f for f, r in responses.items() if r.http_status == 200]
     s = VersionedStore(spark, root)
-    base_schema = spark.read.parquet(f"{root}/batches/measurements").drop("batch").schema
-    base = s.read_batches("measurements", base_schema)
+    base = _stored(s, "measurements")
     want_base = resolved.where(F.col("writes_base") & F.col("file_id").isin(answered)).count()
     assert base.count() == want_base
     assert base.select("id").distinct().count() == want_base
     subtypes = 0
     for name in ("withdrawals", "feed_ins", "productions"):
-        schema = spark.read.parquet(f"{root}/batches/{name}").drop("batch").schema
-        subtypes += s.read_batches(name, schema).count()
+        subtypes += _stored(s, name).count()
     assert subtypes == resolved.where((F.col("status") == "ok") & F.col("file_id").isin(answered)).count()
     for f, r in responses.items():
         if r.http_status == 200 and r.mode in ("single", "bulk"):
@@ -259,8 +262,7 @@ def test_incremental_migration_loads_only_new_readings(spark, sf001):
     assert second["measurement_quarantine"] == jobs.measurement_migration_status(spark, sf001).where("status = 'refused'").count()
     s = VersionedStore(spark, root)
     assert len(s.committed("_batches")) == 2
-    schema = spark.read.parquet(f"{root}/batches/measurements").drop("batch").schema
-    base = s.read_batches("measurements", schema)
+    base = _stored(s, "measurements")
     assert base.select("id").distinct().count() == base.count()
 
 
@@ -278,14 +280,10 @@ def test_incremental_fast_path_and_late_small_ids(spark, sf001):
     version = migration.run_entity_phase(spark, full, root)
     migration.run_incremental_measurements(spark, Tables(spark, base_dir), root, version)
     store = VersionedStore(spark, root)
-    schemas = {
-        n: spark.read.parquet(f"{root}/batches/{n}").drop("batch").schema
-        for n in ("measurements", "measurement_quarantine")
-    }
     # Same input again: the fast path finds nothing pending.
-    assert migration.pending_readings(store, Tables(spark, base_dir).readings, schemas).count() == 0
+    assert migration.pending_readings(store, Tables(spark, base_dir).readings).count() == 0
     # The full table adds newer readings and the late small id; both must be found.
-    pending = migration.pending_readings(store, full.readings, schemas)
+    pending = migration.pending_readings(store, full.readings)
     want = full.readings.where((F.col("id") > cut) | (F.col("id") == late)).count()
     assert pending.count() == want
     final = _counts(migration.run_incremental_measurements(spark, full, root, version))
@@ -300,12 +298,12 @@ def test_streaming_flow_survives_a_crash_before_the_marker(spark, sf001, monkeyp
     real_publish = VersionedStore.publish
     calls = {"n": 0}
 
-    def crash_once(self, version, folder="_commits", key=None):
+    def crash_once(self, version, folder="_commits", **more):
         if folder == "_batches":
             calls["n"] += 1
             if calls["n"] == 2:
                 raise RuntimeError("lost before the marker")
-        return real_publish(self, version, folder, key)
+        return real_publish(self, version, folder, **more)
 
     monkeypatch.setattr(VersionedStore, "publish", crash_once)
     stream = flow_stream.readings_stream(spark, landing, "*.parquet", files_per_trigger=1, recursive=True)
