@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from gridmeter.functions.timerange import DEFAULT_FROM, DEFAULT_TO
 from gridmeter.operators import (
     analytics,
+    copies,
     entities,
     graph,
     ingest,
@@ -439,6 +440,14 @@ def station_link_chains(spark, data_dir) -> DataFrame:
     return graph.link_chains(entities.stations(t.units), entities.station_links(t.units, bound), bound)
 
 
+def grid_branch_losses(spark, data_dir) -> DataFrame:
+    """Monthly energy and losses of all plants below each top station."""
+    t = _tables(spark, data_dir)
+    base = measurements.base_measurements(_classified(t))
+    chains = station_link_chains(spark, data_dir)
+    return graph.branch_losses(base, chains, entities.stations(t.units), t.row_bound("plant_units"))
+
+
 def stations_wide(spark, data_dir) -> DataFrame:
     """Accepted stations with owner, subtype and linked station."""
     t = _tables(spark, data_dir)
@@ -479,6 +488,12 @@ def metering_store_refresh(spark, data_dir, store_dir=None) -> DataFrame:
     return store_reports.energy_by_writer(refresh_store(spark, _tables(spark, data_dir), root))
 
 
+def double_counted_energy(spark, data_dir, store_dir=None) -> DataFrame:
+    """What repeated deliveries and re-uploaded files add to each plant's monthly energy."""
+    root = store_dir or default_root(spark, "store")
+    return copies.double_counted_energy(store_reports.stored_measurements(refresh_store(spark, _tables(spark, data_dir), root)))
+
+
 def owner_upsert(spark, data_dir, store_dir=None) -> DataFrame:
     """Owner table from the unit register, then merged with the customer register's owners (twice)."""
     t = _tables(spark, data_dir)

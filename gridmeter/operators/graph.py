@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridmeter.functions.joins import maybe_broadcast
 from gridmeter.functions.lineage import materialize_required
-from gridmeter.operators import entities
+from gridmeter.operators import entities, measurements, reports
 
 
 def link_chains(stations: DataFrame, links: DataFrame, row_bound: int | None = None) -> DataFrame:
@@ -69,6 +69,45 @@ def link_chains(stations: DataFrame, links: DataFrame, row_bound: int | None = N
     )
 
 
+def branch_losses(base: DataFrame, chains: DataFrame, stations: DataFrame, row_bound: int | None = None) -> DataFrame:
+    """Monthly energy and loss ratios of all plants below each top station.
+
+    ``base`` holds the base measurements, ``chains`` what ``link_chains`` gives.
+    Plants on loops, or leading into one, form a branch without a root.  Energy
+    is added up per plant before it is rolled up, so a branch that holds most
+    readings moves only one row per plant and month.
+    """
+    per_plant = reports.plant_losses(
+        base.select(
+            F.col("plant_unit_id").alias("plant"), F.col("maeling_type").alias("kind"), "timi", F.col("gildi_kwh").alias("kwh")
+        )
+    ).withColumnRenamed("power_plant_source", "unit_id")
+    roots = chains.join(
+        maybe_broadcast(stations.select(F.col("unit_id").alias("root_unit_id"), F.col("heiti").alias("root_name")), row_bound),
+        "root_unit_id",
+        "left",
+    )
+    branches = per_plant.join(maybe_broadcast(roots, row_bound), "unit_id").groupBy("root_unit_id", "root_name", "year", "month")
+    energy = ("total_production", "total_substation_input", "total_withdrawal")
+    return reports.with_loss_ratios(branches.agg(*[F.sum(c).alias(c) for c in energy]))
+
+
+def branch_losses_sql(chains_sql: str, stations_sql: str, base_sql: str) -> str:
+    """DuckDB SQL stating what ``branch_losses`` returns."""
+    return f"""
+WITH totals AS (
+  SELECT c.root_unit_id, s.heiti AS root_name, CAST(year(b.timi) AS INTEGER) AS year, CAST(month(b.timi) AS INTEGER) AS month,
+         coalesce(sum(b.gildi_kwh) FILTER (WHERE b.maeling_type = 'Framleiðsla'), 0) AS p,
+         coalesce(sum(b.gildi_kwh) FILTER (WHERE b.maeling_type = 'Innmötun'), 0) AS i,
+         coalesce(sum(b.gildi_kwh) FILTER (WHERE b.maeling_type = 'Úttekt'), 0) AS w
+  FROM ({base_sql}) b
+  JOIN ({chains_sql}) c ON c.unit_id = b.plant_unit_id
+  LEFT JOIN ({stations_sql}) s ON s.unit_id = c.root_unit_id
+  GROUP BY ALL
+)
+SELECT root_unit_id, root_name, year, month, p, i, w, (p - i) / nullif(p, 0), (p - w) / nullif(p, 0) FROM totals"""
+
+
 def link_chains_sql(stations_sql: str, links_sql: str) -> str:
     """DuckDB SQL stating what ``link_chains`` returns, walking links one hop at a time.
 
@@ -100,3 +139,5 @@ FROM st LEFT JOIN ends e ON e.start_id = st.unit_id
 # DuckDB SQL of station_link_chains over the legacy tables: the chain walk
 # over the accepted stations and their links.
 STATION_LINK_CHAINS_SQL = link_chains_sql(entities.STATIONS_SQL, entities.STATION_LINKS_SQL)
+
+GRID_BRANCH_LOSSES_SQL = branch_losses_sql(STATION_LINK_CHAINS_SQL, entities.STATIONS_SQL, measurements.MEASUREMENTS_BASE_SQL)
