@@ -36,7 +36,7 @@ from gridmeter.plans import migration
 from gridmeter.plans import owners as owner_plans
 from gridmeter.plans import uploads as upload_plans
 from gridmeter.plans.refresh import refresh_store
-from gridmeter.plans.store import default_root
+from gridmeter.plans.store import VersionedStore, default_root
 from gridmeter.sources.tables import Tables
 from gridmeter.sources.uploads import measurement_file_check
 from gridmeter.streaming import flow as flow_stream
@@ -482,6 +482,15 @@ def measurement_migration_incremental(spark, data_dir, store_dir=None) -> DataFr
     return migration.run_incremental_measurements(spark, t, root, version)
 
 
+def migration_repair(spark, data_dir, store_dir=None) -> DataFrame:
+    """Migrate, then load the readings that only the spelling of names kept out; what became of them."""
+    root = store_dir or default_root(spark, "repair")
+    store, t = VersionedStore(spark, root), _tables(spark, data_dir)
+    migration.run_entity_phase(spark, t, root)
+    migration.add_new_readings(store, t.readings)
+    return migration.repair_readings(store)
+
+
 def metering_store_refresh(spark, data_dir, store_dir=None) -> DataFrame:
     """Bring one store up to date from readings and uploads; its monthly energy and who wrote it."""
     root = store_dir or default_root(spark, "store")

@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 
 from gridmeter.functions.joins import lookup_join
 from gridmeter.functions.lineage import materialize_required
-from gridmeter.operators import entities, facts, measurements
-from gridmeter.plans.store import VersionedStore, counts_frame, new_batch_name
+from gridmeter.operators import entities, facts, measurements, repair
+from gridmeter.plans.store import REPLACED, VersionedStore, counts_frame, new_batch_name
 from gridmeter.schemas import METER_READINGS
 from gridmeter.sources.tables import Tables
 
@@ -186,6 +186,58 @@ def run_incremental_measurements(
     return counts_frame(spark, counts)
 
 
+REPAIRS = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        *[
+            T.StructField(c, T.StringType())
+            for c in ("old_status", "new_status", "plant_name", "kind", "sender_name", "customer_name")
+        ],
+    ]
+)
+
+
+def unlinked_readings(store: VersionedStore) -> DataFrame:
+    """Migrated readings that the store refused or holds without a subtype row, as they came, with their ``old_status``."""
+    refused = store.read_batches("measurement_quarantine", MEASUREMENT_TABLES["measurement_quarantine"])
+    base = store.read_batches("measurements", MEASUREMENT_TABLES["measurements"])
+    base = base.where(F.col("file_id").isNull() & F.col("subtype").isNull()).select(
+        "id",
+        F.col("plant_name").alias("eining_heiti"),
+        F.col("maeling_type").alias("tegund_maelingar"),
+        F.col("sender_name").alias("sendandi_maelingar"),
+        "timi",
+        "gildi_kwh",
+        F.col("customer_name").alias("notandi_heiti"),
+        F.lit("base_only").alias("old_status"),
+    )
+    return base.unionByName(refused.drop("reason").withColumn("old_status", F.lit("refused")))
+
+
+def repair_readings(store: VersionedStore) -> DataFrame:
+    """Load what only the spelling of names kept out; every reading repaired so far.
+
+    Repaired readings take the place of their base rows and leave the
+    quarantine, in one committed batch.
+    """
+    names, bound = stored_names(store)
+    risen = materialize_required(repair.risen_readings(unlinked_readings(store), names, bound))
+    if not risen.isEmpty():
+        repairs = risen.select(
+            "id",
+            "old_status",
+            F.col("status").alias("new_status"),
+            F.col("eining_heiti").alias("plant_name"),
+            "kind",
+            F.col("sendandi_maelingar").alias("sender_name"),
+            F.col("notandi_heiti").alias("customer_name"),
+        )
+        tables = measurement_tables(risen) | {REPLACED: risen.select("id"), "repairs": repairs}
+        batch = new_batch_name(store.committed_count("_batches"))
+        store.append_batch(batch, tables, partition_by=PARTITIONS, adds_to=store.rows_in())
+    return store.read_batches("repairs", REPAIRS)
+
+
 def run_entity_phase(spark: SparkSession, t: Tables, store_root: str) -> str:
     """Write and publish the entity tables alone; returns the published version."""
     store = VersionedStore(spark, store_root)
