@@ -25,6 +25,7 @@ from gridmeter.operators import (
     graph,
     ingest,
     measurements,
+    paging,
     quality,
     reconcile,
     registers,
@@ -113,6 +114,11 @@ def measurement_browse(
     return reports.browse(_tables(spark, data_dir).readings, from_ts, to_ts, eining, tegund, limit, offset)
 
 
+def measurement_page_index(spark, data_dir, page_size=1000) -> DataFrame:
+    """First and last reading of every page of the measurement listing."""
+    return paging.page_index(_tables(spark, data_dir).readings, page_size)
+
+
 def unit_register(spark, data_dir) -> DataFrame:
     """The legacy unit register as stored."""
     return registers.unit_register(_tables(spark, data_dir).units)
@@ -497,6 +503,16 @@ def metering_store_refresh(spark, data_dir, store_dir=None) -> DataFrame:
     return store_reports.energy_by_writer(refresh_store(spark, _tables(spark, data_dir), root))
 
 
+def monthly_totals_refresh(spark, data_dir, store_dir=None) -> DataFrame:
+    """Fill a store batch by batch; the totals that each batch kept current."""
+    root = store_dir or default_root(spark, "store")
+    store, t = VersionedStore(spark, root), _tables(spark, data_dir)
+    migration.run_entity_phase(spark, t, root)
+    migration.add_new_readings(store, t.readings)
+    upload_plans.add_uploads_by_month(store, t.upload_files, t.upload_lines)
+    return store_reports.monthly_totals(store)
+
+
 def double_counted_energy(spark, data_dir, store_dir=None) -> DataFrame:
     """What repeated deliveries and re-uploaded files add to each plant's monthly energy."""
     root = store_dir or default_root(spark, "store")

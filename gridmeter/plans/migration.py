@@ -233,6 +233,11 @@ def repair_readings(store: VersionedStore) -> DataFrame:
             F.col("notandi_heiti").alias("customer_name"),
         )
         tables = measurement_tables(risen) | {REPLACED: risen.select("id"), "repairs": repairs}
+        # The base rows that are replaced leave the totals.
+        base = store.read_batches("measurements", MEASUREMENT_TABLES["measurements"])
+        before = facts.monthly_totals(base.join(risen.select("id"), "id", "left_semi"))
+        counts = {c: -F.col(c) for c in ("measurements", "total_kwh")}
+        tables["monthly_totals"] = tables["monthly_totals"].unionByName(before.withColumns(counts))
         batch = new_batch_name(store.committed_count("_batches"))
         store.append_batch(batch, tables, partition_by=PARTITIONS, adds_to=store.rows_in())
     return store.read_batches("repairs", REPAIRS)
