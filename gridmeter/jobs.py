@@ -224,6 +224,21 @@ def substation_monthly_flow(spark, data_dir) -> DataFrame:
     return measurements.substation_monthly_flow(_classified(_tables(spark, data_dir)))
 
 
+def substation_loss_ratio(spark, data_dir) -> DataFrame:
+    """Share of each substation's monthly feed-in that is not withdrawn from it."""
+    return measurements.substation_loss_ratios(_classified(_tables(spark, data_dir)))
+
+
+def owner_monthly_production(spark, data_dir) -> DataFrame:
+    """Energy produced per reporting owner and month."""
+    return measurements.owner_monthly_production(_classified(_tables(spark, data_dir)))
+
+
+def missing_measurement_periods(spark, data_dir) -> DataFrame:
+    """Months in which a plant lacks all measurements of a type, as periods."""
+    return measurements.missing_periods(measurements.base_measurements(_classified(_tables(spark, data_dir))))
+
+
 # ------------------------------------------------------- normalised reports
 
 

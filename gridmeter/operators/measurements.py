@@ -30,6 +30,7 @@ from gridmeter.schemas import (
     FEED_IN,
     KIND_PLANT,
     KIND_SUBSTATION,
+    MEASUREMENT_TYPES,
     NAME_MAX,
     PRODUCTION,
     TYPE_MAX,
@@ -333,6 +334,65 @@ def substation_monthly_flow(classified: DataFrame) -> DataFrame:
     )
 
 
+def substation_loss_ratios(classified: DataFrame) -> DataFrame:
+    """Per substation and month, the share of the fed-in energy that is not withdrawn from it."""
+    fed, taken = F.col("feed_in_kwh"), F.col("withdrawal_kwh")
+    return substation_monthly_flow(classified).select(
+        "substation_unit_id",
+        "substation_name",
+        "year",
+        "month",
+        fed.alias("total_feed_in"),
+        taken.alias("total_withdrawal"),
+        ((fed - taken) / F.nullif(fed, F.lit(0.0))).alias("loss_ratio"),
+    )
+
+
+def owner_monthly_production(classified: DataFrame) -> DataFrame:
+    """Energy of the production rows per reporting owner and month."""
+    return (
+        _ok(classified, PRODUCTION)
+        .groupBy(
+            F.col("sendandi_maelingar").alias("owner_name"),
+            F.year("timi").cast("int").alias("year"),
+            F.month("timi").cast("int").alias("month"),
+        )
+        .agg(F.sum("gildi_kwh").alias("total_kwh"))
+    )
+
+
+def missing_periods(base: DataFrame) -> DataFrame:
+    """Runs of whole months in which a plant has no measurement of one of the three types.
+
+    Only months between a plant's first and last measurement count.  Readings
+    shrink to one row per plant, type and month before anything is compared.
+    """
+    month = F.trunc(F.col("timi").cast("date"), "month")
+    kinds = F.collect_set(F.when(F.col("maeling_type").isin(*MEASUREMENT_TYPES), F.col("maeling_type")))
+    months = base.groupBy("plant_unit_id", "plant_name", month.alias("month")).agg(kinds.alias("kinds"))
+    # A plant has some hundred months at most, so a plant is never too much for one task.
+    plants = months.groupBy("plant_unit_id", "plant_name").agg(
+        F.min("month").alias("first"), F.max("month").alias("last"), F.collect_list(F.struct("month", "kinds")).alias("held")
+    )
+    each = plants.select("*", F.explode(F.array(*map(F.lit, MEASUREMENT_TYPES))).alias("measurement_type"))
+    present = F.transform(
+        F.filter("held", lambda m: F.array_contains(m["kinds"], F.col("measurement_type"))), lambda m: m["month"]
+    )
+    # The months around each gap: those with a measurement, and the ones just outside the span.
+    edges = F.array_sort(F.concat(F.array(F.add_months("first", -1), F.add_months("last", 1)), present))
+    gaps = each.withColumn("edges", edges).select(
+        "plant_unit_id",
+        "plant_name",
+        "measurement_type",
+        F.explode(F.arrays_zip(F.col("edges").alias("before"), F.slice("edges", 2, F.size("edges")).alias("after"))).alias("gap"),
+    )
+    first, last = F.add_months("gap.before", 1), F.add_months("gap.after", -1)
+    length = F.months_between(last, first).cast("int") + 1
+    return gaps.where(first <= last).select(
+        "plant_unit_id", "plant_name", "measurement_type", first.alias("first_month"), last.alias("last_month"), length.alias("months")
+    )
+
+
 # DuckDB SQL stating what the measurement-phase jobs return, over views
 # named after the tables; tests compare the jobs with it.
 NAME_DIRECTORY_CTE = """
@@ -505,3 +565,34 @@ SELECT sender_id AS substation_unit_id, min(sendandi_maelingar) AS substation_na
 FROM statused WHERE status = 'ok' AND kind IN ('Innmötun', 'Úttekt')
 GROUP BY 1, 3, 4"""
 )
+
+SUBSTATION_LOSS_RATIO_SQL = f"""
+SELECT substation_unit_id, substation_name, year, month, feed_in_kwh AS total_feed_in, withdrawal_kwh AS total_withdrawal,
+       (feed_in_kwh - withdrawal_kwh) / nullif(feed_in_kwh, 0) AS loss_ratio
+FROM ({SUBSTATION_MONTHLY_FLOW_SQL})"""
+
+OWNER_MONTHLY_PRODUCTION_SQL = f"""
+SELECT p.owner_name, CAST(year(b.timi) AS INTEGER) AS year, CAST(month(b.timi) AS INTEGER) AS month, sum(b.gildi_kwh) AS total_kwh
+FROM ({PRODUCTIONS_SQL}) p JOIN ({MEASUREMENTS_BASE_SQL}) b ON b.id = p.id
+GROUP BY ALL"""
+
+MISSING_MEASUREMENT_PERIODS_SQL = f"""
+WITH base AS ({MEASUREMENTS_BASE_SQL}),
+spans AS (
+  SELECT plant_unit_id, plant_name, date_trunc('month', min(timi)) AS first, date_trunc('month', max(timi)) AS last
+  FROM base GROUP BY ALL
+),
+wanted AS (
+  SELECT s.plant_unit_id, s.plant_name, k.kind, unnest(generate_series(s.first, s.last, INTERVAL 1 MONTH)) AS month
+  FROM spans s, (VALUES ('Framleiðsla'), ('Innmötun'), ('Úttekt')) k (kind)
+),
+missing AS (
+  SELECT *, year(month) * 12 + month(month)
+            - row_number() OVER (PARTITION BY plant_unit_id, kind ORDER BY month) AS run
+  FROM wanted w
+  WHERE NOT EXISTS (FROM base b WHERE b.plant_unit_id = w.plant_unit_id AND b.maeling_type = w.kind
+                                      AND date_trunc('month', b.timi) = w.month)
+)
+SELECT plant_unit_id, plant_name, kind AS measurement_type, CAST(min(month) AS DATE) AS first_month,
+       CAST(max(month) AS DATE) AS last_month, CAST(count(*) AS INTEGER) AS months
+FROM missing GROUP BY plant_unit_id, plant_name, kind, run"""

@@ -92,3 +92,17 @@ def test_reconciliation_matches_sql(spark, sf001, odd_dir, name, sql_name):
 
     for d in (sf001, odd_dir):
         assert compare(getattr(jobs, name)(spark, d), d, getattr(reconcile, sql_name)) is None, name
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        ("substation_loss_ratio", measurements.SUBSTATION_LOSS_RATIO_SQL),
+        ("owner_monthly_production", measurements.OWNER_MONTHLY_PRODUCTION_SQL),
+        ("missing_measurement_periods", measurements.MISSING_MEASUREMENT_PERIODS_SQL),
+    ],
+)
+def test_reports_on_the_migrated_measurements(spark, job, sql, folder, request):
+    data = request.getfixturevalue(folder)
+    assert compare(getattr(jobs, job)(spark, data), data, sql) is None
