@@ -8,9 +8,10 @@ documents of neighbouring size bands are joined on the content of their
 blocks, candidates whose sketches differ too much are dropped, and the rest
 is verified on the sets themselves.  No linked pair is lost.
 
-Documents with equal sets are one node from the start.  In large buckets every
-node is first compared with one other; only nodes that are still in different
-components are then compared with each other.
+Documents with equal sets are one node from the start.  In every block each
+node is first compared with one other, then for some rounds with one of another
+component; only nodes that are still in different components after that are
+compared with each other.
 """
 
 from __future__ import annotations
@@ -26,13 +27,15 @@ from pyspark.sql import functions as F
 
 from gridmeter.llm.components import components
 from gridmeter.llm.staging import small, staged, stored, with_row_key
-from gridmeter.llm.words import WordHashes, mixed, shingles
+from gridmeter.llm.words import WordHashes, mixed, shingles, sliced
 
 #: The sketch that goes with each document, in 64-bit words, and the most shingles it takes.
 SKETCH_WORDS = 16
 SKETCHED = 1024
 #: Bits of a block.
 BLOCK_BITS = 256
+#: Rounds in which a node is compared with one of another component per block.
+ROUNDS = 2
 #: Blocks beyond those that the pigeonhole needs, in percent of them.
 SPARE_PERCENT = 40
 
@@ -83,7 +86,7 @@ def sketched(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in sliced(batches):
             size, node, sides = [], [], []
             for text in batch.column(2):
                 found = shingles(hashes.of((text.as_py() or "").encode().lower().split()), words)
@@ -116,18 +119,15 @@ def sketched(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """The pairs (columns a and b) whose sets are similar, computed from the texts.
-
-    Shingles are compared by 32 bits of their hashes.
-    """
+    """The pairs (columns a and b) whose sets are similar, computed from the texts."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "key"), "node")
     wanted = staged(wanted, "wanted")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in sliced(batches):
             found = [shingles(hashes.of((t.as_py() or "").encode().lower().split()), words) for t in batch.column(1)]
-            found = pa.array([np.unique(f.astype(np.uint32)).tobytes() for f in found], pa.binary())
+            found = pa.array([f.tobytes() for f in found], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["node", "found"])
 
     found = docs.join(small(wanted), "key").select("node", "text").mapInArrow(sets, "node bigint, found binary")
@@ -137,7 +137,7 @@ def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, si
         for batch in batches:
             keep = []
             for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
+                a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(both * similarity.denominator >= similarity.numerator * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -193,26 +193,47 @@ def near_duplicates(
     def one_each(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
 
+    def close_pairs(pairs: DataFrame) -> DataFrame:
+        """Pairs of nodes (band, node, other) whose sketches allow them to be similar, each once."""
+        pairs = pairs.where("node <> other").distinct().alias("pair")
+        for x, column in (("a", "other"), ("b", "node")):
+            same = (F.col(f"{x}.band") == F.col("pair.band")) & (F.col(f"{x}.node") == F.col(f"pair.{column}"))
+            pairs = pairs.join(sides.alias(x), same)
+        low, high = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
+        return pairs.where(close).select(low, high).distinct()
+
     # Each node with the smallest one that it shares a block with.
-    first = buckets.where("first <> node").select("band", "first", "node").distinct().alias("pair")
-    for x, column in (("a", "first"), ("b", "node")):
-        same = (F.col(f"{x}.band") == F.col("pair.band")) & (F.col(f"{x}.node") == F.col(f"pair.{column}"))
-        first = first.join(sides.alias(x), same)
-    first = first.where(close).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    first = staged(one_each(first), "pairs")
-    links = verified(first, keyed, nodes, words, similarity)
+    tried = staged(one_each(close_pairs(buckets.select("band", "node", F.col("first").alias("other")))), "pairs")
+    links = verified(tried, keyed, nodes, words, similarity)
     roots = components(links)
 
+    def open_members() -> DataFrame:
+        """Nodes with their component and block, in blocks that hold several components."""
+        member = buckets.drop("first").join(roots, "node", "left")
+        member = member.withColumn("root", F.coalesce("root", "node"))
+        held = member.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        return member.join(held.where("low <> high").select("block"), "block")
+
+    # Then each with a node of another component; the order of components changes with the round.
+    for turn in range(ROUNDS):
+        member = staged(open_members().withColumn("order", F.xxhash64("root", F.lit(turn))), "members")
+        ends = F.struct("order", "node", "root")
+        ends = member.groupBy("block").agg(F.min(ends).alias("low"), F.max(ends).alias("high"))
+        other = F.when(F.col("root") == F.col("low.root"), F.col("high.node")).otherwise(F.col("low.node"))
+        pairs = close_pairs(member.join(ends, "block").select("band", "node", other.alias("other")))
+        pairs = staged(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        if pairs.isEmpty():
+            break
+        tried = tried.unionByName(pairs)
+        links = links.unionByName(verified(pairs, keyed, nodes, words, similarity))
+        roots = components(links)
+
     # What is left: close nodes of a block in different components.
-    member = buckets.drop("first").join(roots, "node", "left")
-    member = member.withColumn("root", F.coalesce("root", "node"))
-    open_blocks = member.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    member = member.join(open_blocks.where("low <> high").select("block"), "block")
-    member = staged(member.join(sides, ["band", "node"]), "members")
+    member = staged(open_members().join(sides, ["band", "node"]), "members")
     apart = (F.col("a.block") == F.col("b.block")) & (F.col("a.root") < F.col("b.root"))
     left = member.alias("a").join(member.alias("b"), apart & close)
     left = left.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-    left = staged(left.join(first, ["a", "b"], "left_anti"), "pairs")
+    left = staged(left.join(tried, ["a", "b"], "left_anti"), "pairs")
     for choose in (one_each, lambda pairs: pairs):
         if left.isEmpty():
             break
