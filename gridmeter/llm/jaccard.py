@@ -35,7 +35,7 @@ SKETCHED = 1024
 #: Bits of a block.
 BLOCK_BITS = 256
 #: Rounds in which a node is compared with one of another component per block.
-ROUNDS = 2
+ROUNDS = 1
 #: Blocks beyond those that the pigeonhole needs, in percent of them.
 SPARE_PERCENT = 40
 
@@ -207,21 +207,19 @@ def near_duplicates(
     links = verified(tried, keyed, nodes, words, similarity)
     roots = components(links)
 
-    def open_members() -> DataFrame:
-        """Nodes with their component and block, in blocks that hold several components."""
-        member = buckets.drop("first").join(roots, "node", "left")
-        member = member.withColumn("root", F.coalesce("root", "node"))
-        held = member.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        return member.join(held.where("low <> high").select("block"), "block")
+    def rooted() -> DataFrame:
+        """The buckets with each node's component."""
+        member = buckets.drop("first").join(small(roots), "node", "left")
+        return member.withColumn("root", F.coalesce("root", "node"))
 
     # Then each with a node of another component; the order of components changes with the round.
     for turn in range(ROUNDS):
-        member = staged(open_members().withColumn("order", F.xxhash64("root", F.lit(turn))), "members")
-        ends = F.struct("order", "node", "root")
+        member = rooted()
+        ends = F.struct(F.xxhash64("root", F.lit(turn)).alias("order"), "node", "root")
         ends = member.groupBy("block").agg(F.min(ends).alias("low"), F.max(ends).alias("high"))
         other = F.when(F.col("root") == F.col("low.root"), F.col("high.node")).otherwise(F.col("low.node"))
-        pairs = close_pairs(member.join(ends, "block").select("band", "node", other.alias("other")))
-        pairs = staged(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        member = member.join(ends.where("low.root <> high.root"), "block").select("band", "node", other.alias("other"))
+        pairs = staged(close_pairs(member).join(tried, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
             break
         tried = tried.unionByName(pairs)
@@ -229,7 +227,10 @@ def near_duplicates(
         roots = components(links)
 
     # What is left: close nodes of a block in different components.
-    member = staged(open_members().join(sides, ["band", "node"]), "members")
+    member = rooted()
+    held = member.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    member = member.join(held.where("low <> high").select("block"), "block")
+    member = staged(member.join(sides, ["band", "node"]), "members")
     apart = (F.col("a.block") == F.col("b.block")) & (F.col("a.root") < F.col("b.root"))
     left = member.alias("a").join(member.alias("b"), apart & close)
     left = left.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
