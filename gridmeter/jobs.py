@@ -538,7 +538,7 @@ def owner_upsert(spark, data_dir, store_dir=None) -> DataFrame:
     """Owner table from the unit register, then merged with the customer register's owners (twice)."""
     t = _tables(spark, data_dir)
     path = f"{store_dir or default_root(spark, 'owners')}/owners"
-    entities.owner_table(t.units.select(F.col("eigandi").alias("heiti"))).write.parquet(path)
+    entities.owner_table(t.units.select(F.col("eigandi").alias("heiti"))).write.mode("ignore").parquet(path)
     incoming = t.users.select(F.col("eigandi").alias("heiti"))
     owner_plans.upsert_owners(spark, path, incoming)
     owner_plans.upsert_owners(spark, path, incoming)

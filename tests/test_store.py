@@ -116,6 +116,12 @@ def test_owner_upsert_appends_only_new_names(spark, sf001):
     assert upsert_owners(spark, path, names) == 0
 
 
+def test_owner_upsert_merges_into_an_existing_table(spark, sf0001):
+    root = _fresh("own-twice")
+    first = {tuple(r) for r in jobs.owner_upsert(spark, sf0001, store_dir=root).collect()}
+    assert first and {tuple(r) for r in jobs.owner_upsert(spark, sf0001, store_dir=root).collect()} == first
+
+
 def _land(df, folder, chunks, order):
     """Write ``df`` as ``chunks`` files in ``order`` (the arrival order)."""
     w = df.withColumn("_chunk", F.ntile(chunks).over(Window.orderBy(order)))
