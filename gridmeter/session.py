@@ -14,9 +14,6 @@ from pyspark.sql import SparkSession
 # share of all readings).  The advisory size keeps shuffle partitions at a
 # size an executor core sorts and aggregates in memory.
 RECOMMENDED = {
-    # The JVM never compiles methods above 8,000 bytes.  Spark cuts the code of
-    # wide projections (parsing uploads, say) into smaller ones beyond this limit.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
