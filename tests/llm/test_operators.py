@@ -171,7 +171,7 @@ def test_benchmark_passages_with_and_without_edits(spark, empty):
         texts.append((i, " ".join(prose(500 + i, 70) + edited + prose(900 + i, 30))))
     texts += [(1000 + i, " ".join(prose(2000 + i, 200))) for i in range(50)] + [(None, None), (2000, "")]
     docs = staged(spark.createDataFrame(texts, "doc_id long, text string"), "test-docs")
-    table = [(i, " ".join(w)) for i, w in items.items()] + [(None, "x"), (7000, None), (7001, "a b")]
+    table = [(i, " ".join(w)) for i, w in items.items()] + [(None, "xyz"), (7000, None), (7001, "abc bcd")]
     table = spark.createDataFrame(table, "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.edits for r in decontaminate.item_passages(docs, table).collect()}
     assert all(a == b for a, b in found)
@@ -181,21 +181,46 @@ def test_benchmark_passages_with_and_without_edits(spark, empty):
     assert decontaminate.item_passages(docs, empty.withColumnRenamed("doc_id", "item_id")).count() == 0
 
 
-def test_every_passage_with_a_fifth_of_its_words_edited_is_found():
-    draw, items, texts = random.Random(8), {}, []
+def fewest_edits(item: list[str], text: list[str]) -> int:
+    """Edits between the item and the passage of the text nearest to it, by the plain table."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item):
+        old, row = row, [i + 1]
+        for j, other in enumerate(text):
+            row.append(min(row[j] + 1, old[j + 1] + 1, old[j] + (word != other)))
+    return min(row)
+
+
+def test_passages_with_up_to_a_fifth_of_their_words_edited_match_brute_force():
+    draw, items, texts = random.Random(8), [], []
     hashes = decontaminate.WordHashes()
-    for i in range(400):
-        words = prose(i, draw.randint(8, 60))
-        items[i] = hashes.of([w.encode() for w in words])
-        for _ in range(len(words) // 5):
+    for i in range(60):
+        words = [w + "x" for w in prose(i, draw.randint(3, 60))]
+        items.append(list(words))
+        for _ in range(len(words) // draw.choice([4, 5, 5, 5])):
             at = draw.randrange(len(words))
             words[at : at + draw.randint(0, 1)] = draw.choice([[], ["other"]])
-        texts.append(hashes.of([w.encode() for w in prose(1000 + i, 40) + words + prose(2000 + i, 40)]))
-    found = {(text, item): edits for text, item, _, edits in decontaminate.ItemIndex(items).found(texts)}
-    assert found.keys() == {(i, i) for i in items}
-    assert all(edits <= len(items[i]) // 5 for (i, _), edits in found.items())
-    (hit,) = decontaminate.ItemIndex({5: items[5]}).found([np.r_[texts[0], items[5], texts[1]]])
-    assert hit == (0, 5, len(texts[0]), 0)
+        texts.append(prose(1000 + i, 20) + words + prose(2000 + i, 20))
+
+    def hashed(words: list[str]) -> np.ndarray:
+        return hashes.of([w.encode() for w in words])
+
+    index = decontaminate.ItemIndex([(i, hashed(words)) for i, words in enumerate(items)])
+    found = {(text, item): edits for text, item, _, edits in index.found([hashed(t) for t in texts])}
+    least = {(t, i): fewest_edits(item, text) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    expected = {pair: edits for pair, edits in least.items() if edits <= len(items[pair[1]]) // 5}
+    assert found.items() <= expected.items() and len(expected) > 45
+    assert len(found) >= 0.95 * len(expected)
+
+
+def test_short_items_and_items_that_share_an_id_are_found(spark):
+    items = [(1, "two words"), (1, "a wholly different text of seven words"), (None, "nobody gave this one a number"), (2, " "), (3, "the")]
+    items = spark.createDataFrame([*items, items[0]], "item_id long, text string")
+    texts = ["so TWO  words", "a wholly different text of seven words", "x nobody gave this one any number", "two other words", "the the the", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(map(tuple, decontaminate.item_passages(docs, items).collect()))
+    assert found == [(0, 1, 1, 0), (1, 1, 0, 0), (2, None, 1, 1), (4, 3, 0, 0)]
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()} == {3, 5}
 
 
 def test_repeated_passages(docs, empty, rows):
