@@ -149,6 +149,13 @@ def test_languages_on_held_out_texts(spark, sf001, docs, empty):
     odd = {r.doc_id: r for r in language.identify(docs, model).collect()}
     assert odd[5].lang_pred == odd[7].lang_pred == language.UNKNOWN and odd[5].score == 0
     assert language.identify(docs, language.fit_languages(empty)).where("lang_pred <> 'und'").count() == 0
+    assert found.where("lang_near").count() > 0.99 * found.where("lang_pred <> 'und'").count()
+    finnish = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto."
+    italian = "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti. Essi sono dotati di ragione e di coscienza."
+    letters = "".join(random.Random(2).choices("abcdefghijklmnopqrstuvwxyz  ", k=200))
+    assert not any(model.predict(text)[2] for text in (finnish, italian, letters, "\u0301\u0300", "12", None))
+    assert model.predict("\u0301\u0300")[0] == language.UNKNOWN
+    assert model.predict("The inthe of.")[2] and model.predict("Ther and the")[0] == "en"
 
 
 def test_a_language_that_consists_mostly_of_copies_is_learned(spark, monkeypatch):
