@@ -8,21 +8,16 @@ of tables, and returns what goes on.  All but the last return the columns of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridmeter.llm import bpe, decontaminate, exact, jaccard, language
 from gridmeter.llm.queries import table, tokenizer_file
 from gridmeter.llm.staging import staged
 
-#: Documents farther than this from every language (as a cosine) are in none.
-LEAST_COSINE = 0.03
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that resemble no labelled language."""
     found = language.identify(docs, language.fit_languages(docs))
-    near = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_COSINE)
-    return found.where(near).select(docs.columns)
+    return found.where("lang_near").select(docs.columns)
 
 
 def exact_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
