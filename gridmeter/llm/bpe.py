@@ -14,6 +14,7 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 
 from gridmeter.llm.pieces import PieceEncoder
 
-#: Words per recursive query: its rows for all rounds stay within some tens of MB.
-WORDS_PER_QUERY = 50_000
-#: Longer words take the query that contracts many equal pairs a round.
-LONG_WORD = 100
+#: Rows of all rounds of a recursive query, at most: some tens of MB.
+ROWS_PER_QUERY = 3_000_000
+#: Longer words are cut into parts of this length, each of which shares its last letters with the next.
+LONG_WORD, SHARED = 100, 40
 #: Ids per decoding query.
 IDS_PER_QUERY = 500_000
 
@@ -53,7 +54,7 @@ FROM steps WHERE (word, round) IN (SELECT (word, max(round)) FROM steps GROUP BY
 GROUP BY word ORDER BY word
 """
 
-# For long words: pairs that share the lowest rank are contracted in one round
+# For parts of long words that repeat themselves: pairs that share the lowest rank are contracted in one round
 # where that equals doing them one by one (``together``): no pair with the new
 # token may rank lower.  In a run of overlapping pairs (a a a) every second
 # one counts, from the left.
@@ -107,7 +108,10 @@ class RelationalBpe:
     def __init__(self, rank_file: bytes):
         self._ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, rank_file.splitlines())}
         self._byte_ids = np.array([self._ranks[bytes([b])] for b in range(256)], np.int32)
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self._sizes = np.zeros(max(self._ranks.values()) + 1, np.int64)
+        self._sizes[list(self._ranks.values())] = [len(t) for t in self._ranks]
+        # Without a folder for temporary files, nothing is written to the worker's disk.
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "800MB", "temp_directory": ""})
         pairs = [
             (left, right, rank)
             for token, rank in self._ranks.items()
@@ -133,14 +137,43 @@ class RelationalBpe:
         known = {w: r if r is None else np.uint32(r).tobytes() for w, r in known.items()}
         new = [w for w, r in known.items() if r is None]
         short = [w for w in new if len(w) <= LONG_WORD]
-        for i in range(0, len(short), WORDS_PER_QUERY):
-            some = short[i : i + WORDS_PER_QUERY]
-            known.update(zip(some, self._contract(some, ENCODE_SQL), strict=True))
-        for word in new:
-            if len(word) > LONG_WORD:
-                known[word] = self._contract([word], ENCODE_LONG_SQL)[0]
+        known.update(zip(short, self._encode_short(short), strict=True))
+        known.update((w, self._encode_long(w)) for w in new if len(w) > LONG_WORD)
         return list(known.values())
 
+    def _encode_short(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word.  A word has at most as many rounds as letters, which bounds the rows of a query."""
+        query = np.cumsum([len(w) ** 2 for w in words]) // ROWS_PER_QUERY
+        cuts = [0, *(np.flatnonzero(np.diff(query)) + 1).tolist(), len(words)]
+        return [ids for a, b in pairwise(cuts) if a < b for ids in self._contract(words[a:b], ENCODE_SQL)]
+
+    def _encode_long(self, word: bytes) -> bytes:
+        """Ids of a word of any length, put together from those of its parts.
+
+        Ids are right if every two neighbours are, that is, if they stay as they
+        are when only their own letters are encoded.  Neighbours within a part
+        are.  So two parts can be joined at any token that both have at the same
+        place.  Parts without one, as in long runs of one letter, are encoded as one.
+        """
+        starts, tokens = list(range(0, max(1, len(word) - SHARED), LONG_WORD - SHARED)), {}
+        while True:
+            spans = list(zip(starts, [*(s + SHARED for s in starts[1:]), len(word)], strict=True))
+            new = [s for s in spans if s not in tokens]
+            short = [s for s in new if s[1] - s[0] <= LONG_WORD]
+            found = list(zip(short, self._encode_short([word[a:b] for a, b in short]), strict=True))
+            found += [((a, b), self._contract([word[a:b]], ENCODE_LONG_SQL)[0]) for a, b in new if b - a > LONG_WORD]
+            for span, ids in found:
+                ids = np.frombuffer(ids, "<u4").astype(np.int64)
+                # Each token as its place and id in one number.
+                tokens[span] = (span[0] + np.cumsum(self._sizes[ids]) - self._sizes[ids] << 32) + ids
+            shared = [np.intersect1d(tokens[a], tokens[b]) for a, b in pairwise(spans)]
+            if all(map(len, shared)):
+                joints = [0, *(s[0] for s in shared), len(word) << 32]
+                parts = [tokens[s] for s in spans]
+                parts = [t[(t >= a) & (t < b)] for t, (a, b) in zip(parts, pairwise(joints), strict=True)]
+                return np.concatenate(parts).astype("<u4").tobytes()
+            starts = [0, *(s for s, same in zip(starts[1:], shared, strict=True) if len(same))]
+
     def _contract(self, words: list[bytes], query: str) -> list[bytes]:
         size = np.array([len(w) for w in words])
         start = np.cumsum(size) - size

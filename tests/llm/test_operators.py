@@ -76,6 +76,15 @@ def test_bpe_gives_the_ids_of_the_reference_library(docs, empty):
     assert bpe.encode_decode(empty, RANKS).count() == 0
 
 
+@pytest.mark.parametrize("word", ["x" * 3000, "日本語" * 300, "", "a" * 101])
+def test_long_words_get_the_ids_of_the_reference_library(word):
+    encoder = bpe.RelationalBpe(bpe.read_ranks(RANKS))
+    library = tiktoken.Encoding("own", pat_str=r"[\s\S]+", mergeable_ranks=encoder._ranks, special_tokens={})
+    letters = "".join(random.Random(len(word)).choices("abcdefghijklmnopqrstuvwxyzABCDEFGH", k=2000))
+    for text in (word, letters + word, word + letters, letters + word + letters):
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(text)
+
+
 def test_token_files_round_trip(spark, docs, rows):
     path = f"{shared_folder(spark)}/{uuid.uuid4().hex}"
     token_files.write_token_files(docs, TOKENIZER, path)
@@ -286,6 +295,16 @@ def test_personal_data(spark, empty):
     assert pii.personal_data(docs).count() == 5 and pii.personal_data(empty).count() == 0
 
 
+def test_many_matches_in_one_text_keep_their_places(spark):
+    # All numbers are made up for the test.
+    text = " ".join(f"é +49 30 {i:07d}" for i in range(3000))
+    docs = spark.createDataFrame([(text[:n],) for n in (0, 20, 64 * 16, 128 * 16 - 1, len(text))], "text string")
+    pattern = pii.PATTERNS["phone"]
+    for row in docs.select("text", pii.located(F.col("text"), pattern, pii.HINTS["phone"]).alias("m")).collect():
+        expected = [(m.start(), m.end(), m.group()) for m in re.finditer(pattern, row.text)]
+        assert [(m.start, m.end, m.found) for m in row.m] == expected
+
+
 def test_personal_data_that_the_base_patterns_miss_is_added(spark):
     # All numbers are made up for the test.
     draw, texts = random.Random(4), []
