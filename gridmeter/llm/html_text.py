@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -72,8 +73,18 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("body")
         self.open = [self.root]
+        #: Places in ``open`` of the elements that aren't inline, and how many of each tag are open.
+        self.open_blocks = [0]
+        self.n_open: Counter[str] = Counter()
         self.skipping: list[str] = []
 
+    def close_from(self, place: int) -> None:
+        """End the open element at this place and all within it."""
+        self.n_open.subtract(node.tag for node in self.open[place:])
+        del self.open[place:]
+        while self.open_blocks[-1] >= place:
+            self.open_blocks.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipping:
             if tag not in VOID and (tag == self.skipping[0] or self.skipping[0] not in CLOSED_BY):
@@ -81,12 +92,9 @@ class Tree(HTMLParser):
             return
         if tag in ("html", "body"):
             return
-        for i in range(len(self.open) - 1, 0, -1):
-            if tag in CLOSED_BY.get(self.open[i].tag, ()):
-                del self.open[i:]
-                break
-            if self.open[i].tag not in INLINE:
-                break
+        block = self.open_blocks[-1]
+        if tag in CLOSED_BY.get(self.open[block].tag, ()):
+            self.close_from(block)
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" for k, _ in attrs)
         if tag in SKIPPED or hidden:
@@ -96,7 +104,10 @@ class Tree(HTMLParser):
         node = Node(tag, tag == "form" or bool(marks and tag not in ("article", "main") and FURNITURE.search(marks)))
         self.open[-1].parts.append(node)
         if tag not in VOID:
+            if tag not in INLINE:
+                self.open_blocks.append(len(self.open))
             self.open.append(node)
+            self.n_open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -108,10 +119,8 @@ class Tree(HTMLParser):
                     del self.skipping[i:]
                     break
             return
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
-                break
+        if self.n_open[tag] > 0:
+            self.close_from(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag))
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:

@@ -295,6 +295,12 @@ def test_personal_data(spark, empty):
     assert pii.personal_data(docs).count() == 5 and pii.personal_data(empty).count() == 0
 
 
+def test_main_text_of_pages_with_many_tags_left_open():
+    page = "<b>" * 40_000 + "<p>plain words " * 40_000 + "</i>" * 40_000 + "<li>one<li>two"
+    lines = html_text.main_text(page).split("\n")
+    assert lines == ["plain words"] * 40_000 + ["one", "two"]
+
+
 def test_many_matches_in_one_text_keep_their_places(spark):
     # All numbers are made up for the test.
     text = " ".join(f"é +49 30 {i:07d}" for i in range(3000))
