@@ -104,7 +104,17 @@ def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in zip(*batch.columns, strict=True):
             counts = trigram_counts(text.as_py())
             if counts is not None:
-                yield pa.RecordBatch.from_pydict({"lang": [lang.as_py()], "counts": [counts.astype("<u4").tobytes()]})
+                places = np.flatnonzero(counts)
+                packed = np.stack([places, counts[places]]).astype("<u4").tobytes()
+                yield pa.RecordBatch.from_pydict({"lang": [lang.as_py()], "counts": [packed]})
+
+
+def unpacked(packed: bytes) -> np.ndarray:
+    """Counts of all dimensions from the places and values of those above zero."""
+    places, values = np.frombuffer(packed, "<u4").reshape(2, -1)
+    counts = np.zeros(DIMENSIONS, np.uint32)
+    counts[places] = values
+    return counts
 
 
 def least_cosines(sample: DataFrame, model: LanguageModel) -> np.ndarray:
@@ -157,10 +167,10 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         return model
     texts.sort()
     model.languages = sorted({lang for lang, _ in texts})
-    present = sum((np.frombuffer(c, "<u4") > 0).astype(int) for _, c in texts)
+    present = sum((unpacked(c) > 0).astype(int) for _, c in texts)
     model.idf = np.log((1 + len(texts)) / (1 + present)) + 0.1
     groups = [
-        clustered(np.array([model.vector(np.frombuffer(c, "<u4")) for name, c in texts if name == lang]), CENTROIDS)
+        clustered(np.array([model.vector(unpacked(c)) for name, c in texts if name == lang]), CENTROIDS)
         for lang in model.languages
     ]
     model.centroids = np.vstack(groups).astype(np.float32)
