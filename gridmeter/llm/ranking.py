@@ -30,6 +30,8 @@ from gridmeter.llm.words import WordHashes
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 #: A block is closed when it holds so many impacts.
 BLOCK_CELLS = 1_000_000
+#: Blocks in one file of the stored index, each of some 10 MB.
+BLOCKS_PER_FILE = 2
 #: Terms of the queries that go to every executor at once, 16 bytes each.
 TERMS_AT_ONCE = 1_000_000
 #: Ranges opened in one step.
@@ -260,7 +262,7 @@ def rank_documents(
     never found, and items that share no term with any document have no rows.
     """
     corpus = corpus_size(docs, text_col)
-    index = staged(index_documents(docs, corpus, id_col, text_col, block_cells), "treaps")
+    index = staged(index_documents(docs, corpus, id_col, text_col, block_cells), "treaps", BLOCKS_PER_FILE)
     queries = weighted_terms(items, index, corpus.documents, item_id, item_text)
     queries = staged(queries.withColumn("draw", F.pmod(F.xxhash64("item"), F.lit(1 << 20))), "queries")
     parts = -(-(queries.agg(F.sum(F.size("terms"))).first()[0] or 1) // TERMS_AT_ONCE)

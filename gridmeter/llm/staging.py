@@ -30,10 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder of the shared folder and read it back."""
+def staged(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared folder and read it back.
+
+    A file's first hundred rows are held in memory together, both when written
+    and when read, so rows of many megabytes need a limit of ``rows_per_file``.
+    """
     path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

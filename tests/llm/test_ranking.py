@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gridmeter.llm import ranking
+from gridmeter.llm import ranking, staging
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -92,3 +92,17 @@ def test_nothing_to_search_or_to_ask(spark):
     items = some.withColumnRenamed("doc_id", "item_id")
     assert ranking.rank_documents(none, items).count() == 0
     assert ranking.rank_documents(some, items.where("false")).count() == 0
+
+
+def test_index_files_hold_few_blocks(spark, monkeypatch):
+    files = {}
+
+    def staged(df, name, *limits):
+        kept = staging.staged(df, name, *limits)
+        files[name] = len(kept.inputFiles())
+        return kept
+
+    monkeypatch.setattr(ranking, "staged", staged)
+    docs = spark.createDataFrame([(i, f"a b c{i}") for i in range(20)], "doc_id long, text string").coalesce(1)
+    ranking.rank_documents(docs, docs.limit(1).withColumnRenamed("doc_id", "item_id"), block_cells=3)
+    assert files["treaps"] == 20 / ranking.BLOCKS_PER_FILE
