@@ -57,8 +57,6 @@ GENERATOR_HINTS = {
 FEATURES = ("dots", "dashes", "spaces", "slashes", "colons", "bracket", "groups", "cue", "assigned", *[f"is_{k}" for k in KINDS])
 #: Matches of a text that are put into one list at a time.
 MATCHES_PER_BLOCK = 64
-#: Candidates that the trees are fitted on, at most about this many.
-TRAINING_CANDIDATES = 20_000
 #: The threshold is the lowest score above which this share of held-out candidates are personal data.
 PRECISION = 0.99
 
@@ -172,23 +170,23 @@ def rewritten(found: Column, kind: Column) -> Column:
 
 
 def selected(candidates: DataFrame) -> DataFrame:
-    """The candidates without a label that the trees take for personal data."""
-    known = candidates.where("label IS NOT NULL")
-    n = known.count()
-    share = min(1.0, TRAINING_CANDIDATES / max(1, n))
+    """The candidates without a label that the trees take for personal data.
+
+    All candidates with a label count: three quarters for the trees, the others for the threshold.
+    """
     draw = F.pmod(F.xxhash64("key", "kind", "start"), F.lit(1_000_000))
-    sample = known.where(draw < share * 1_000_000).withColumn("held", draw % 4 == 0)
+    known = candidates.where("label IS NOT NULL").withColumn("held", draw % 4 == 0)
     written = F.when(F.col("label") == 1, rewritten(F.col("found"), F.col("kind"))).otherwise(F.array("found"))
-    sample = staged(sample.withColumn("found", F.explode(written)), "sample")
-    classes = {bool(r.held): (r.low, r.high) for r in sample.groupBy("held").agg(F.min("label").alias("low"), F.max("label").alias("high")).collect()}
+    known = staged(known.withColumn("found", F.explode(written)), "known")
+    classes = {bool(r.held): (r.low, r.high) for r in known.groupBy("held").agg(F.min("label").alias("low"), F.max("label").alias("high")).collect()}
     if classes.get(False) != (0.0, 1.0) or True not in classes:
         return candidates.where("false")  # nothing to tell apart
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(features(sample.where("NOT held")))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(features(known.where("NOT held")))
 
     def scored(df: DataFrame) -> DataFrame:
         return model.transform(features(df)).withColumn("score", vector_to_array("probability")[1])
 
-    steps = scored(sample.where("held")).select("label", F.floor(F.col("score") * 100).alias("score"))
+    steps = scored(known.where("held")).select("label", F.floor(F.col("score") * 100).alias("score"))
     right, total, threshold = 0.0, 0, 101
     for row in steps.groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect():
         right, total = right + row.right, total + row.n
