@@ -150,9 +150,14 @@ def run_migration(spark: SparkSession, t: Tables, store_root: str, strict: bool
 
 def pending_readings(store: VersionedStore, readings: DataFrame) -> DataFrame:
     """Readings that no committed batch has published yet: those whose id is in no published table."""
+    if not (store.committed_count("_batches") or store.rows_in()):
+        return readings
     base = store.read_batches("measurements", MEASUREMENT_TABLES["measurements"]).where(F.col("file_id").isNull())
     refused = store.read_batches("measurement_quarantine", MEASUREMENT_TABLES["measurement_quarantine"])
-    return readings.join(base.select("id").unionByName(refused.select("id")), "id", "left_anti")
+    published = base.select("id").unionByName(refused.select("id"))
+    # Ids alone are compared; with few left, the readings themselves needn't be shuffled.
+    new = store.write(store.new_version(), "_pending_ids", readings.select("id").join(published, "id", "left_anti"))
+    return readings.join(new, readings["id"].eqNullSafe(new["id"]), "left_semi")
 
 
 def add_new_readings(store: VersionedStore, readings: DataFrame, entity_version: str | None = None) -> None:
@@ -164,7 +169,8 @@ def add_new_readings(store: VersionedStore, readings: DataFrame, entity_version:
     """
     names, bound = stored_names(store, entity_version)
     pending = pending_readings(store, readings)
-    classified = materialize_required(measurements.classify_by_names(pending, names, bound))
+    # Parquet takes a fraction of a checkpoint's space.
+    classified = store.write(store.new_version(), "_classified", measurements.classify_by_names(pending, names, bound))
     if not classified.isEmpty():
         batch = new_batch_name(store.committed_count("_batches"))
         store.append_batch(batch, measurement_tables(classified), partition_by=PARTITIONS, adds_to=store.rows_in())

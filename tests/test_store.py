@@ -401,3 +401,15 @@ def test_partitioned_writes_give_few_files_a_month(spark):
     s.write(version, "readings", rows, ["year", "month"])
     files = list(pathlib.Path(s.path(version, "readings")).glob("year=*/month=*/*.parquet"))
     assert len(files) == 12
+
+
+def test_pending_readings_are_found_by_their_ids_alone(spark):
+    store = VersionedStore(spark, _fresh("pending"))
+    readings = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "id long, eining_heiti string")
+    everything = migration.pending_readings(store, readings)
+    assert "Join" not in everything._jdf.queryExecution().optimizedPlan().toString()
+    store.append_batch("first", {"measurements": readings.where("id = 2").select("id")})
+    pending = migration.pending_readings(store, readings)
+    assert {tuple(r) for r in pending.collect()} == {(1, "a"), (None, "c")}
+    (ids,) = pathlib.Path(store.root).glob("v-*/_pending_ids")
+    assert spark.read.parquet(str(ids)).columns == ["id"]
