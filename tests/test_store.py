@@ -11,6 +11,7 @@ import pathlib
 import shutil
 
 from pyspark.sql import Window
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
 
 from gridmeter import jobs
@@ -413,3 +414,16 @@ def test_pending_readings_are_found_by_their_ids_alone(spark):
     assert {tuple(r) for r in pending.collect()} == {(1, "a"), (None, "c")}
     (ids,) = pathlib.Path(store.root).glob("v-*/_pending_ids")
     assert spark.read.parquet(str(ids)).columns == ["id"]
+
+
+@pytest.mark.parametrize("whole", [True, False])
+def test_migrated_rows_are_written_where_they_were_read(spark, sf0001, monkeypatch, whole):
+    root, tables, moved = _fresh("in-place"), Tables(spark, sf0001), []
+    hint = DataFrame.hint
+    monkeypatch.setattr(DataFrame, "hint", lambda df, name, *values: moved.append(name) or hint(df, name, *values))
+    if whole:
+        migration.run_migration(spark, tables, root)
+    else:
+        migration.add_new_readings(VersionedStore(spark, root), tables.readings, migration.run_entity_phase(spark, tables, root))
+    assert "rebalance" not in moved
+    assert _stored(VersionedStore(spark, root), "measurements").count() == jobs.measurements_base(spark, sf0001).count()
